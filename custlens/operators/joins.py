@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound under which a lookup table is broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap for the
+    lookup tables it is meant for.  Beyond the bound the table is returned
+    unmarked and the join falls back to a shuffle join, where adaptive
+    execution still splits skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
