@@ -55,13 +55,18 @@ def wide_pivot(long: DataFrame, row_col: str, col_col: str, value_col: str,
     """Pivot a long (row, column, value) table to one column per value in ``values``.
 
     ``values`` is passed explicitly so the schema is stable and discovery is
-    skipped.  A wide table is a report layout: it refuses to build more than
+    skipped.  Columns are renamed by position, never looked up by name, so
+    values that differ only in case (distinct spellings) stay distinct
+    columns.  A wide table is a report layout: it refuses to build more than
     ``max_columns`` columns rather than overwhelm the planner.
     """
+    values = list(values)
     if len(values) > max_columns:
         raise ValueError(f"{len(values)} pivot columns exceed max_columns={max_columns}; "
                          "use the long form instead")
-    wide = long.groupBy(row_col).pivot(col_col, list(values)).agg(F.first(value_col))
+    wide = long.groupBy(row_col).pivot(col_col, values).agg(F.first(value_col))
+    slots = [f"_v{i}" for i in range(len(values))]
+    wide = wide.toDF(row_col, *slots)
     if fill is not None:
-        wide = wide.na.fill(fill, subset=[str(v) for v in values]) if values else wide
-    return wide
+        wide = wide.select(row_col, *[F.coalesce(F.col(s), F.lit(fill)).alias(s) for s in slots])
+    return wide.toDF(row_col, *[str(v) for v in values])
