@@ -57,9 +57,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Default location of a job's output table ``name`` under the shared folder."""
-    return f"{shared_dir(spark)}/custlens/tables/{name}"
+def output_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Default location of a job's output table ``name`` under the shared folder.
+
+    ``source`` (the input folder) keeps outputs of different inputs apart, so
+    an upsert table never mixes rows derived from two data sets.
+    """
+    if source is None:
+        return f"{shared_dir(spark)}/custlens/tables/{name}"
+    import hashlib
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return f"{shared_dir(spark)}/custlens/tables/{tag}/{name}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
