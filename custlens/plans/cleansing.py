@@ -488,3 +488,9 @@ UNION ALL SELECT 'item_price', (SELECT COUNT(*) FILTER (WHERE item_price IS NULL
 UNION ALL SELECT 'customer_name', (SELECT COUNT(*) FILTER (WHERE customer_name IS NULL) > 0 FROM purchase_log),
        (SELECT COUNT(*) FILTER (WHERE customer_name IS NULL) > 0 FROM i)
 """
+
+STREAMING_CLEAN_ITEM_COUNTS_SQL = f"""
+SELECT strftime(strptime(purchase_date, '%Y-%m-%d %H:%M:%S'), '%Y%m') AS purchase_month,
+       {_CLEAN_NAME.format(c='item_name')} AS item_name, COUNT(*) AS purchases
+FROM purchase_log WHERE item_name IS NOT NULL AND purchase_date IS NOT NULL GROUP BY 1, 2
+"""
