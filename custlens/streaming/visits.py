@@ -5,9 +5,12 @@
   log_id in the (RocksDB) state store; the file sink records which batches
   were committed, so a restart neither loses nor repeats rows.
 * ``visit_cells`` -- counts per (month, customer[, weekday]) kept current as
-  rows arrive up to ``lateness_days`` after their visit.  The watermark is on
-  the visit month, so a month's state is dropped once no late row can reach
-  it any more; copies are dropped by (log_id, month) inside that window.
+  rows arrive, however late and in whatever order.  By default state keeps
+  every cell and every seen log_id (RocksDB, on disk), which is exact for
+  any arrival order.  When the feed guarantees that rows arrive at most
+  ``lateness_days`` after their visit, pass it: the watermark then runs on
+  the visit month, a month's state is dropped once no late row can reach it,
+  and copies are dropped by (log_id, month) inside that window.
 * Monthly counts, routine flags and member profiles are upsert tables built
   from those cells by ``foreachBatch``.
 """
@@ -24,6 +27,8 @@ from custlens.sources.tables import SCHEMAS
 from custlens.sources.upsert import read_latest
 from custlens.streaming.common import batch_sink, read_parquet_stream, run_until_caught_up
 
+# Arrival bound of the card-reader feed, in days after the visit, for callers
+# that want bounded state; None keeps exact state for any arrival order.
 LATENESS_DAYS = 45
 # The watermark runs on the first day of the visit month: a visit late by L
 # days can sit up to about two months behind the newest month seen.
@@ -41,12 +46,13 @@ def ingest_visits(spark: SparkSession, source_dir: str, table: str, checkpoint:
     return spark.read.schema(SCHEMAS["gym_visits"]).parquet(table)
 
 
-def visit_cells(stream: DataFrame, by_weekday: bool, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+def visit_cells(stream: DataFrame, by_weekday: bool, lateness_days: int | None = None) -> DataFrame:
     """Running distinct-visit counts per (month, customer[, weekday]), late rows included."""
     v = (stream.where(F.col("customer_id").isNotNull())
-         .withColumn("month_ts", F.to_timestamp(F.trunc("usedate", "month")))
-         .withWatermark("month_ts", f"{lateness_days + _MONTH_SLACK_DAYS} days")
-         .dropDuplicates(["log_id", "month_ts"]))
+         .withColumn("month_ts", F.to_timestamp(F.trunc("usedate", "month"))))
+    if lateness_days is not None:
+        v = v.withWatermark("month_ts", f"{lateness_days + _MONTH_SLACK_DAYS} days")
+    v = v.dropDuplicates(["log_id", "month_ts"])
     keys = [F.col("month_ts"), month_key("usedate").alias("month"), F.col("customer_id")]
     if by_weekday:
         keys.append(F.weekday("usedate").alias("weekday"))
@@ -54,7 +60,7 @@ def visit_cells(stream: DataFrame, by_weekday: bool, lateness_days: int = LATENE
 
 
 def stream_monthly_counts(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                          lateness_days: int = LATENESS_DAYS) -> DataFrame:
+                          lateness_days: int | None = None) -> DataFrame:
     """Keep the monthly usage table current; returns its latest state."""
     cells = visit_cells(visit_stream(spark, source_dir), False, lateness_days)
     run_until_caught_up(cells.writeStream.outputMode("update").foreachBatch(batch_sink(table)), checkpoint)
@@ -62,7 +68,7 @@ def stream_monthly_counts(spark: SparkSession, source_dir: str, table: str, chec
 
 
 def stream_routine_flags(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                         threshold: int = ROUTINE_THRESHOLD, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+                         threshold: int = ROUTINE_THRESHOLD, lateness_days: int | None = None) -> DataFrame:
     """Keep routine flags current: each batch upserts its customers' largest updated weekday count.
 
     Counts only grow, so the flag table's value per customer is the largest
@@ -93,7 +99,7 @@ def _usage_from_cells(cells: DataFrame, threshold: int) -> DataFrame:
 
 def stream_member_profile(spark: SparkSession, source_dir: str, members: DataFrame, classes: DataFrame,
                           campaigns: DataFrame, table: str, checkpoint: str, horizon: str = TENURE_HORIZON,
-                          threshold: int = ROUTINE_THRESHOLD, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+                          threshold: int = ROUTINE_THRESHOLD, lateness_days: int | None = None) -> DataFrame:
     """Keep the member profile current as visits arrive; returns the profile.
 
     Each batch stores its updated (month, customer, weekday) counts, then
