@@ -39,6 +39,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_COMMON).csv(path)
 
 
+# Spark's reader compares each unquoted value with ``nullValue`` (default: the
+# empty string), which also turns a quoted empty string into null.  An unquoted
+# empty field is null regardless, so a NUL character as the null token keeps
+# ``""`` as empty text while empty fields still read as null.
+_READ_NULL_TOKEN = "\u0000"
+
+
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` (or any file whose header matches ``schema``).
 
@@ -50,6 +57,7 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     return (spark.read.options(**_COMMON).option("multiLine", "true").option("enforceSchema", "false")
+            .option("nullValue", _READ_NULL_TOKEN).option("emptyValue", "")
             .option("mode", "FAILFAST").schema(schema).csv(paths))
 
 
