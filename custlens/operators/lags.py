@@ -16,16 +16,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_months(df: DataFrame, month_col: str = "month", idx_col: str = "month_idx") -> tuple[DataFrame, list[str]]:
+def number_months(df: DataFrame, month_col: str = "month", idx_col: str = "month_idx") -> DataFrame:
     """Add the 0-based position of each row's month among the distinct months present.
 
-    The distinct months form a calendar-bounded list, so they are numbered
-    on the driver and broadcast.
+    The distinct months are a calendar-bounded table (a few rows per year of
+    data), numbered by a window over that small table and broadcast back.
+    The plan stays lazy: both branches read the same aggregate, so Spark
+    computes ``df`` once and reuses its exchange for the month list.
     """
-    months = sorted(r[0] for r in df.select(month_col).where(F.col(month_col).isNotNull()).distinct().collect())
-    spark = df.sparkSession
-    idx = spark.createDataFrame(list(enumerate(months)), f"{idx_col} int, {month_col} string")
-    return df.join(F.broadcast(idx), month_col, "inner"), months
+    months = df.select(month_col).where(F.col(month_col).isNotNull()).distinct()
+    idx = months.select(month_col, (F.row_number().over(Window.orderBy(month_col)) - 1).cast("int").alias(idx_col))
+    return df.join(F.broadcast(idx), month_col, "inner")
+
+
+def month_list(df: DataFrame, month_col: str = "month") -> list[str]:
+    """The distinct non-null months of ``df`` in order (a calendar-bounded list)."""
+    rows = df.select(month_col).where(F.col(month_col).isNotNull()).distinct().collect()
+    return sorted(r[0] for r in rows)
 
 
 def calendar_lags(df: DataFrame, key: str, idx_col: str, value: str, lags: Sequence[int],

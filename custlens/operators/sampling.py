@@ -5,7 +5,7 @@ random permutation that is the same under any partitioning, unlike
 ``rand(seed)``.  Drawing exactly n rows needs the n smallest hashes, found
 without a global sort: rows are counted per hash-prefix bucket (map-side
 combined), whole buckets below the cut-off are taken, and only the single
-boundary bucket -- about rows / 65,536 rows -- is ranked.
+boundary bucket -- refined until it is small -- is ranked.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PREFIX_SHIFT = 48  # keeps the top 16 bits: 65,536 order-preserving buckets
+_PREFIX_BITS = 16          # each refinement level splits a bucket into 65,536 ordered sub-buckets
+_BOUNDARY_ROWS = 200_000   # the boundary bucket is ranked in one task only below this size
 
 
 def row_hash(seed: int, keys: Sequence[str]) -> Column:
@@ -24,37 +25,51 @@ def row_hash(seed: int, keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(f"custlens:{seed}"), *[F.col(k) for k in keys])
 
 
+def _prefix(shift: int) -> Column:
+    # Arithmetic shift keeps the order of the signed hash.
+    return F.shiftright(F.col("_h"), shift)
+
+
 def smallest_n_flag(df: DataFrame, n: int, seed: int, keys: Sequence[str],
-                    flag: str = "drawn") -> DataFrame:
+                    flag: str = "drawn", boundary_rows: int = _BOUNDARY_ROWS) -> DataFrame:
     """Add boolean ``flag``: true on the ``n`` rows with the smallest seeded hash.
 
     Every subset of size n is (pseudo-)equally likely, the draw is
     repeatable for a seed, and ties are broken by the key columns.  Raises if
     ``df`` has fewer than ``n`` rows.
+
+    Rows are counted per hash prefix (top 16 bits, map-side combined); if the
+    bucket holding the n-th row is larger than ``boundary_rows``, only that
+    bucket is counted again on the next 16 bits, and so on.  Rows in lower
+    buckets are drawn, rows in higher ones are not, and only the final
+    boundary bucket is ranked -- so no task ever sorts more than
+    ``boundary_rows`` rows (unless that many rows share one 64-bit hash).
     """
-    h = row_hash(seed, keys)
-    hashed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), _PREFIX_SHIFT))
-    counts = sorted((r[0], r[1]) for r in hashed.groupBy("_b").count().collect())
-    total = sum(c for _, c in counts)
+    hashed = df.withColumn("_h", row_hash(seed, keys))
+    total = hashed.count()
     if n > total:
         raise ValueError(f"cannot draw {n} rows from {total}")
     if n == 0:
-        return hashed.drop("_h", "_b").withColumn(flag, F.lit(False))
-    taken, boundary, need = 0, None, 0
-    for b, c in counts:
-        if taken + c >= n:
-            boundary, need = b, n - taken
+        return hashed.drop("_h").withColumn(flag, F.lit(False))
+    shift, parent, taken = 64, None, 0
+    while True:
+        shift -= _PREFIX_BITS
+        rows = hashed if parent is None else hashed.where(_prefix(shift + _PREFIX_BITS) == F.lit(parent))
+        counts = sorted((r[0], r[1]) for r in rows.groupBy(_prefix(shift).alias("_b")).count().collect())
+        for b, c in counts:
+            if taken + c >= n:
+                boundary, size = b, c
+                break
+            taken += c
+        if size <= boundary_rows or shift == 0:
             break
-        taken += c
-    # Rank only the boundary bucket; its size is known from the counts above.
-    w = Window.orderBy("_h", *keys)
-    chosen = (hashed.where(F.col("_b") == boundary)
-              .withColumn("_r", F.row_number().over(w))
-              .where(F.col("_r") <= need)
-              .select(*keys, F.lit(True).alias("_pick")))
-    out = hashed.join(F.broadcast(chosen), list(keys), "left")  # at most one bucket of keys
-    drawn = (F.col("_b") < boundary) | ((F.col("_b") == boundary) & F.col("_pick").isNotNull())
-    return out.withColumn(flag, drawn).drop("_h", "_b", "_pick")
+        parent = boundary
+    need = n - taken
+    below = hashed.where(_prefix(shift) != F.lit(boundary)).withColumn(flag, _prefix(shift) < F.lit(boundary))
+    w = Window.orderBy("_h", *keys)   # one bounded bucket
+    edge = (hashed.where(_prefix(shift) == F.lit(boundary))
+            .withColumn(flag, F.row_number().over(w) <= F.lit(need)))
+    return below.unionByName(edge).drop("_h")
 
 
 def split_test_rows(df: DataFrame, seed: int, keys: Sequence[str], test_fraction: float = 0.25,

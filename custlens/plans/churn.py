@@ -50,7 +50,7 @@ MAX_BINS = 256             # enough candidate thresholds for counts and tenure i
 
 def previous_month_visits(monthly: DataFrame) -> DataFrame:
     """count_0 (this month) and count_1 (one month position back) per active (month, customer)."""
-    numbered, _months = number_months(monthly)
+    numbered = number_months(monthly)
     lagged = calendar_lags(numbered, "customer_id", "month_idx", "count", [1], ["count_1"])
     return (lagged.where(F.col("month_idx") >= 1)
             .select("month", "customer_id", F.col("count").alias("count_0"), "count_1"))

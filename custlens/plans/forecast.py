@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_start, to_date_literal, whole_months_between
-from custlens.operators.lags import calendar_lags, number_months
+from custlens.operators.lags import calendar_lags, month_list, number_months
 from custlens.operators.sampling import split_test_rows
 from custlens.plans.membership import monthly_visit_counts
 from custlens.session import output_path
@@ -35,7 +35,7 @@ SPLIT_SEED = 11
 
 def visit_lag_features(monthly: DataFrame) -> DataFrame:
     """count_pred and count_0..count_5 (1..6 month positions back) per active (month, customer)."""
-    numbered, _months = number_months(monthly)
+    numbered = number_months(monthly)
     lagged = calendar_lags(numbered, "customer_id", "month_idx", "count", range(1, 7), LAG_NAMES)
     return (lagged.where(F.col("month_idx") >= 6)
             .select("month", "customer_id", F.col("count").alias("count_pred"), *LAG_NAMES))
@@ -81,7 +81,8 @@ def last_six_counts(monthly: DataFrame) -> tuple[DataFrame, str]:
     Returns the frame (customer_id, count_0..count_5; count_0 the latest) and
     the target month's first day as ISO text.
     """
-    numbered, months = number_months(monthly)
+    months = month_list(monthly)
+    numbered = number_months(monthly)
     last = len(months) - 1
     aggs = [F.max(F.when(F.col("month_idx") == last - j, F.col("count"))).alias(f"count_{j}") for j in range(6)]
     counts = numbered.where(F.col("month_idx") >= last - 5).groupBy("customer_id").agg(*aggs)

@@ -6,8 +6,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from custlens.operators.lags import calendar_lags, number_months
-from custlens.operators.sampling import one_per_group, smallest_n_flag, split_test_rows
+from custlens.operators.lags import calendar_lags, month_list, number_months
+from custlens.operators.sampling import one_per_group, row_hash, smallest_n_flag, split_test_rows
 from custlens.plans.churn import balance_classes, previous_month_visits
 
 
@@ -19,6 +19,18 @@ def test_exact_draw_is_partition_independent(spark):
     assert len(a) == 777 and a == b and a != c
 
 
+def test_exact_draw_equals_brute_force_at_every_refinement_depth(spark):
+    # Duplicate keys give equal hashes, so the boundary can fall inside a tie.
+    df = spark.range(3000).select(F.format_string("K%04d", F.col("id") % 2500).alias("k"))
+    hashes = sorted((r.h, r.k) for r in df.select("k", row_hash(8, ["k"]).alias("h")).collect())
+    for n in (1, 999, 1000, 2999, 3000):
+        expected = sorted(k for _, k in hashes[:n])
+        for bound in (200_000, 50, 1):
+            got = smallest_n_flag(df.repartition(5), n, 8, ["k"], boundary_rows=bound)
+            assert got.count() == 3000
+            assert sorted(r.k for r in got.where("drawn").collect()) == expected
+
+
 def test_split_has_ceil_quarter_test_rows(spark):
     for n in (1, 4, 10, 25, 1001):
         df = spark.range(n).select(F.col("id").cast("string").alias("k"))
@@ -60,8 +72,9 @@ def test_lags_follow_calendar_positions_not_rows(spark):
 def test_six_lags(spark):
     rows = [(f"2019{m:02d}", "A", m) for m in range(1, 9)] + [("201905", "B", 1)]
     monthly = spark.createDataFrame(rows, "month string, customer_id string, count bigint")
-    numbered, months = number_months(monthly)
+    numbered = number_months(monthly)
     lagged = calendar_lags(numbered, "customer_id", "month_idx", "count", range(1, 7), [f"c{j}" for j in range(6)])
     r = lagged.where("customer_id = 'A' AND month = '201908'").first()
     assert [r[f"c{j}"] for j in range(6)] == [7, 6, 5, 4, 3, 2]
-    assert len(months) == 8
+    assert sorted(r[0] for r in numbered.select("month_idx").distinct().collect()) == list(range(8))
+    assert month_list(monthly) == [f"2019{m:02d}" for m in range(1, 9)]
