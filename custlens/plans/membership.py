@@ -53,15 +53,24 @@ def monthly_visit_counts(visits: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def routine_flag(visits: DataFrame, threshold: int = ROUTINE_THRESHOLD) -> DataFrame:
-    """Largest visit count on one weekday within one month, and the flag it implies."""
-    per_day = (distinct_visits(visits)
-               .groupBy("customer_id", month_key("usedate").alias("month"), F.weekday("usedate").alias("weekday"))
-               .agg(F.count(F.lit(1)).alias("n")))
+def weekday_visit_counts(visits: DataFrame) -> DataFrame:
+    """Distinct visits per (customer, month, weekday): the finest usage cell the jobs need."""
+    return (distinct_visits(visits)
+            .groupBy("customer_id", month_key("usedate").alias("month"), F.weekday("usedate").alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def routine_from_cells(per_day: DataFrame, threshold: int = ROUTINE_THRESHOLD) -> DataFrame:
+    """Routine flag from (customer, month, weekday) visit counts."""
     return (per_day.groupBy("customer_id").agg(F.max("n").alias("max_weekday_count"))
             .withColumn("routine_flg", (F.col("max_weekday_count") >= threshold).cast("int")))
 
 
+def routine_flag(visits: DataFrame, threshold: int = ROUTINE_THRESHOLD) -> DataFrame:
+    """Largest visit count on one weekday within one month, and the flag it implies."""
+    return routine_from_cells(weekday_visit_counts(visits), threshold)
+
+
 def member_usage_stats(monthly: DataFrame) -> DataFrame:
     """Mean, median, max and min of each customer's monthly counts over active months."""
     return monthly.groupBy("customer_id").agg(
@@ -86,9 +95,16 @@ def with_master_names(members: DataFrame, classes: DataFrame, campaigns: DataFra
 
 def member_profile(members, classes, campaigns, visits, horizon: str = TENURE_HORIZON,
                    threshold: int = ROUTINE_THRESHOLD) -> DataFrame:
-    """One row per member: names, usage statistics, routine flag and tenure."""
-    stats = member_usage_stats(monthly_visit_counts(visits))
-    flags = routine_flag(visits, threshold).select("customer_id", "routine_flg")
+    """One row per member: names, usage statistics, routine flag and tenure.
+
+    The visit log is de-duplicated and counted once, per (customer, month,
+    weekday); monthly counts and the routine flag are both rolled up from
+    those cells, so the log is scanned and shuffled in full only once.
+    """
+    per_day = weekday_visit_counts(visits)
+    monthly = per_day.groupBy("month", "customer_id").agg(F.sum("n").alias("count"))
+    stats = member_usage_stats(monthly)
+    flags = routine_from_cells(per_day, threshold).select("customer_id", "routine_flg")
     usage = stats.join(flags, "customer_id", "full_outer")
     calc = F.coalesce(F.col("end_date"), to_date_literal(horizon))
     return (with_master_names(members, classes, campaigns).join(usage, "customer_id", "left")
