@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_key, to_date_literal, whole_months_between
@@ -183,35 +183,41 @@ def monthly_membership_movement(members: DataFrame, last_month: str = SNAPSHOT_M
                     F.sum(F.coalesce("d", F.lit(0))).over(w).cast("bigint").alias("active_at_end")))
 
 
-def visit_log_quality(visits: DataFrame, members: DataFrame):
-    """Visit-log check counts, and the distinct rows that cannot be tied to an enrolment."""
-    d = visits.dropDuplicates()
+VISIT_CHECKS = ["null_customer", "unknown_member", "outside_membership"]
+
+
+def flag_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct visit rows with ``failed_checks``: the names of the enrolment checks each row fails."""
     mem = bounded_broadcast(members.select("customer_id", F.col("start_date").alias("_s"),
                                            F.col("end_date").alias("_e"), F.lit(True).alias("_known")))
-    j = d.join(mem, "customer_id", "left")
-    j = j.withColumn("failed_checks", F.filter(F.array(
+    j = visits.dropDuplicates().join(mem, "customer_id", "left")
+    return j.withColumn("failed_checks", F.filter(F.array(
         F.when(F.col("customer_id").isNull(), F.lit("null_customer")),
         F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_member")),
         F.when(F.col("_known") & ((F.col("usedate") < F.col("_s")) |
                                   (F.col("_e").isNotNull() & (F.col("usedate") > F.col("_e")))),
                F.lit("outside_membership"))), lambda x: x.isNotNull()))
+
+
+def visit_log_audit(visits: DataFrame, members: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the distinct visit rows that fail a check to ``quarantine_path``; return the check counts.
+
+    The counts are collected with ``observe`` while the quarantine is
+    written, so the log is read, de-duplicated and joined once.  A row
+    counts as late when it reached the log two or more days after the visit.
+    """
+    raw = Observation("visit_log_rows")
+    checked = Observation("visit_log_checks")
+    flagged = flag_visits(visits.observe(raw, F.count(F.lit(1)).alias("rows")), members)
     late = F.col("recorded_at") >= F.date_add("usedate", 2).cast("timestamp_ntz")
-    counts = j.agg(
-        F.count_if(F.array_contains("failed_checks", "null_customer")).alias("null_customer"),
-        F.count_if(F.array_contains("failed_checks", "unknown_member")).alias("unknown_member"),
-        F.count_if(F.array_contains("failed_checks", "outside_membership")).alias("outside_membership"),
-        F.count_if(late).alias("late_rows"))
-    stacked = counts.select(F.stack(F.lit(4), *[x for c in ["null_customer", "unknown_member",
-                                                            "outside_membership", "late_rows"]
-                                                for x in (F.lit(c), F.col(c))]).alias("check_name", "rows"))
-    repeats = (visits.agg(F.count(F.lit(1)).alias("n")).select(F.lit("repeated_rows").alias("check_name"), "n")
-               .unionByName(d.agg(F.count(F.lit(1)).alias("n"))
-                            .select(F.lit("repeated_rows").alias("check_name"), (-F.col("n")).alias("n")))
-               .groupBy("check_name").agg(F.sum("n").alias("rows")))
-    checks = stacked.unionByName(repeats).select("check_name", F.col("rows").cast("bigint"))
-    quarantine = j.where(F.size("failed_checks") > 0).select("log_id", "customer_id", "usedate", "recorded_at",
-                                                             "failed_checks")
-    return checks, quarantine
+    observed = flagged.observe(checked, F.count(F.lit(1)).alias("distinct_rows"), F.count_if(late).alias("late_rows"),
+                               *[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in VISIT_CHECKS])
+    write_table(observed.where(F.size("failed_checks") > 0)
+                .select("log_id", "customer_id", "usedate", "recorded_at", "failed_checks"), quarantine_path)
+    got, total = checked.get, raw.get["rows"]
+    rows = [(c, int(got[c])) for c in VISIT_CHECKS] + [("late_rows", int(got["late_rows"])),
+                                                      ("repeated_rows", int(total - got["distinct_rows"]))]
+    return visits.sparkSession.createDataFrame(rows, "check_name string, rows bigint")
 
 
 # --------------------------------------------------------------------------- jobs
@@ -291,10 +297,8 @@ def run_churn_rate_by_attribute(spark, tables_dir):
 
 def run_visit_log_quality_audit(spark: SparkSession, tables_dir: str, quarantine_out: str | None = None) -> DataFrame:
     """Job: visit-log check counts; unattributable rows are written once each to a quarantine table."""
-    checks, quarantine = visit_log_quality(read_table(spark, tables_dir, "gym_visits"),
-                                           read_table(spark, tables_dir, "gym_members"))
-    write_table(quarantine, quarantine_out or output_path(spark, "visit_log_quarantine", tables_dir))
-    return checks
+    return visit_log_audit(read_table(spark, tables_dir, "gym_visits"), read_table(spark, tables_dir, "gym_members"),
+                           quarantine_out or output_path(spark, "visit_log_quarantine", tables_dir))
 
 
 # --------------------------------------------------------------------------- SQL

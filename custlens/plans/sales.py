@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_key
@@ -203,46 +203,43 @@ def monthly_area_revenue(enriched: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
-def order_lines_quality(orders, lines, customers, products):
-    """Data-quality check counts, and the distinct lines that cannot be priced or dated.
+LINE_CHECKS = ["null_quantity", "unknown_item", "orphan_line"]
+HEADER_CHECKS = ["null_customer", "unknown_customer"]
 
-    Returns ``(checks, quarantine)``; ``quarantine`` lists each failing line
-    once with the names of the checks it fails.
+
+def order_lines_audit(orders, lines, customers, products, quarantine_path: str) -> DataFrame:
+    """Write the distinct lines that cannot be priced or dated to ``quarantine_path``; return check counts.
+
+    Each quarantined line is listed once with the names of the checks it
+    fails.  Header checks (missing or unknown customer) and the counts of
+    rows repeated in full are collected with ``observe`` during the same
+    write, so headers and lines are each read and de-duplicated once.
     """
+    raw_heads, raw_lines = Observation("order_header_rows"), Observation("order_line_rows")
+    head_obs, line_obs = Observation("order_header_checks"), Observation("order_line_checks")
     items = bounded_broadcast(products.select("item_id").distinct().withColumn("_known", F.lit(True)))
-    heads = distinct_headers(orders)
+    cust = bounded_broadcast(customers.select("customer_id").distinct().withColumn("_kc", F.lit(True)))
+    heads = (distinct_headers(orders.observe(raw_heads, F.count(F.lit(1)).alias("rows")))
+             .join(cust, "customer_id", "left")
+             .observe(head_obs, F.count(F.lit(1)).alias("distinct_rows"),
+                      F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
+                      F.count_if(F.col("customer_id").isNotNull() & F.col("_kc").isNull()).alias("unknown_customer")))
     head_keys = heads.select("transaction_id").withColumn("_has_header", F.lit(True))
-    flagged = (distinct_lines(lines).join(head_keys, "transaction_id", "left").join(items, "item_id", "left")
+    flagged = (distinct_lines(lines.observe(raw_lines, F.count(F.lit(1)).alias("rows")))
+               .join(head_keys, "transaction_id", "left").join(items, "item_id", "left")
                .withColumn("failed_checks", F.filter(F.array(
                    F.when(F.col("quantity").isNull(), F.lit("null_quantity")),
                    F.when(F.col("_known").isNull(), F.lit("unknown_item")),
                    F.when(F.col("_has_header").isNull(), F.lit("orphan_line"))), lambda x: x.isNotNull()))
                .drop("_known", "_has_header"))
-    line_counts = flagged.agg(
-        F.count_if(F.array_contains("failed_checks", "null_quantity")).alias("null_quantity"),
-        F.count_if(F.array_contains("failed_checks", "unknown_item")).alias("unknown_item"),
-        F.count_if(F.array_contains("failed_checks", "orphan_line")).alias("orphan_line"))
-    cust = bounded_broadcast(customers.select("customer_id").distinct().withColumn("_kc", F.lit(True)))
-    head_counts = heads.join(cust, "customer_id", "left").agg(
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("customer_id").isNotNull() & F.col("_kc").isNull()).alias("unknown_customer"))
-    repeats = (orders.agg(F.count(F.lit(1)).alias("n")).select(F.lit("repeated_header_rows").alias("check_name"), "n")
-               .unionByName(heads.agg(F.count(F.lit(1)).alias("n"))
-                            .select(F.lit("repeated_header_rows").alias("check_name"), (-F.col("n")).alias("n")))
-               .unionByName(lines.agg(F.count(F.lit(1)).alias("n"))
-                            .select(F.lit("repeated_line_rows").alias("check_name"), "n"))
-               .unionByName(distinct_lines(lines).agg(F.count(F.lit(1)).alias("n"))
-                            .select(F.lit("repeated_line_rows").alias("check_name"), (-F.col("n")).alias("n")))
-               .groupBy("check_name").agg(F.sum("n").alias("rows")))
-    stacked = (line_counts.select(F.stack(F.lit(3), F.lit("null_quantity"), "null_quantity",
-                                          F.lit("unknown_item"), "unknown_item",
-                                          F.lit("orphan_line"), "orphan_line").alias("check_name", "rows"))
-               .unionByName(head_counts.select(F.stack(F.lit(2), F.lit("null_customer"), "null_customer",
-                                                       F.lit("unknown_customer"), "unknown_customer")
-                                               .alias("check_name", "rows"))))
-    checks = stacked.unionByName(repeats).select("check_name", F.col("rows").cast("bigint"))
-    quarantine = flagged.where(F.size("failed_checks") > 0)
-    return checks, quarantine
+    observed = flagged.observe(line_obs, F.count(F.lit(1)).alias("distinct_rows"),
+                               *[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in LINE_CHECKS])
+    write_table(observed.where(F.size("failed_checks") > 0), quarantine_path)
+    h, ln = head_obs.get, line_obs.get
+    rows = ([(c, int(ln[c])) for c in LINE_CHECKS] + [(c, int(h[c])) for c in HEADER_CHECKS] +
+            [("repeated_header_rows", int(raw_heads.get["rows"] - h["distinct_rows"])),
+             ("repeated_line_rows", int(raw_lines.get["rows"] - ln["distinct_rows"]))])
+    return orders.sparkSession.createDataFrame(rows, "check_name string, rows bigint")
 
 
 def order_preview(orders: DataFrame, n: int = 5) -> DataFrame:
@@ -310,9 +307,8 @@ def run_enriched_lines_describe(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_order_lines_quality_audit(spark: SparkSession, tables_dir: str, quarantine_out: str | None = None) -> DataFrame:
     """Job: check counts; failing lines are written once each to a quarantine table."""
-    checks, quarantine = order_lines_quality(*load_sales(spark, tables_dir))
-    write_table(quarantine, quarantine_out or output_path(spark, "order_lines_quarantine"))
-    return checks
+    return order_lines_audit(*load_sales(spark, tables_dir),
+                             quarantine_out or output_path(spark, "order_lines_quarantine", tables_dir))
 
 
 def run_monthly_area_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

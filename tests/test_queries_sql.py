@@ -50,3 +50,33 @@ def test_matches_sql(spark, cons, folder, mod, name):
     exp = cons[folder].execute(getattr(mod, f"{name.upper()}_SQL")).df()
     assert sorted(got.columns) == sorted(exp.columns)
     assert normalise(got) == normalise(exp[list(got.columns)])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_visit_quarantine_holds_each_failing_row_once(spark, cons, folder, tmp_path):
+    tables = os.path.join(data_root(), folder)
+    from custlens.sources.tables import read_table
+    membership.visit_log_audit(read_table(spark, tables, "gym_visits"), read_table(spark, tables, "gym_members"),
+                               str(tmp_path / "quarantine"))
+    got = spark.read.parquet(str(tmp_path / "quarantine"))
+    exp = cons[folder].execute("""
+        WITH d AS (SELECT DISTINCT * FROM gym_visits)
+        SELECT COUNT(*) FROM d LEFT JOIN gym_members m ON d.customer_id = m.customer_id
+        WHERE d.customer_id IS NULL OR m.customer_id IS NULL
+           OR d.usedate < m.start_date OR (m.end_date IS NOT NULL AND d.usedate > m.end_date)""").fetchall()[0][0]
+    assert got.count() == exp
+    assert got.select("log_id", "customer_id", "usedate", "recorded_at").distinct().count() == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_line_quarantine_holds_each_failing_line_once(spark, cons, folder, tmp_path):
+    tables = os.path.join(data_root(), folder)
+    sales.order_lines_audit(*sales.load_sales(spark, tables), str(tmp_path / "quarantine"))
+    got = spark.read.parquet(str(tmp_path / "quarantine"))
+    exp = cons[folder].execute("""
+        WITH l AS (SELECT DISTINCT * FROM shop_order_lines)
+        SELECT COUNT(*) FROM l WHERE quantity IS NULL
+           OR item_id NOT IN (SELECT item_id FROM shop_products)
+           OR transaction_id NOT IN (SELECT transaction_id FROM shop_orders)""").fetchall()[0][0]
+    assert got.count() == exp
+    assert got.select("detail_id", "transaction_id", "item_id", "quantity", "source_file").distinct().count() == exp
