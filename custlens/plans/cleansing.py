@@ -259,21 +259,22 @@ def _schema():
 
 
 def run_purchase_log_cleanse(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Job: clean purchase table, exported as CSV and read back for the reports."""
+    """Job: the clean purchase table, written as Parquet and read back (the CSV export is its own job)."""
     log, ledger = _load(spark, tables_dir)
-    return export_clean_purchases(cleanse_purchases(log, ledger), out or output_path(spark, "clean_purchases_csv"))
+    return write_table(cleanse_purchases(log, ledger).select(*CLEAN_SALES_COLUMNS),
+                       out or output_path(spark, "clean_purchases", tables_dir))
 
 
 def run_csv_export_roundtrip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Job: the CSV export of the clean purchase table, as read back."""
     log, ledger = _load(spark, tables_dir)
-    return export_clean_purchases(cleanse_purchases(log, ledger), out or output_path(spark, "clean_purchases_export"))
+    return export_clean_purchases(cleanse_purchases(log, ledger), out or output_path(spark, "clean_purchases_export", tables_dir))
 
 
 def run_customer_ledger_cleanse(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Job: the cleaned ledger table, written."""
     return write_table(cleanse_ledger(read_table(spark, tables_dir, "customer_ledger")),
-                       out or output_path(spark, "clean_ledger"))
+                       out or output_path(spark, "clean_ledger", tables_dir))
 
 
 def run_item_name_normalization(spark, tables_dir):
@@ -345,7 +346,7 @@ def run_dormant_ledger_customers(spark: SparkSession, tables_dir: str, out: str
     """Job: ledger customers without a purchase, written as a list."""
     log, ledger = _load(spark, tables_dir)
     return write_table(dormant_ledger_customers(log, cleanse_ledger(ledger)),
-                       out or output_path(spark, "dormant_ledger_customers"))
+                       out or output_path(spark, "dormant_ledger_customers", tables_dir))
 
 
 def run_purchase_log_sorted_by_item(spark, tables_dir):

@@ -29,7 +29,6 @@ from custlens.operators.profile import describe, describe_by, equal_width_histog
 from custlens.operators.reshape import month_range
 from custlens.session import output_path
 from custlens.sources.tables import read_table, write_table
-from custlens.sources.upsert import new_version, upsert
 
 # Dates of the membership snapshot (parameters of the jobs).
 TENURE_HORIZON = "2019-04-30"      # tenure end for current members
@@ -93,6 +92,11 @@ def with_master_names(members: DataFrame, classes: DataFrame, campaigns: DataFra
     return members.join(cls, "class_code", "left").join(cmp, "campaign_id", "left")
 
 
+def monthly_from_cells(per_day: DataFrame) -> DataFrame:
+    """Visits per (month, customer) rolled up from (customer, month, weekday) cells."""
+    return per_day.groupBy("month", "customer_id").agg(F.sum("n").alias("count"))
+
+
 def member_profile(members, classes, campaigns, visits, horizon: str = TENURE_HORIZON,
                    threshold: int = ROUTINE_THRESHOLD) -> DataFrame:
     """One row per member: names, usage statistics, routine flag and tenure.
@@ -101,9 +105,13 @@ def member_profile(members, classes, campaigns, visits, horizon: str = TENURE_HO
     weekday); monthly counts and the routine flag are both rolled up from
     those cells, so the log is scanned and shuffled in full only once.
     """
-    per_day = weekday_visit_counts(visits)
-    monthly = per_day.groupBy("month", "customer_id").agg(F.sum("n").alias("count"))
-    stats = member_usage_stats(monthly)
+    return member_profile_from_cells(members, classes, campaigns, weekday_visit_counts(visits), horizon, threshold)
+
+
+def member_profile_from_cells(members, classes, campaigns, per_day, horizon: str = TENURE_HORIZON,
+                              threshold: int = ROUTINE_THRESHOLD) -> DataFrame:
+    """The member profile from precomputed (customer, month, weekday) visit cells."""
+    stats = member_usage_stats(monthly_from_cells(per_day))
     flags = routine_from_cells(per_day, threshold).select("customer_id", "routine_flg")
     usage = stats.join(flags, "customer_id", "full_outer")
     calc = F.coalesce(F.col("end_date"), to_date_literal(horizon))
@@ -233,9 +241,8 @@ def profile_for(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_member_profile(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Job: the member profile, upserted by customer_id into the profile table."""
-    path = out or output_path(spark, "member_profile", tables_dir)
-    return upsert(profile_for(spark, tables_dir), path, new_version())
+    """Job: the member profile, written (replacing the previous run's table) and read back."""
+    return write_table(profile_for(spark, tables_dir), out or output_path(spark, "member_profile", tables_dir))
 
 
 def run_monthly_visit_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

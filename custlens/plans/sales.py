@@ -252,13 +252,13 @@ def run_monthly_item_sales(spark: SparkSession, tables_dir: str, out: str | None
     """Job: month x item revenue and quantity, written over any earlier output."""
     orders, lines, _customers, products = load_sales(spark, tables_dir)
     res = monthly_item_sales(orders, lines, products)
-    return write_table(res, out or output_path(spark, "monthly_item_sales"))
+    return write_table(res, out or output_path(spark, "monthly_item_sales", tables_dir))
 
 
 def run_order_lines_enriched(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Job: the enriched order-line table, written for later reports."""
     res = enrich_lines(*load_sales(spark, tables_dir))
-    return write_table(res, out or output_path(spark, "order_lines_enriched"))
+    return write_table(res, out or output_path(spark, "order_lines_enriched", tables_dir))
 
 
 def run_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +285,7 @@ def run_order_price_mismatches(spark: SparkSession, tables_dir: str, out: str |
     """Job: the mismatch list, written as a validation report."""
     orders, lines, _c, products = load_sales(spark, tables_dir)
     return write_table(order_price_mismatches(orders, lines, products),
-                       out or output_path(spark, "order_price_mismatches"))
+                       out or output_path(spark, "order_price_mismatches", tables_dir))
 
 
 def run_shard_union_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
