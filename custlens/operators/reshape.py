@@ -14,9 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_values(df: DataFrame, col: str) -> list:
-    """Sorted distinct non-null values of a low-cardinality column (driver-side list)."""
-    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+def distinct_values(df: DataFrame, col: str, max_values: int | None = None) -> list:
+    """Sorted distinct non-null values of a low-cardinality column (driver-side list).
+
+    With ``max_values`` at most that many values (plus one) are ever brought
+    to the driver; more raise ``ValueError``.
+    """
+    q = df.select(col).where(F.col(col).isNotNull()).distinct()
+    if max_values is not None:
+        q = q.limit(max_values + 1)
+    vals = sorted(r[0] for r in q.collect())
+    if max_values is not None and len(vals) > max_values:
+        raise ValueError(f"{col} has more than {max_values} distinct values; use the long form instead")
+    return vals
 
 
 def month_range(first: str, last: str) -> list[str]:
@@ -50,8 +60,11 @@ def dense_cells(cells: DataFrame, keys: DataFrame, key_col: str, months: Sequenc
         for c, fill in value_cols.items()])
 
 
+MAX_PIVOT_COLUMNS = 20_000
+
+
 def wide_pivot(long: DataFrame, row_col: str, col_col: str, value_col: str,
-               values: Sequence, fill=0, max_columns: int = 20_000) -> DataFrame:
+               values: Sequence, fill=0, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
     """Pivot a long (row, column, value) table to one column per value in ``values``.
 
     ``values`` is passed explicitly so the schema is stable and discovery is

@@ -24,7 +24,7 @@ from custlens.functions.dates import SERIAL_EPOCH, month_key, parse_datetime, re
 from custlens.functions.text import clean_item_name, is_ascii_digits, remove_spaces
 from custlens.operators.joins import bounded_broadcast
 from custlens.operators.profile import null_flags
-from custlens.operators.reshape import dense_cells, distinct_values, wide_pivot
+from custlens.operators.reshape import MAX_PIVOT_COLUMNS, dense_cells, distinct_values, wide_pivot
 from custlens.session import output_path
 from custlens.sources.csv_files import read_csv, write_csv
 from custlens.sources.tables import read_table, write_table
@@ -122,7 +122,7 @@ def raw_month_item_revenue(log: DataFrame) -> DataFrame:
 def raw_month_item_pivot_wide(log: DataFrame) -> DataFrame:
     """Month rows by one column per product spelling as typed; zero where none."""
     cells, _months = raw_month_item_cells(log)
-    names = distinct_values(log, "item_name")
+    names = distinct_values(log, "item_name", MAX_PIVOT_COLUMNS)
     return wide_pivot(cells, "purchase_month", "item_name", "purchases", names, fill=0)
 
 
@@ -212,7 +212,7 @@ def month_customer_purchase_counts(clean: DataFrame) -> DataFrame:
 def month_customer_purchase_pivot_wide(clean: DataFrame) -> DataFrame:
     """The ledger report's layout: month rows by one column per customer name, zero where none."""
     long = month_customer_purchase_counts(clean)
-    names = distinct_values(clean, "customer_name")
+    names = distinct_values(clean, "customer_name", MAX_PIVOT_COLUMNS)
     return wide_pivot(long, "purchase_month", "customer_name", "purchases", names, fill=0)
 
 

@@ -11,7 +11,7 @@ from custlens.functions.dates import (SPREADSHEET_EPOCH, month_key, repair_mixed
                                       whole_months_between)
 from custlens.functions.text import clean_item_name, is_ascii_digits, remove_spaces
 from custlens.operators.profile import describe, equal_width_histogram, null_profile
-from custlens.operators.reshape import dense_cells, wide_pivot
+from custlens.operators.reshape import dense_cells, distinct_values, wide_pivot
 from custlens.plans.cleansing import impute_prices, item_name_variant_counts, item_price_range, item_price_report
 
 
@@ -148,3 +148,12 @@ def test_wide_pivot_keeps_case_variants_apart(spark):
     wide = wide_pivot(long, "m", "k", "n", ["商材A", "商材a"], fill=0)
     assert wide.columns == ["m", "商材A", "商材a"]
     assert sorted(tuple(r) for r in wide.collect()) == [("201901", 2, 1), ("201902", 3, 0)]
+
+
+def test_distinct_values_bound_is_checked_before_collecting(spark):
+    df = spark.createDataFrame([(f"c{i % 5}",) for i in range(50)] + [(None,)], "k string")
+    assert distinct_values(df, "k", 5) == [f"c{i}" for i in range(5)]
+    with pytest.raises(ValueError):
+        distinct_values(df, "k", 3)
+    with pytest.raises(ValueError):
+        wide_pivot(df.select("k", F.lit(1).alias("n")), "k", "k", "n", ["a", "b", "c"], max_columns=2)
