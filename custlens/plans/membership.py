@@ -41,9 +41,20 @@ PROFILE_STATS = ["mean", "median", "max", "min", "routine_flg", "membership_peri
 
 
 # --------------------------------------------------------------------------- visits
+def dedup_visits(visits: DataFrame) -> DataFrame:
+    """Visit rows with re-sent copies (rows repeated in full) counted once.
+
+    Rows are first shuffled by ``log_id`` -- unique per visit, so no hot key,
+    unlike the customer -- and whole rows are then de-duplicated after the
+    exchange.  Copies are rare, so a map-side partial de-duplication would
+    cost a hash table per task and save almost no shuffle.
+    """
+    return visits.repartition("log_id").dropDuplicates()
+
+
 def distinct_visits(visits: DataFrame) -> DataFrame:
     """Visit rows with re-sent copies counted once and unread cards (null customer) skipped."""
-    return visits.where(F.col("customer_id").isNotNull()).dropDuplicates()
+    return dedup_visits(visits.where(F.col("customer_id").isNotNull()))
 
 
 def monthly_visit_counts(visits: DataFrame) -> DataFrame:
@@ -198,7 +209,7 @@ def flag_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct visit rows with ``failed_checks``: the names of the enrolment checks each row fails."""
     mem = bounded_broadcast(members.select("customer_id", F.col("start_date").alias("_s"),
                                            F.col("end_date").alias("_e"), F.lit(True).alias("_known")))
-    j = visits.dropDuplicates().join(mem, "customer_id", "left")
+    j = dedup_visits(visits).join(mem, "customer_id", "left")
     return j.withColumn("failed_checks", F.filter(F.array(
         F.when(F.col("customer_id").isNull(), F.lit("null_customer")),
         F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_member")),

@@ -242,9 +242,30 @@ def order_lines_audit(orders, lines, customers, products, quarantine_path: str)
     return orders.sparkSession.createDataFrame(rows, "check_name string, rows bigint")
 
 
-def order_preview(orders: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` distinct headers by transaction id (a distributed top-k, no full sort)."""
-    return orders.dropDuplicates().orderBy("transaction_id").limit(n)
+def order_preview(orders: DataFrame, n: int = 5, max_head: int = 1_000_000) -> DataFrame:
+    """The first ``n`` distinct headers by transaction id, without de-duplicating the whole table.
+
+    A per-partition top-k of transaction ids (no full sort, no shuffle of the
+    table) finds the n-th smallest distinct id; k grows only when copies
+    crowd the head, and past ``max_head`` a one-column distinct (combined
+    map-side) takes over.  Only headers at or below that id -- a filter the
+    Parquet scan can skip row groups with -- are then de-duplicated.
+    """
+    tid = F.col("transaction_id")
+    ids: list = []
+    k = 4 * n
+    while k <= max_head:
+        head = [r[0] for r in orders.where(tid.isNotNull()).select(tid).orderBy(tid).limit(k).collect()]
+        ids = sorted(set(head))
+        if len(ids) >= n or len(head) < k:
+            break
+        k *= 4
+    else:
+        ids = [r[0] for r in orders.where(tid.isNotNull()).select(tid).distinct().orderBy(tid).limit(n).collect()]
+    if not ids:
+        return orders.limit(0)
+    cut = ids[min(n, len(ids)) - 1]
+    return orders.where(tid <= F.lit(cut)).dropDuplicates().orderBy(tid).limit(n)
 
 
 # --------------------------------------------------------------------------- jobs

@@ -80,3 +80,14 @@ def test_order_line_quarantine_holds_each_failing_line_once(spark, cons, folder,
            OR transaction_id NOT IN (SELECT transaction_id FROM shop_orders)""").fetchall()[0][0]
     assert got.count() == exp
     assert got.select("detail_id", "transaction_id", "item_id", "quantity", "source_file").distinct().count() == exp
+
+
+def test_order_preview_skips_crowding_copies(spark):
+    # Made-up headers: the smallest id is repeated many times, so copies fill the first top-k.
+    rows = [("T000", 1)] * 200 + [(f"T{i:03d}", i) for i in range(1, 10)] + [("T005", 5)] * 3
+    df = spark.createDataFrame(rows, "transaction_id string, price bigint").repartition(3)
+    want = [(f"T{i:03d}", i) for i in range(5)]
+    want[0] = ("T000", 1)
+    assert [tuple(r) for r in sales.order_preview(df).collect()] == want
+    assert [tuple(r) for r in sales.order_preview(df, max_head=10).collect()] == want
+    assert [tuple(r) for r in sales.order_preview(df, n=20).collect()] == sorted(set(map(tuple, want + [(f"T{i:03d}", i) for i in range(5, 10)])))
