@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_key
 from custlens.plans.membership import monthly_visit_counts
+from custlens.plans.sales import distinct_headers
 from custlens.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch: 1%, so the 5%
@@ -38,7 +39,7 @@ def approx_monthly_visit_quantiles(monthly: DataFrame) -> DataFrame:
 
 def approx_monthly_distinct_buyers(orders: DataFrame) -> DataFrame:
     """Exact distinct orders and estimated distinct buyers per payment month."""
-    return (orders.dropDuplicates().groupBy(month_key("payment_date").alias("payment_month"))
+    return (distinct_headers(orders).groupBy(month_key("payment_date").alias("payment_month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("buyers")))
 
