@@ -119,11 +119,15 @@ def balance_classes(encoded: DataFrame, seed: int = BALANCE_SEED) -> DataFrame:
     return leavers.unionByName(drawn)
 
 
-def fit_trees(rows: DataFrame, features: list[str]):
-    """Fit the unlimited and depth-5 trees on the train rows; accuracy per (model, split)."""
+def _assemble(rows: DataFrame, features: list[str]) -> DataFrame:
     vec = VectorAssembler(inputCols=features, outputCol="features")
-    data = vec.transform(rows.withColumns({c: F.col(c).cast("double") for c in features})
+    return vec.transform(rows.withColumns({c: F.col(c).cast("double") for c in features})
                          .withColumn("label", F.col("is_deleted").cast("double")))
+
+
+def fit_trees(rows: DataFrame, features: list[str]):
+    """Fit the unlimited and depth-5 trees on the train rows; accuracy per (model, split)."""
+    data = _assemble(rows, features)
     train = data.where(F.col("split") == "train")
     models = {}
     for name, depth in (("unlimited", MAX_DEPTH_UNLIMITED), ("depth_5", 5)):
@@ -139,6 +143,17 @@ def fit_trees(rows: DataFrame, features: list[str]):
     return models, acc
 
 
+def held_out_predictions(models: dict, rows: DataFrame, features: list[str]) -> DataFrame:
+    """Held-out rows with the actual label and each tree's predicted label side by side."""
+    data = _assemble(rows.where(F.col("split") == "test"), features)
+    for name, m in models.items():
+        tagged = m.copy({m.predictionCol: f"pred_{name}", m.rawPredictionCol: f"_raw_{name}",
+                         m.probabilityCol: f"_prob_{name}"})
+        data = tagged.transform(data)
+    return data.select("customer_id", "month", F.col("is_deleted").alias("actual"),
+                       *[F.col(f"pred_{name}").cast("int").alias(f"pred_{name}") for name in models])
+
+
 # --------------------------------------------------------------------------- jobs
 def _inputs(spark, tables_dir):
     members, classes, campaigns, visits = (read_table(spark, tables_dir, n) for n in
@@ -219,6 +234,14 @@ def run_churn_tree_model(spark, tables_dir):
     return acc
 
 
+def run_churn_test_predictions(spark, tables_dir):
+    """Job: actual and predicted leaving on the held-out churn rows, for both trees."""
+    rows, levels = balanced_split(spark, tables_dir)
+    feats = feature_names(levels)
+    models, _acc = fit_trees(rows, feats)
+    return held_out_predictions(models, rows, feats)
+
+
 def run_churn_feature_importance(spark, tables_dir):
     models, _acc, feats = train_churn_trees(spark, tables_dir)
     imp = models["depth_5"].featureImportances.toArray()

@@ -75,6 +75,16 @@ def fit_forecast(training: DataFrame, seed: int = SPLIT_SEED):
     return model, coefs.unionByName(r2), split
 
 
+def forecast_residuals(model: LinearRegressionModel, split: DataFrame) -> DataFrame:
+    """Actual and predicted visits and the error (predicted - actual) on every held-out row."""
+    vec = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    test = split.where(F.col("split") == "test")
+    scored = model.transform(vec.transform(test.withColumns({c: F.col(c).cast("double") for c in FEATURES})))
+    return scored.select("month", "customer_id", F.col("count_pred").alias("actual"),
+                         F.col("prediction").alias("predicted"),
+                         (F.col("prediction") - F.col("count_pred")).alias("error"))
+
+
 def last_six_counts(monthly: DataFrame) -> tuple[DataFrame, str]:
     """Per customer, counts in the six month positions before the month after the last one.
 
@@ -131,6 +141,12 @@ def run_visit_forecast_model(spark: SparkSession, tables_dir: str, out: str | No
     return report
 
 
+def run_visit_forecast_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job: where the forecast misses -- actual, predicted and error on the held-out rows."""
+    model, _report, split = fit_forecast(run_visit_forecast_training_set(spark, tables_dir))
+    return forecast_residuals(model, split)
+
+
 def run_visit_forecast_scoring(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Job: score current recent joiners with the saved model (fitted first if none is saved)."""
     path = model_dir or model_path(spark, tables_dir)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from custlens.plans.churn import fit_trees
-from custlens.plans.forecast import FEATURES, fit_forecast
+from custlens.plans.churn import fit_trees, held_out_predictions
+from custlens.plans.forecast import FEATURES, fit_forecast, forecast_residuals
 from custlens.plans.segments import Z_FEATURES, kmeans_segments, principal_components, standardize
 
 
@@ -65,6 +65,11 @@ def test_linear_fit_matches_lstsq(spark):
     assert np.allclose([got[f] for f in FEATURES] + [got["intercept"]], coef, atol=1e-6)
     assert split.where("split = 'test'").count() == 100
     assert 0.5 < got["r2_train"] <= 1 and got["r2_test"] > 0.3
+    res = forecast_residuals(model, split).toPandas()
+    assert len(res) == 100 and np.allclose(res.error, res.predicted - res.actual)
+    sse = float((res.error ** 2).sum())
+    sst = float(((res.actual - res.actual.mean()) ** 2).sum())
+    assert abs((1 - sse / sst) - got["r2_test"]) < 1e-9
 
 
 def test_tree_recovers_planted_rule(spark):
@@ -79,5 +84,9 @@ def test_tree_recovers_planted_rule(spark):
     models, acc = fit_trees(df, feats)
     got = {(r.model, r.split): r.accuracy for r in acc.collect()}
     assert got[("depth_5", "test")] > 0.95 and got[("unlimited", "train")] == 1.0
+    preds = held_out_predictions(models, df.withColumn("month", F.lit("201901")), feats).toPandas()
+    assert len(preds) == 150
+    for name in models:
+        assert abs((preds.actual == preds[f"pred_{name}"]).mean() - got[(name, "test")]) < 1e-12
     imp = models["depth_5"].featureImportances.toArray()
     assert abs(sum(imp) - 1) < 1e-9 and imp[2] < 0.05
