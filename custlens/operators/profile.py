@@ -40,15 +40,19 @@ def null_flags(df: DataFrame) -> DataFrame:
     return prof.select("column_name", (F.col("null_count") > 0).alias("has_null"))
 
 
-def _describe_aggs(cols: Sequence[str]) -> list:
+# Rank accuracy of the approximate quartiles: error at most count / 10,000.
+APPROX_QUARTILE_ACCURACY = 10_000
+
+
+def _describe_aggs(cols: Sequence[str], approximate: bool = False) -> list:
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
+        quart = (F.percentile_approx(v, [0.25, 0.5, 0.75], APPROX_QUARTILE_ACCURACY) if approximate
+                 else F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
         aggs += [
             F.count(v).alias(f"c{i}"), F.avg(v).alias(f"a{i}"), F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"p{i}"),
-            F.max(v).alias(f"hi{i}"),
+            F.min(v).alias(f"lo{i}"), quart.alias(f"p{i}"), F.max(v).alias(f"hi{i}"),
         ]
     return aggs
 
@@ -60,24 +64,27 @@ def _describe_stack(cols: Sequence[str]):
     return _stack(cols, per, ["column_name"] + DESCRIBE_COLUMNS)
 
 
-def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
     Quartiles interpolate linearly between order statistics (position
     p * (count - 1)), the convention of most data-frame libraries; Spark's
     ``summary()`` does not interpolate, ``percentile`` does.  ``percentile``
     keeps one counter per distinct value, merged map-side, so its memory
-    follows the number of distinct values, not rows.
+    follows the number of distinct values, not rows -- small for counts,
+    tenures and flags.  For a continuous column with very many distinct
+    values pass ``approximate=True``: quartiles then come from a bounded
+    quantile sketch (actual values, rank error at most count / 10,000).
     """
-    one = df.agg(*_describe_aggs(cols))
+    one = df.agg(*_describe_aggs(cols, approximate))
     out = one.select(_describe_stack(cols))
     return out.select("column_name", F.col("count").cast("bigint"),
                       *[F.col(c).cast("double") for c in DESCRIBE_COLUMNS[1:]])
 
 
-def describe_by(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
+def describe_by(df: DataFrame, group: str, cols: Sequence[str], approximate: bool = False) -> DataFrame:
     """``describe`` per value of ``group`` in one pass; empty groups give no rows."""
-    per = df.groupBy(group).agg(*_describe_aggs(cols))
+    per = df.groupBy(group).agg(*_describe_aggs(cols, approximate))
     out = per.select(group, _describe_stack(cols))
     return out.select(group, "column_name", F.col("count").cast("bigint"),
                       *[F.col(c).cast("double") for c in DESCRIBE_COLUMNS[1:]])

@@ -120,6 +120,16 @@ def test_describe_interpolates_quartiles(spark):
     assert empty["count"] == 0 and empty["mean"] is None
 
 
+def test_describe_approximate_quartiles_are_close_ranks(spark):
+    n = 20_000
+    df = spark.range(n).select(((F.col("id") * 7919) % n).cast("double").alias("v"))
+    r = describe(df, ["v"], approximate=True).first()
+    for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+        assert q == int(q) and abs(q - p * (n - 1)) <= n / 10_000 + 1
+    exact = describe(df, ["v"]).first()
+    assert (r["count"], r["mean"], r["min"], r["max"]) == (exact["count"], exact["mean"], exact["min"], exact["max"])
+
+
 def test_histogram_last_bin_holds_max(spark):
     df = spark.createDataFrame([(0,), (1,), (5,), (9,), (10,)], "v int")
     got = [r.members for r in equal_width_histogram(df, "v").orderBy("bin").collect()]
