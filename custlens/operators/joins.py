@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      materialize: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap for the
     lookup tables it is meant for.  Beyond the bound the table is returned
     unmarked and the join falls back to a shuffle join, where adaptive
     execution still splits skewed keys.
+
+    For a derived lookup (an aggregate or de-duplication of a large input)
+    pass ``materialize=True``: the frame is computed once and checkpointed
+    to the shared checkpoint folder, so the size check and the join read
+    those files instead of recomputing the aggregate.
     """
+    if materialize:
+        from custlens.session import shared_dir
+        shared_dir(df.sparkSession)  # a checkpoint folder must be set
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -45,7 +45,7 @@ def impute_prices(log: DataFrame) -> DataFrame:
     named = log.withColumn("item_name", clean_item_name("item_name"))
     top = (named.where(F.col("item_name").isNotNull())
            .groupBy("item_name").agg(F.max("item_price").alias("_max_price")))
-    out = named.join(bounded_broadcast(top), "item_name", "left")
+    out = named.join(bounded_broadcast(top, materialize=True), "item_name", "left")
     return (out.withColumn("price_imputed", F.col("item_price").isNull() & F.col("_max_price").isNotNull())
             .withColumn("item_price", F.coalesce("item_price", "_max_price"))
             .select("purchase_date", "item_name", "item_price", "customer_name", "price_imputed"))

@@ -65,7 +65,8 @@ def enrich_lines(orders: DataFrame, lines: DataFrame, customers: DataFrame | Non
     items = bounded_broadcast(products.select("item_id", "item_name", "item_price"))
     out = distinct_lines(lines).join(heads, "transaction_id", "left")
     if customers is not None:
-        areas = bounded_broadcast(customers.select("customer_id", "area").dropDuplicates(["customer_id"]))
+        areas = bounded_broadcast(customers.select("customer_id", "area").dropDuplicates(["customer_id"]),
+                                  materialize=True)
         out = out.join(areas, "customer_id", "left")
     else:
         out = out.withColumn("area", F.lit(None).cast("string"))
@@ -218,7 +219,8 @@ def order_lines_audit(orders, lines, customers, products, quarantine_path: str)
     raw_heads, raw_lines = Observation("order_header_rows"), Observation("order_line_rows")
     head_obs, line_obs = Observation("order_header_checks"), Observation("order_line_checks")
     items = bounded_broadcast(products.select("item_id").distinct().withColumn("_known", F.lit(True)))
-    cust = bounded_broadcast(customers.select("customer_id").distinct().withColumn("_kc", F.lit(True)))
+    cust = bounded_broadcast(customers.select("customer_id").distinct().withColumn("_kc", F.lit(True)),
+                             materialize=True)
     heads = (distinct_headers(orders.observe(raw_heads, F.count(F.lit(1)).alias("rows")))
              .join(cust, "customer_id", "left")
              .observe(head_obs, F.count(F.lit(1)).alias("distinct_rows"),
