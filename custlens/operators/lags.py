@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def number_months(df: DataFrame, month_col: str = "month", idx_col: str = "month_idx") -> DataFrame:
-    """Add the 0-based position of each row's month among the distinct months present.
+    """Add the 0-based position of each row's month among the distinct months present (null month: null).
 
     The distinct months are a calendar-bounded table (a few rows per year of
     data), numbered by a window over that small table and broadcast back.
@@ -26,7 +26,11 @@ def number_months(df: DataFrame, month_col: str = "month", idx_col: str = "month
     """
     months = df.select(month_col).where(F.col(month_col).isNotNull()).distinct()
     idx = months.select(month_col, (F.row_number().over(Window.orderBy(month_col)) - 1).cast("int").alias(idx_col))
-    return df.join(F.broadcast(idx), month_col, "inner")
+    # A left join leaves a row without a month with a null position (dropped by
+    # any later position filter) and, unlike an inner join, adds no inferred
+    # filter to ``df``'s scan, so other branches over the same input can reuse
+    # its exchanges.
+    return df.join(F.broadcast(idx), month_col, "left")
 
 
 def month_list(df: DataFrame, month_col: str = "month") -> list[str]:

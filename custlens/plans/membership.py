@@ -44,12 +44,13 @@ PROFILE_STATS = ["mean", "median", "max", "min", "routine_flg", "membership_peri
 def dedup_visits(visits: DataFrame) -> DataFrame:
     """Visit rows with re-sent copies (rows repeated in full) counted once.
 
-    Rows are first shuffled by ``log_id`` -- unique per visit, so no hot key,
-    unlike the customer -- and whole rows are then de-duplicated after the
-    exchange.  Copies are rare, so a map-side partial de-duplication would
-    cost a hash table per task and save almost no shuffle.
+    The de-duplication exchange hashes the whole row, so the shared pass
+    (a large share of all visits) is spread over every task.  Kept as a
+    plain ``dropDuplicates``: Catalyst can then prune it in branches that
+    need only some columns (the month list, customer keys) and reuse one
+    exchange across branches that need all of them.
     """
-    return visits.repartition("log_id").dropDuplicates()
+    return visits.dropDuplicates()
 
 
 def distinct_visits(visits: DataFrame) -> DataFrame:

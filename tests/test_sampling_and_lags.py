@@ -78,3 +78,12 @@ def test_six_lags(spark):
     assert [r[f"c{j}"] for j in range(6)] == [7, 6, 5, 4, 3, 2]
     assert sorted(r[0] for r in numbered.select("month_idx").distinct().collect()) == list(range(8))
     assert month_list(monthly) == [f"2019{m:02d}" for m in range(1, 9)]
+
+
+def test_row_without_month_gets_no_position_and_no_lags(spark):
+    rows = [("201901", "A", 1), ("201902", "A", 2), (None, "A", 9), ("201903", "B", 4)]
+    monthly = spark.createDataFrame(rows, "month string, customer_id string, count bigint")
+    numbered = {(r.month, r.customer_id): r.month_idx for r in number_months(monthly).collect()}
+    assert numbered == {("201901", "A"): 0, ("201902", "A"): 1, (None, "A"): None, ("201903", "B"): 2}
+    prev = {(r.month, r.customer_id): (r.count_0, r.count_1) for r in previous_month_visits(monthly).collect()}
+    assert prev == {("201902", "A"): (2, 1), ("201903", "B"): (4, None)}
