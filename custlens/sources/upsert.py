@@ -4,6 +4,8 @@ Each write lands in its own ``_version=<n>`` folder (rewriting the same
 version replaces only that folder, so a retried batch is idempotent).
 Readers keep, per key, the row of the highest version -- one aggregate that
 combines map-side.  This gives MERGE-by-key behaviour without a table format.
+Reads grow with the number of versions; ``compact`` rewrites the current
+rows into a new table as one version, and writers then continue there.
 """
 
 from __future__ import annotations
@@ -36,3 +38,18 @@ def read_latest(spark: SparkSession, path: str, key: Sequence[str], columns: Seq
               .agg(F.max_by(F.struct(*rest), F.col("_version")).alias("_row")) if rest else
               allv.select(*key).distinct())
     return latest.select(*key, "_row.*").select(*cols) if rest else latest
+
+
+def compact(spark: SparkSession, path: str, key: Sequence[str], target: str) -> int:
+    """Write the current rows of the upsert table at ``path`` to ``target`` as a single version.
+
+    The version number is the highest one in ``path``, so any batch written
+    to ``target`` afterwards with a higher version (a later stream batch id
+    or ``new_version()``) still supersedes it.  ``path`` is left untouched.
+    Returns the version written.
+    """
+    allv = spark.read.parquet(path)
+    version = allv.agg(F.max("_version")).first()[0]
+    current = read_latest(spark, path, key)
+    current.write.mode("overwrite").parquet(f"{target}/_version={version}")
+    return int(version)
