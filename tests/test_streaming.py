@@ -92,3 +92,18 @@ def test_clean_item_counts_stream(spark):
     _write_chunks(spark, rows, SCHEMAS["purchase_log"], f"{work}/src", 2)
     got = stream_clean_item_counts(spark, f"{work}/src", f"{work}/t", f"{work}/ck")
     assert sorted(map(tuple, got.collect())) == [("201901", "商材A", 2), ("201902", "商材A", 2)]
+
+
+def test_monthly_stream_continues_on_a_compacted_table(spark):
+    from custlens.sources.upsert import compact
+    rows = _visits()
+    schema = SCHEMAS["gym_visits"]
+    work = tempfile.mkdtemp(prefix="run-")
+    src = f"{work}/src"
+    _write_chunks(spark, rows[:200], schema, src, 3)
+    stream_monthly_counts(spark, src, f"{work}/m", f"{work}/ck")
+    compact(spark, f"{work}/m", ["month", "customer_id"], f"{work}/m2")
+    _write_chunks(spark, rows[200:], schema, src, 3)
+    counts = stream_monthly_counts(spark, src, f"{work}/m2", f"{work}/ck")
+    batch = spark.createDataFrame(rows, schema)
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, monthly_visit_counts(batch).collect()))
