@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.plans.membership import profile_for
-from custlens.session import output_path
+from custlens.session import output_path, shared_dir
 from custlens.sources.tables import write_table
 
 RAW_FEATURES = ["mean", "median", "max", "min", "membership_period"]
@@ -80,7 +80,11 @@ def kmeans_segments(z: DataFrame, k: int = K, seed: int = SEED) -> tuple[DataFra
     order = sorted(range(len(centers)), key=lambda j: (centers[j][0], centers[j][1]))
     rank = {old: new for new, old in enumerate(order)}
     relabel = F.create_map(*[x for old, new in rank.items() for x in (F.lit(old), F.lit(new))])
-    out = data.select("customer_id", relabel[_nearest(centers)].cast("int").alias("cluster"))
+    # The (customer, cluster) table is checkpointed to the shared folder so the
+    # cached feature rows can be released before returning.
+    shared_dir(z.sparkSession)
+    out = data.select("customer_id", relabel[_nearest(centers)].cast("int").alias("cluster")).checkpoint(eager=True)
+    data.unpersist()
     return out, [centers[j] for j in order]
 
 
