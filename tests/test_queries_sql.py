@@ -91,3 +91,17 @@ def test_order_preview_skips_crowding_copies(spark):
     assert [tuple(r) for r in sales.order_preview(df).collect()] == want
     assert [tuple(r) for r in sales.order_preview(df, max_head=10).collect()] == want
     assert [tuple(r) for r in sales.order_preview(df, n=20).collect()] == sorted(set(map(tuple, want + [(f"T{i:03d}", i) for i in range(5, 10)])))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sorted_purchases_follow_names_with_every_row_once(spark, cons, folder):
+    got = cleansing.run_purchase_log_sorted_by_item(spark, os.path.join(data_root(), folder)).toPandas()
+    exp = cons[folder].execute(cleansing.PURCHASE_PRICE_IMPUTATION_SQL).df()
+    n = len(exp)
+    assert sorted(got.position.tolist()) == list(range(1, n + 1))
+    got = got.sort_values("position")
+    names = [x for x in exp.item_name.tolist() if x is not None]
+    want = sorted(names) + [None] * (n - len(names))  # code-point order, missing names last
+    assert [None if x is None else x for x in got.item_name.tolist()] == want
+    cols = ["item_name", "item_price", "purchase_date", "customer_name"]
+    assert normalise(got[cols]) == normalise(exp[cols])
