@@ -105,3 +105,35 @@ def test_sorted_purchases_follow_names_with_every_row_once(spark, cons, folder):
     assert [None if x is None else x for x in got.item_name.tolist()] == want
     cols = ["item_name", "item_price", "purchase_date", "customer_name"]
     assert normalise(got[cols]) == normalise(exp[cols])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_churn_training_rows(spark, cons, folder):
+    from custlens.plans.membership import tenure_sql
+    got = churn.run_churn_training_set(spark, os.path.join(data_root(), folder)).toPandas()
+    con = cons[folder]
+    assert got.customer_id.is_unique and got.count_1.notna().all()
+    # Leaver rows are fixed: the notice-month row of each leaver, with profile attributes and tenure.
+    leavers = con.execute(f"""
+        WITH p AS ({churn.PREVIOUS_MONTH_VISITS_SQL}), e AS ({churn.LEAVER_EXIT_MONTHS_SQL}),
+             prof AS ({membership.MEMBER_PROFILE_SQL})
+        SELECT p.customer_id, p.month, prof.is_deleted, p.count_1, prof.routine_flg,
+               {tenure_sql('prof.start_date', "CAST(strptime(p.month, '%Y%m') AS DATE)")} AS period,
+               prof.campaign_name, prof.class_name, prof.gender
+        FROM p JOIN e ON p.customer_id = e.customer_id AND p.month = e.exit_month
+        JOIN prof ON prof.customer_id = p.customer_id
+        WHERE p.count_1 IS NOT NULL""").df()
+    cols = list(leavers.columns)
+    assert normalise(got[got.is_deleted == 1][cols]) == normalise(leavers[cols])
+    # Stayer rows follow the draw: each is an active month of a stayer, with its own count_1 and tenure.
+    prev = con.execute(f"""
+        WITH p AS ({churn.PREVIOUS_MONTH_VISITS_SQL}), prof AS ({membership.MEMBER_PROFILE_SQL})
+        SELECT p.customer_id, p.month, p.count_1,
+               {tenure_sql('prof.start_date', "CAST(strptime(p.month, '%Y%m') AS DATE)")} AS period
+        FROM p JOIN prof ON prof.customer_id = p.customer_id WHERE prof.is_deleted = 0""").df()
+    allowed = {(r.customer_id, r.month): (r.count_1, r.period) for r in prev.itertuples()}
+    stayers = got[got.is_deleted == 0]
+    assert len(stayers) > 0
+    for r in stayers.itertuples():
+        c1, period = allowed[(r.customer_id, r.month)]
+        assert (r.count_1, r.period) == (c1, period)
