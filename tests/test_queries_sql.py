@@ -137,3 +137,18 @@ def test_churn_training_rows(spark, cons, folder):
     for r in stayers.itertuples():
         c1, period = allowed[(r.customer_id, r.month)]
         assert (r.count_1, r.period) == (c1, period)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_wide_customer_pivot_agrees_with_long_form(spark, cons, folder):
+    tables = os.path.join(data_root(), folder)
+    wide = cleansing.run_month_customer_purchase_pivot_wide(spark, tables).toPandas()
+    long = cons[folder].execute(cleansing.MONTH_CUSTOMER_PURCHASE_COUNTS_SQL).df()
+    cells = {(r.purchase_month, r.customer_name): r.purchases for r in long.itertuples()}
+    names = sorted({n for _, n in cells})
+    assert list(wide.columns) == ["purchase_month"] + names
+    assert sorted(wide.purchase_month) == sorted({m for m, _ in cells})
+    for row in wide.itertuples(index=False):
+        month = row[0]
+        for name, value in zip(names, row[1:]):
+            assert value == cells.get((month, name), 0)
