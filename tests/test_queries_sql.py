@@ -152,3 +152,18 @@ def test_wide_customer_pivot_agrees_with_long_form(spark, cons, folder):
         month = row[0]
         for name, value in zip(names, row[1:]):
             assert value == cells.get((month, name), 0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_wide_spelling_pivot_agrees_with_long_form(spark, cons, folder):
+    tables = os.path.join(data_root(), folder)
+    wide = cleansing.run_raw_month_item_pivot_wide(spark, tables).toPandas()
+    long = cons[folder].execute(cleansing.RAW_MONTH_ITEM_COUNTS_SQL).df()
+    cells = {(r.purchase_month, r.item_name): r.purchases for r in long.itertuples()}
+    names = sorted({n for _, n in cells})
+    # Spellings differing only in case stay separate columns.
+    assert list(wide.columns) == ["purchase_month"] + names
+    assert sorted(wide.purchase_month) == sorted({m for m, _ in cells})
+    for row in wide.itertuples(index=False):
+        for name, value in zip(names, row[1:]):
+            assert value == cells[(row[0], name)]
