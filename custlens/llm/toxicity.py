@@ -22,10 +22,12 @@ from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custlens.llm.common import read
 from custlens.llm.linear import (balanced_cost, fit_calibration, fit_hinge, fold, probability, share_weights,
@@ -180,14 +182,16 @@ def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, words_per_te
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs`` but ``text``, plus ``score`` (0 to 1, higher is more toxic) of every whole text."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            margins = np.array([model.text_margin(t.as_py()) for t in batch.column("text")])
-            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()),
-                                   pa.array(probability(margins, model.slope, model.shift), pa.float64())], ["doc_id", "score"])
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:
+    """All rows and columns of ``docs`` plus ``score`` (0 to 1, higher is more toxic) of every whole ``text``.
+
+    Null and empty texts get the score of a text without evidence.
+    """
+    @F.pandas_udf(T.DoubleType())
+    def of_text(texts: pd.Series) -> pd.Series:
+        margins = np.array([model.text_margin(text) for text in texts])
+        return pd.Series(probability(margins, model.slope, model.shift))
+    return docs.withColumn(score, of_text("text"))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> ToxicityModel:
