@@ -70,7 +70,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (total >> np.uint64(64 - BITS)).astype(np.int64), weights
 
 
-def by_length(words: list[str], size: int = 4000) -> Iterator[tuple[list[int], list[str]]]:
+def by_length(words: list[str], size: int = 1000) -> Iterator[tuple[list[int], list[str]]]:
     """Words of equal length together, with their positions in the list."""
     groups = defaultdict(list)
     for i, word in enumerate(words):
@@ -128,8 +128,8 @@ def _fit(words: list[str], labels: np.ndarray, landmarks: list[str]) -> Toxicity
     basis = (root @ marks).astype(np.float32)
     basis[:, -1] = 0
     table = np.ascontiguousarray(basis.T)
-    rows = np.ones((len(words), len(landmarks) + 1))
-    for places, group in by_length(words, 200):
+    rows = np.ones((len(words), len(landmarks) + 1), np.float32)
+    for places, group in by_length(words, 50):
         found, weights = subsequences(group)
         rows[places, :-1] = np.einsum("wsl,s->wl", table[column[found]], weights) if found.size else 0
     fitted = fit_hinge([(slice(None), row) for row in rows], labels, rows.shape[1], balanced_cost(labels, 30.0), epochs=12)
@@ -138,7 +138,7 @@ def _fit(words: list[str], labels: np.ndarray, landmarks: list[str]) -> Toxicity
     return ToxicityModel(weights, float(fitted[-1]))
 
 
-def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, words_per_text: int = 1000,
+def train(sample: DataFrame, landmarks: int = 360, rounds: int = 6, words_per_text: int = 500,
           usual_share: float = 0.1) -> ToxicityModel:
     """Fit on ``doc_id``, ``text`` and ``label`` of a bounded sample; a fifth of it sets the calibration.
 
@@ -162,9 +162,9 @@ def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, words_per_te
         return ToxicityModel(np.zeros(1 << BITS, np.float32), -1.0 if clean or not rows else 1.0)
     rng = np.random.default_rng(0)
     draw = lambda words, n: [words[i] for i in rng.permutation(len(words))[:n]]
-    toxic, hard = draw([w for s in suspects for w in s], 8000), []
+    toxic, hard = draw([w for s in suspects for w in s], 4000), []
     for _ in range(rounds):
-        calm = draw(clean, 5000) + hard
+        calm = draw(clean, 4000) + hard
         frequent = [w for w, _ in Counter(toxic).most_common(landmarks // 3)]
         marks = sorted({*frequent, *draw(toxic, landmarks // 3), *hard[: landmarks // 6], *draw(calm, landmarks // 6)})
         model = _fit(toxic + calm, np.repeat([1, -1], [len(toxic), len(calm)]), marks)
@@ -173,8 +173,8 @@ def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, words_per_te
             found = model.margins(words)
             order = np.argsort(-found, kind="stable")
             toxic += [words[i] for i in order[:6] if found[i] > 0 or i == order[0]]
-        toxic = draw(toxic, 8000)
-        hard = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:3000]]
+        toxic = draw(toxic, 4000)
+        hard = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:2000]]
     later = [r for i, r in enumerate(rows) if i % 5 == 0]
     margins = np.array([model.margins(r["words"]).max() if r["words"] else model.bias for r in later])
     positive = np.array([bool(r["label"]) for r in later])
@@ -194,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score")
     return docs.withColumn(score, of_text("text"))
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500) -> ToxicityModel:
     """Learn from up to ``sample_rows`` labelled documents of each class outside the held-out fold."""
     return train(training_sample(docs, labels, "toxic", fold("doc_id", 3) != 1, sample_rows))
 
