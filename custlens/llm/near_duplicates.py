@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ BANDS, ROWS = 24, 6
 #: Equal minima that a pair needs to reach the exact check: over six standard
 #: deviations below what a pair at the lowest threshold (0.8) is expected to have.
 LEAST_EQUAL = 84
+FILTER_BITS = 1 << 27
 
 
 class _WordHashes(dict):
@@ -69,13 +70,32 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
-def _texts(docs: DataFrame, make: Callable, schema: str) -> DataFrame:
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit map of fixed size (16 MB) in which the slot of every ``id`` is set."""
+    place = _slot("id") + 1
+    rows = ids.groupBy(F.bitmap_bucket_number(place).alias("n")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()  # 4 KB for each 32,768 slots
+    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for row in rows:
+        bits[row["n"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _texts(docs: DataFrame, make: Callable, schema: str, only: np.ndarray | None = None) -> DataFrame:
+    """Apply ``make`` to ids and texts; with ``only``, to those whose id is in that filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if only is not None:
+                slot = batch.column("slot").to_numpy()
+                batch = batch.filter(pa.array((only[slot >> 3] >> (slot & 7) & 1).astype(bool)))
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 yield make(part.column("doc_id"), [t.as_py() for t in part.column("text")])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").withColumn("slot", _slot("doc_id")).mapInArrow(run, schema)
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -110,16 +130,21 @@ def _sides(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
 
 
 def class_sets(ids: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets of the classes in ``ids``, from the texts that stand for them."""
+    """The whole shingle sets of the classes in ``ids``, from the texts that stand for them.
+
+    A filter on ids drops most other texts where they are read, so that texts are never
+    shuffled; the join removes the few that it lets through.
+    """
     def make(doc_ids: pa.Array, texts: list) -> pa.RecordBatch:
         sets = [shingle_set(text, size) for text in texts]
         prints = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
         return pa.record_batch([doc_ids, prints, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                ["doc_id", "print", "shingles"])
 
-    texts = docs.join(ids.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi")
-    sets = _texts(texts, make, "doc_id long, print binary, shingles array<long>").withColumnRenamed("doc_id", "id")
-    return written(sets.join(classes.select("id", "print"), ["id", "print"], "left_semi")
+    ids = written(ids.select("id").distinct(), "wanted-classes")
+    sets = _texts(docs, make, "doc_id long, print binary, shingles array<long>", id_filter(ids))
+    wanted = classes.select("id", "print").join(ids, "id", "left_semi")
+    return written(sets.withColumnRenamed("doc_id", "id").join(wanted, ["id", "print"], "left_semi")
                    .dropDuplicates(["id"]).select("id", "shingles"), "shingle-sets")
 
 
