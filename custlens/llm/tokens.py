@@ -22,7 +22,7 @@ class TextEncoder:
     Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, definition: str, keeps_spaces: bool, cache_pieces: int = 300_000):
+    def __init__(self, definition: str, keeps_spaces: bool, cache_pieces: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
@@ -33,17 +33,19 @@ class TextEncoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, text: str | None) -> bytes:
-        pieces = self._find(text or "")
-        ids = list(map(self._cache.get, pieces))
-        if None in ids:
-            new = list({p for p, known in zip(pieces, ids) if known is None})
+        pieces, cache = self._find(text or ""), self._cache
+        new = list(set(pieces).difference(cache))
+        if new:
+            if len(cache) + len(new) > self._cache_pieces:
+                cache.clear()
+                new = list(set(pieces))
             found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {p: array("I", e.ids).tobytes() for p, e in zip(new, found)}
-            ids = [fresh[p] if known is None else known for p, known in zip(pieces, ids)]
-            if len(self._cache) + len(fresh) > self._cache_pieces:
-                self._cache.clear()
-            self._cache.update((p, b) for p, b in fresh.items() if len(p) <= 64)
-        return b"".join(ids)
+            cache.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
+        ids = b"".join(map(cache.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > 64:  # rarely seen again, and of any size
+                del cache[piece]
+        return ids
 
 
 @lru_cache(maxsize=2)
