@@ -30,9 +30,10 @@ def test_secrets_and_their_places(make_docs, odd_texts):
     assert kinds["assign"] == [f'password = "{HEX_KEY}', "token: abcdef"]
     assert HEX_KEY in kinds["hex"] and kinds["access"] == [CLOUD_KEY] and kinds["random"] == [RANDOM_KEY]
     assert not any(found[i] for i, _ in odd_texts)
-    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    redacted = redact(docs)
+    clean = {r.doc_id: r.text for r in redacted.collect()}
     assert clean[50].startswith('😀 <secret>" and <secret>, then <secret>. token: abc <secret> ')
-    assert all(clean[i] == t for i, t in odd_texts) and redact(docs).columns == docs.columns
+    assert all(clean[i] == t for i, t in odd_texts) and redacted.columns == docs.columns
 
 
 def test_rule_counts(make_docs, odd_texts):

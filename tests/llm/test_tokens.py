@@ -56,14 +56,14 @@ def test_token_files_round_trip(spark, make_docs, odd_texts, vocabulary):
 def test_packed_pieces_hold_every_document(make_docs, odd_texts, vocabulary):
     path = vocabulary("byte_bpe_50k.json")
     rows = pack_documents(make_docs(odd_texts), path, capacity=64).collect()
-    texts = dict(odd_texts)
+    expected = {i: direct_ids(path, t, 0) for i, t in odd_texts}
     for row in rows:
-        ids = direct_ids(path, texts[row.doc_id], 0)[row.start: row.start + row.length]
+        ids = expected[row.doc_id][row.start: row.start + row.length]
         assert bytes(row.ids) == ids.tobytes() and row.ids_crc32 == zlib.crc32(ids.tobytes())
     places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
     for (s, o, n), (s2, o2, _) in zip(places, places[1:]):
         assert o2 == (o + n if s == s2 else 0) and o + n <= 64
-    assert sum(r.length for r in rows) == sum(len(direct_ids(path, t, 0)) for _, t in odd_texts)
+    assert sum(r.length for r in rows) == sum(len(expected[i]) for i, _ in odd_texts)
 
 
 def test_packing_reaches_the_bound():
