@@ -82,4 +82,18 @@ def wide_pivot(long: DataFrame, row_col: str, col_col: str, value_col: str,
     wide = wide.toDF(row_col, *slots)
     if fill is not None:
         wide = wide.select(row_col, *[F.coalesce(F.col(s), F.lit(fill)).alias(s) for s in slots])
-    return wide.toDF(row_col, *[str(v) for v in values])
+    return wide.toDF(row_col, *column_names(values, row_col))
+
+
+def column_names(values: Sequence, *taken: str) -> list[str]:
+    """One column name per value.  Names that differ only in case clash in a stored table,
+    so later ones get a number: ``a``, ``A (2)``."""
+    used, names = {t.lower() for t in taken}, []
+    for value in values:
+        name, n = str(value), 1
+        while name.lower() in used:
+            n += 1
+            name = f"{value} ({n})"
+        used.add(name.lower())
+        names.append(name)
+    return names

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from custlens.session import fresh_path
 from custlens.functions.dates import (SPREADSHEET_EPOCH, month_key, repair_mixed_date, shift_months,
                                       whole_months_between)
 from custlens.functions.text import clean_item_name, is_ascii_digits, remove_spaces
@@ -156,7 +157,10 @@ def test_wide_pivot_keeps_case_variants_apart(spark):
     long = spark.createDataFrame([("201901", "商材a", 1), ("201901", "商材A", 2), ("201902", "商材A", 3)],
                                  "m string, k string, n bigint")
     wide = wide_pivot(long, "m", "k", "n", ["商材A", "商材a"], fill=0)
-    assert wide.columns == ["m", "商材A", "商材a"]
+    assert wide.columns == ["m", "商材A", "商材a (2)"]
+    path = fresh_path(spark, "wide")
+    wide.write.parquet(path)  # a stored table takes no names that differ only in case
+    assert spark.read.parquet(path).columns == wide.columns
     assert sorted(tuple(r) for r in wide.collect()) == [("201901", 2, 1), ("201902", 3, 0)]
 
 

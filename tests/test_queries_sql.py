@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from custlens.operators.reshape import column_names
 from custlens.plans import churn, cleansing, forecast, membership, sales
 from tests.conftest import data_root, duck_views, normalise
 
@@ -161,8 +162,8 @@ def test_wide_spelling_pivot_agrees_with_long_form(spark, cons, folder):
     long = cons[folder].execute(cleansing.RAW_MONTH_ITEM_COUNTS_SQL).df()
     cells = {(r.purchase_month, r.item_name): r.purchases for r in long.itertuples()}
     names = sorted({n for _, n in cells})
-    # Spellings differing only in case stay separate columns.
-    assert list(wide.columns) == ["purchase_month"] + names
+    # Spellings differing only in case stay separate columns, later ones with a number.
+    assert list(wide.columns) == ["purchase_month"] + column_names(names, "purchase_month")
     assert sorted(wide.purchase_month) == sorted({m for m, _ in cells})
     for row in wide.itertuples(index=False):
         for name, value in zip(names, row[1:]):
