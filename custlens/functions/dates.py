@@ -18,8 +18,8 @@ from custlens.functions.text import is_ascii_digits
 SERIAL_EPOCH = "1900-01-01"
 SPREADSHEET_EPOCH = "1899-12-30"
 
-# Serials longer than this cannot be a calendar date Spark can hold.
-_MAX_SERIAL_DIGITS = 7
+# The last day of the calendar that Spark's dates are defined for.
+_LAST_DAY = "9999-12-31"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,10 +42,12 @@ def parse_datetime(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def serial_to_date(c: Column | str, epoch: str = SERIAL_EPOCH) -> Column:
-    """A day serial (digits) to ``epoch`` plus that many days."""
-    c = _col(c)
-    return F.when(F.length(c) <= _MAX_SERIAL_DIGITS,
-                  F.date_add(F.to_date(F.lit(epoch)), c.cast("int")))
+    """A day serial (digits, leading zeros allowed) to ``epoch`` plus that many days.
+
+    Null if that day lies after the year 9999.
+    """
+    days, start = _col(c).try_cast("int"), F.to_date(F.lit(epoch))
+    return F.when(days <= F.datediff(F.to_date(F.lit(_LAST_DAY)), start), F.date_add(start, days))
 
 
 def parse_slash_or_dash_date(c: Column | str) -> Column:
@@ -54,8 +56,8 @@ def parse_slash_or_dash_date(c: Column | str) -> Column:
     Anything else, including impossible dates such as 2019/13/45, gives null.
     """
     c = _col(c)
-    return (F.when(c.rlike(r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"), F.try_to_date(c, "yyyy/M/d"))
-            .when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, "yyyy-M-d")))
+    return (F.when(c.rlike(r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"), F.try_to_date(c, "yyyy/M/d"))
+            .when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(c, "yyyy-M-d")))
 
 
 def repair_mixed_date(c: Column | str, epoch: str = SERIAL_EPOCH) -> Column:

@@ -27,7 +27,7 @@ def clean_item_name(c: Column | str) -> Column:
 
 def is_ascii_digits(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits (full-width digits do not count)."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def _col(c: Column | str) -> Column:

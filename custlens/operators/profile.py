@@ -115,3 +115,9 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
                          (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("upper"))
     return (edges.join(F.broadcast(binned), "bin", "left")  # at most ``bins`` rows
             .select("bin", "lower", "upper", F.coalesce("members", F.lit(0)).cast("bigint").alias("members")))
+
+
+def check_rows(counts: DataFrame) -> DataFrame:
+    """A single row of counts turned into one row (``check_name``, ``rows``) per column."""
+    pairs = [x for c in counts.columns for x in (F.lit(c), F.coalesce(F.col(c), F.lit(0)).cast("bigint"))]
+    return counts.select(F.stack(F.lit(len(counts.columns)), *pairs).alias("check_name", "rows"))

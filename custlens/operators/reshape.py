@@ -1,4 +1,4 @@
-"""Cross-tabs: dense month grids in long form and wide pivots.
+"""Cross-tabs in long form: dense month grids.
 
 A dense grid (every month times every key, zero where empty) is built by
 exploding a short, calendar-bounded list of months onto the distinct keys,
@@ -14,19 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_values(df: DataFrame, col: str, max_values: int | None = None) -> list:
-    """Sorted distinct non-null values of a low-cardinality column (driver-side list).
-
-    With ``max_values`` at most that many values (plus one) are ever brought
-    to the driver; more raise ``ValueError``.
-    """
-    q = df.select(col).where(F.col(col).isNotNull()).distinct()
-    if max_values is not None:
-        q = q.limit(max_values + 1)
-    vals = sorted(r[0] for r in q.collect())
-    if max_values is not None and len(vals) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; use the long form instead")
-    return vals
+def distinct_values(df: DataFrame, col: str) -> list:
+    """Sorted distinct non-null values of a column with few of them, such as months (driver-side list)."""
+    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
 def month_range(first: str, last: str) -> list[str]:
@@ -58,42 +48,3 @@ def dense_cells(cells: DataFrame, keys: DataFrame, key_col: str, months: Sequenc
     return joined.select(month_col, key_col, *[
         (F.coalesce(F.col(c), fill) if fill is not None else F.col(c)).alias(c)
         for c, fill in value_cols.items()])
-
-
-MAX_PIVOT_COLUMNS = 20_000
-
-
-def wide_pivot(long: DataFrame, row_col: str, col_col: str, value_col: str,
-               values: Sequence, fill=0, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
-    """Pivot a long (row, column, value) table to one column per value in ``values``.
-
-    ``values`` is passed explicitly so the schema is stable and discovery is
-    skipped.  Columns are renamed by position, never looked up by name, so
-    values that differ only in case (distinct spellings) stay distinct
-    columns.  A wide table is a report layout: it refuses to build more than
-    ``max_columns`` columns rather than overwhelm the planner.
-    """
-    values = list(values)
-    if len(values) > max_columns:
-        raise ValueError(f"{len(values)} pivot columns exceed max_columns={max_columns}; "
-                         "use the long form instead")
-    wide = long.groupBy(row_col).pivot(col_col, values).agg(F.first(value_col))
-    slots = [f"_v{i}" for i in range(len(values))]
-    wide = wide.toDF(row_col, *slots)
-    if fill is not None:
-        wide = wide.select(row_col, *[F.coalesce(F.col(s), F.lit(fill)).alias(s) for s in slots])
-    return wide.toDF(row_col, *column_names(values, row_col))
-
-
-def column_names(values: Sequence, *taken: str) -> list[str]:
-    """One column name per value.  Names that differ only in case clash in a stored table,
-    so later ones get a number: ``a``, ``A (2)``."""
-    used, names = {t.lower() for t in taken}, []
-    for value in values:
-        name, n = str(value), 1
-        while name.lower() in used:
-            n += 1
-            name = f"{value} ({n})"
-        used.add(name.lower())
-        names.append(name)
-    return names

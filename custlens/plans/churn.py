@@ -20,6 +20,7 @@ the fitted tree reaches the driver.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -32,7 +33,7 @@ from custlens.operators.lags import calendar_lags, number_months
 from custlens.operators.sampling import one_per_group, smallest_n_flag, split_test_rows
 from custlens.plans.forecast import last_six_counts
 from custlens.plans.membership import member_profile, monthly_visit_counts
-from custlens.session import output_path
+from custlens.session import fresh_path, output_path, path_exists
 from custlens.sources.tables import read_table, write_table
 
 # Baseline level of each category, dropped from the indicators:
@@ -71,23 +72,41 @@ def stayer_month_sample(prev: DataFrame, members: DataFrame, seed: int = STAYER_
         "customer_id", "month", "count_0", "count_1")
 
 
-def churn_training_set(prev: DataFrame, members: DataFrame, profile: DataFrame, seed: int = STAYER_SEED) -> DataFrame:
+def observed_months(prev: DataFrame, profile: DataFrame, seed: int = STAYER_SEED) -> DataFrame:
+    """One row per member who visited: leavers at their notice month, stayers at a random active month."""
+    attrs = profile.select("customer_id", "is_deleted", "end_date", "routine_flg", "campaign_name", "class_name", "gender",
+                           "start_date")
+    notice = (F.col("is_deleted") == 1) & (F.col("month") == month_key(shift_months("end_date", -1)))
+    rows = prev.join(attrs, "customer_id").where((F.col("is_deleted") == 0) | notice)
+    return one_per_group(rows, ["customer_id"], seed, ["customer_id", "month"])
+
+
+def with_last_month(observed: DataFrame) -> DataFrame:
+    """The observed months that have a count for the month before."""
+    return observed.where(F.col("count_1").isNotNull())
+
+
+def churn_training_set(prev: DataFrame, profile: DataFrame, seed: int = STAYER_SEED) -> DataFrame:
     """Leavers at their notice month plus one random month per stayer, with features.
 
-    Tenure is added before rows without ``count_1`` are dropped.
+    The month is drawn before rows without ``count_1`` are dropped.
     """
-    exits = leaver_exit_months(members).select("customer_id", F.col("exit_month").alias("month"))
-    leavers = prev.join(exits, ["customer_id", "month"], "inner").select("customer_id", "month", "count_0", "count_1")
-    rows = leavers.unionByName(stayer_month_sample(prev, members, seed))
-    attrs = profile.select("customer_id", "is_deleted", "routine_flg", "campaign_name", "class_name", "gender",
-                           "start_date")
-    return (rows.join(attrs, "customer_id", "inner")
-            .withColumn("period", whole_months_between("start_date", month_start("month")))
-            .where(F.col("count_1").isNotNull())
-            .select("customer_id", "month", "is_deleted", "count_1", "routine_flg", "period", "campaign_name",
+    return (with_last_month(observed_months(prev, profile, seed))
+            .select("customer_id", "month", "is_deleted", "count_1", "routine_flg",
+                    whole_months_between("start_date", month_start("month")).alias("period"), "campaign_name",
                     "class_name", "gender"))
 
 
+def churn_set_row_audit(prev: DataFrame, profile: DataFrame, seed: int = STAYER_SEED) -> DataFrame:
+    """How many leavers' and stayers' rows each step towards the training set keeps."""
+    observed = write_table(observed_months(prev, profile, seed), fresh_path(prev.sparkSession, "observed-months"))
+    stages = {"members": profile, "usage_months": prev.join(profile.select("customer_id", "is_deleted"), "customer_id"),
+              "one_month_each": observed, "training_set": with_last_month(observed)}
+    counts = [rows.agg(F.count_if(F.col("is_deleted") == 1).alias("leavers"), F.count_if(F.col("is_deleted") == 0).alias("stayers"))
+              .select(F.lit(stage).alias("stage"), "leavers", "stayers") for stage, rows in stages.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def category_levels(classes: DataFrame, campaigns: DataFrame) -> dict[str, list[str]]:
     """Indicator levels per category: master values in code order, baseline dropped."""
     cmp = [r[0] for r in campaigns.orderBy("campaign_id").select("campaign_name").collect()
@@ -178,7 +197,7 @@ def run_stayer_month_sample(spark, tables_dir):
 def training_set(spark, tables_dir) -> DataFrame:
     members, classes, campaigns, visits, monthly = _inputs(spark, tables_dir)
     profile = member_profile(members, classes, campaigns, visits)
-    return churn_training_set(previous_month_visits(monthly), members, profile)
+    return churn_training_set(previous_month_visits(monthly), profile)
 
 
 def run_churn_training_set(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -186,9 +205,16 @@ def run_churn_training_set(spark: SparkSession, tables_dir: str, out: str | None
     return write_table(training_set(spark, tables_dir), out or output_path(spark, "churn_training_set", tables_dir))
 
 
+def run_churn_set_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    members, classes, campaigns, visits, monthly = _inputs(spark, tables_dir)
+    profile = write_table(member_profile(members, classes, campaigns, visits), fresh_path(spark, "member-profile"))
+    return churn_set_row_audit(previous_month_visits(monthly), profile)
+
+
 def encoded_set(spark, tables_dir) -> tuple[DataFrame, dict]:
+    """The encoded training set, built for one run in its own folder, and the category levels."""
     levels = category_levels(read_table(spark, tables_dir, "gym_classes"), read_table(spark, tables_dir, "gym_campaigns"))
-    train = run_churn_training_set(spark, tables_dir)
+    train = run_churn_training_set(spark, tables_dir, fresh_path(spark, "churn-training-set"))
     return encode_features(train, levels), levels
 
 
@@ -217,20 +243,21 @@ def tree_path(spark, tables_dir):
     return output_path(spark, "churn_tree_depth_5", tables_dir)
 
 
-def train_churn_trees(spark: SparkSession, tables_dir: str, model_dir: str | None = None):
-    """Fit both trees, save the depth-5 tree with its feature order and levels; return models and accuracy."""
+def fitted_trees(spark: SparkSession, tables_dir: str):
+    """Both trees fitted on a new draw of the training set: models, accuracy, feature order and category levels."""
     rows, levels = balanced_split(spark, tables_dir)
     feats = feature_names(levels)
     models, acc = fit_trees(rows, feats)
+    return models, acc, feats, levels
+
+
+def run_churn_tree_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Job: fit both trees, save the depth-5 tree with its feature order and levels, and report accuracy."""
+    models, acc, feats, levels = fitted_trees(spark, tables_dir)
     path = model_dir or tree_path(spark, tables_dir)
     models["depth_5"].write().overwrite().save(f"{path}/model")
     meta = json.dumps({"features": feats, "levels": levels}, ensure_ascii=False)
     spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
-    return models, acc, feats
-
-
-def run_churn_tree_model(spark, tables_dir):
-    _models, acc, _f = train_churn_trees(spark, tables_dir)
     return acc
 
 
@@ -243,7 +270,7 @@ def run_churn_test_predictions(spark, tables_dir):
 
 
 def run_churn_feature_importance(spark, tables_dir):
-    models, _acc, feats = train_churn_trees(spark, tables_dir)
+    models, _acc, feats, _levels = fitted_trees(spark, tables_dir)
     imp = models["depth_5"].featureImportances.toArray()
     return spark.createDataFrame([(f, float(v)) for f, v in zip(feats, imp)], "feature string, importance double")
 
@@ -271,13 +298,13 @@ def churn_scoring(model, feats, levels, profile: DataFrame, monthly: DataFrame)
 
 
 def run_churn_scoring(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Job: score current members with the saved depth-5 tree (trained first if none is saved)."""
+    """Job: score current members with the saved depth-5 tree (with a newly fitted one if none is saved)."""
     path = model_dir or tree_path(spark, tables_dir)
-    try:
-        model, feats, levels = load_tree(spark, path)
-    except Exception:
-        train_churn_trees(spark, tables_dir, path)
+    if path_exists(spark, f"{path}/meta/_SUCCESS"):
         model, feats, levels = load_tree(spark, path)
+    else:
+        models, _acc, feats, levels = fitted_trees(spark, tables_dir)
+        model = models["depth_5"]
     members, classes, campaigns, visits, monthly = _inputs(spark, tables_dir)
     profile = member_profile(members, classes, campaigns, visits)
     return churn_scoring(model, feats, levels, profile, monthly)

@@ -10,8 +10,8 @@
   CSV; cross-tabs, non-buyers and audits are reported from there.
 
 Scale: the per-product price table is built by one aggregate that combines
-map-side, so the hot products never collect in one task, and it is broadcast
-back only under a checked size.  Dense month grids explode a calendar-bounded
+map-side, so the hot products never collect in one task, and written, so Spark
+knows its size when it chooses the join.  Dense month grids explode a calendar-bounded
 list of months onto the distributed set of keys; no cross join.
 """
 
@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import SERIAL_EPOCH, month_key, parse_datetime, repair_mixed_date
 from custlens.functions.text import clean_item_name, is_ascii_digits, remove_spaces
-from custlens.operators.joins import bounded_broadcast
 from custlens.operators.profile import null_flags
-from custlens.operators.reshape import MAX_PIVOT_COLUMNS, dense_cells, distinct_values, wide_pivot
-from custlens.session import output_path
+from custlens.operators.reshape import dense_cells, distinct_values
+from custlens.session import fresh_path, output_path, shared_dir
 from custlens.sources.csv_files import read_csv, write_csv
 from custlens.sources.tables import read_table, write_table
 
@@ -45,7 +44,7 @@ def impute_prices(log: DataFrame) -> DataFrame:
     named = log.withColumn("item_name", clean_item_name("item_name"))
     top = (named.where(F.col("item_name").isNotNull())
            .groupBy("item_name").agg(F.max("item_price").alias("_max_price")))
-    out = named.join(bounded_broadcast(top, materialize=True), "item_name", "left")
+    out = named.join(write_table(top, fresh_path(log.sparkSession, "price-maxima")), "item_name", "left")
     return (out.withColumn("price_imputed", F.col("item_price").isNull() & F.col("_max_price").isNotNull())
             .withColumn("item_price", F.coalesce("item_price", "_max_price"))
             .select("purchase_date", "item_name", "item_price", "customer_name", "price_imputed"))
@@ -119,13 +118,6 @@ def raw_month_item_revenue(log: DataFrame) -> DataFrame:
                        {"revenue": F.lit(0).cast("bigint")})
 
 
-def raw_month_item_pivot_wide(log: DataFrame) -> DataFrame:
-    """Month rows by one column per product spelling as typed; zero where none."""
-    cells, _months = raw_month_item_cells(log)
-    names = distinct_values(log, "item_name", MAX_PIVOT_COLUMNS)
-    return wide_pivot(cells, "purchase_month", "item_name", "purchases", names, fill=0)
-
-
 # --------------------------------------------------------------------------- ledger
 def distinct_ledger(ledger: DataFrame) -> DataFrame:
     """Ledger rows with full repeats counted once."""
@@ -209,11 +201,22 @@ def month_customer_purchase_counts(clean: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("purchases")))
 
 
-def month_customer_purchase_pivot_wide(clean: DataFrame) -> DataFrame:
-    """The ledger report's layout: month rows by one column per customer name, zero where none."""
-    long = month_customer_purchase_counts(clean)
-    names = distinct_values(clean, "customer_name", MAX_PIVOT_COLUMNS)
-    return wide_pivot(long, "purchase_month", "customer_name", "purchases", names, fill=0)
+def customer_first_purchase_month(clean: DataFrame) -> DataFrame:
+    """Month of the first purchase under each ledger name."""
+    return (clean.where(F.col("customer_name").isNotNull() & F.col("purchase_month").isNotNull())
+            .groupBy("customer_name").agg(F.min("purchase_month").alias("first_purchase_month")))
+
+
+def ledger_customer_purchases(log: DataFrame, clean_ledger: DataFrame) -> DataFrame:
+    """Every ledger customer with the purchases and revenue under that name; zero for those who bought nothing.
+
+    Purchases are summed per name before the join, so a frequent name costs one row.
+    """
+    bought = (impute_prices(log).where(F.col("customer_name").isNotNull()).groupBy("customer_name")
+              .agg(F.count(F.lit(1)).alias("purchases"), F.sum("item_price").alias("revenue")))
+    return clean_ledger.join(bought, "customer_name", "left").select(
+        "customer_name", "name_kana", "area", "email", "registered",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("purchases", "revenue")])
 
 
 def sorted_by_item(imputed: DataFrame) -> DataFrame:
@@ -225,7 +228,6 @@ def sorted_by_item(imputed: DataFrame) -> DataFrame:
     plus the row's index in it -- no single-task window.
     """
     spark = imputed.sparkSession
-    from custlens.session import shared_dir
     shared_dir(spark)  # make sure a checkpoint folder exists
     ordered = imputed.orderBy(F.col("item_name").asc_nulls_last(), "purchase_date", "customer_name",
                               "item_price").checkpoint(eager=True)
@@ -259,10 +261,9 @@ def _schema():
 
 
 def run_purchase_log_cleanse(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Job: the clean purchase table, written as Parquet and read back (the CSV export is its own job)."""
+    """Job: the clean purchase table, exported as CSV with a header and read back for the reports."""
     log, ledger = _load(spark, tables_dir)
-    return write_table(cleanse_purchases(log, ledger).select(*CLEAN_SALES_COLUMNS),
-                       out or output_path(spark, "clean_purchases", tables_dir))
+    return export_clean_purchases(cleanse_purchases(log, ledger), out or output_path(spark, "clean_purchases", tables_dir))
 
 
 def run_csv_export_roundtrip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -318,10 +319,6 @@ def run_raw_month_item_revenue(spark, tables_dir):
     return raw_month_item_revenue(read_table(spark, tables_dir, "purchase_log"))
 
 
-def run_raw_month_item_pivot_wide(spark, tables_dir):
-    return raw_month_item_pivot_wide(read_table(spark, tables_dir, "purchase_log"))
-
-
 def run_clean_month_item_counts(spark, tables_dir):
     return clean_month_item_counts(cleanse_purchases(*_load(spark, tables_dir)))
 
@@ -334,8 +331,13 @@ def run_month_customer_purchase_counts(spark, tables_dir):
     return month_customer_purchase_counts(cleanse_purchases(*_load(spark, tables_dir)))
 
 
-def run_month_customer_purchase_pivot_wide(spark, tables_dir):
-    return month_customer_purchase_pivot_wide(cleanse_purchases(*_load(spark, tables_dir)))
+def run_customer_first_purchase_month(spark, tables_dir):
+    return customer_first_purchase_month(cleanse_purchases(*_load(spark, tables_dir)))
+
+
+def run_ledger_customer_purchases(spark, tables_dir):
+    log, ledger = _load(spark, tables_dir)
+    return ledger_customer_purchases(log, cleanse_ledger(ledger))
 
 
 def run_month_area_purchase_counts(spark, tables_dir):
@@ -478,6 +480,20 @@ WHERE customer_name IS NOT NULL
   AND customer_name NOT IN (SELECT customer_name FROM purchase_log WHERE customer_name IS NOT NULL)
 """
 
+CUSTOMER_FIRST_PURCHASE_MONTH_SQL = f"""
+WITH p AS ({PURCHASE_LOG_CLEANSE_SQL})
+SELECT customer_name, MIN(purchase_month) AS first_purchase_month FROM p
+WHERE customer_name IS NOT NULL AND purchase_month IS NOT NULL GROUP BY 1
+"""
+
+LEDGER_CUSTOMER_PURCHASES_SQL = f"""
+WITH led AS ({CUSTOMER_LEDGER_CLEANSE_SQL}), i AS ({PURCHASE_PRICE_IMPUTATION_SQL}),
+b AS (SELECT customer_name, COUNT(*) AS n, SUM(item_price) AS rev FROM i GROUP BY 1)
+SELECT led.customer_name, name_kana, area, email, registered,
+       COALESCE(b.n, 0) AS purchases, CAST(COALESCE(b.rev, 0) AS BIGINT) AS revenue
+FROM led LEFT JOIN b ON led.customer_name = b.customer_name
+"""
+
 PURCHASE_LOG_NULL_FLAGS_SQL = f"""
 WITH i AS ({PURCHASE_PRICE_IMPUTATION_SQL})
 SELECT 'purchase_date' AS column_name, (SELECT COUNT(*) FILTER (WHERE purchase_date IS NULL) > 0 FROM purchase_log) AS has_null_before,

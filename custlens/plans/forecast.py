@@ -24,7 +24,7 @@ from custlens.functions.dates import month_start, to_date_literal, whole_months_
 from custlens.operators.lags import calendar_lags, month_list, number_months
 from custlens.operators.sampling import split_test_rows
 from custlens.plans.membership import monthly_visit_counts
-from custlens.session import output_path
+from custlens.session import fresh_path, output_path, path_exists
 from custlens.sources.tables import read_table, write_table
 
 COHORT_CUTOFF = "2018-04-01"   # recent joiners: start_date on or after this day
@@ -129,32 +129,35 @@ def run_visit_forecast_training_set(spark: SparkSession, tables_dir: str, out: s
     return write_table(res, out or output_path(spark, "visit_forecast_training_set", tables_dir))
 
 
+def fitted_forecast(spark: SparkSession, tables_dir: str):
+    """The forecast fitted on a training set that this run builds in its own folder."""
+    return fit_forecast(run_visit_forecast_training_set(spark, tables_dir, fresh_path(spark, "visit-forecast-training-set")))
+
+
 def model_path(spark: SparkSession, tables_dir: str) -> str:
     return output_path(spark, "visit_forecast_model", tables_dir)
 
 
 def run_visit_forecast_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Job: fit the forecast model, save it for scoring, and report coefficients and R^2."""
-    training = run_visit_forecast_training_set(spark, tables_dir)
-    model, report, _split = fit_forecast(training)
+    model, report, _split = fitted_forecast(spark, tables_dir)
     model.write().overwrite().save(out or model_path(spark, tables_dir))
     return report
 
 
 def run_visit_forecast_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: where the forecast misses -- actual, predicted and error on the held-out rows."""
-    model, _report, split = fit_forecast(run_visit_forecast_training_set(spark, tables_dir))
+    model, _report, split = fitted_forecast(spark, tables_dir)
     return forecast_residuals(model, split)
 
 
 def run_visit_forecast_scoring(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Job: score current recent joiners with the saved model (fitted first if none is saved)."""
+    """Job: score current recent joiners with the saved model (with a newly fitted one if none is saved)."""
     path = model_dir or model_path(spark, tables_dir)
-    try:
-        model = LinearRegressionModel.load(path)
-    except Exception:
-        run_visit_forecast_model(spark, tables_dir, path)
+    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
         model = LinearRegressionModel.load(path)
+    else:
+        model, _report, _split = fitted_forecast(spark, tables_dir)
     monthly = monthly_visit_counts(read_table(spark, tables_dir, "gym_visits"))
     return forecast_scoring(model, monthly, read_table(spark, tables_dir, "gym_members"))
 

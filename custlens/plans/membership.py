@@ -11,8 +11,8 @@ Every job counts a repeated row once and skips visits without a customer.
 
 Scale: all per-customer statistics are two-level aggregates that combine
 map-side, so the shared corporate pass (a tenth of all visits, or more) never
-lands whole in one task.  The class and campaign masters are broadcast under
-a size check; the member join is a shuffle join on ``customer_id`` that
+lands whole in one task.  Spark broadcasts the small class and campaign
+masters; the member join is a shuffle join on ``customer_id`` that
 reuses the partitioning of the per-customer aggregates.
 """
 
@@ -20,15 +20,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_key, to_date_literal, whole_months_between
-from custlens.operators.joins import bounded_broadcast
-from custlens.operators.profile import describe, describe_by, equal_width_histogram, null_profile
+from custlens.operators.profile import check_rows, describe, describe_by, equal_width_histogram, null_profile
 from custlens.operators.reshape import month_range
 from custlens.session import output_path
 from custlens.sources.tables import read_table, write_table
+from custlens.sources.upsert import new_version, upsert
 
 # Dates of the membership snapshot (parameters of the jobs).
 TENURE_HORIZON = "2019-04-30"      # tenure end for current members
@@ -99,14 +99,18 @@ def membership_tenure(members: DataFrame, horizon: str = TENURE_HORIZON) -> Data
 
 def with_master_names(members: DataFrame, classes: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Members with class name and fee, and campaign name; null for unknown codes."""
-    cls = bounded_broadcast(classes.select("class_code", "class_name", "price"))
-    cmp = bounded_broadcast(campaigns.select("campaign_id", "campaign_name"))
+    cls = classes.select("class_code", "class_name", "price")
+    cmp = campaigns.select("campaign_id", "campaign_name")
     return members.join(cls, "class_code", "left").join(cmp, "campaign_id", "left")
 
 
-def monthly_from_cells(per_day: DataFrame) -> DataFrame:
-    """Visits per (month, customer) rolled up from (customer, month, weekday) cells."""
-    return per_day.groupBy("month", "customer_id").agg(F.sum("n").alias("count"))
+def usage_from_cells(per_day: DataFrame, threshold: int = ROUTINE_THRESHOLD) -> DataFrame:
+    """Usage statistics and routine flag per customer, rolled up from (customer, month, weekday) cells."""
+    monthly = per_day.groupBy("customer_id", "month").agg(F.sum("n").alias("count"), F.max("n").alias("_top"))
+    return monthly.groupBy("customer_id").agg(
+        F.avg("count").alias("mean"), F.median("count").cast("double").alias("median"),
+        F.max("count").alias("max"), F.min("count").alias("min"),
+        (F.max("_top") >= threshold).cast("int").alias("routine_flg"))
 
 
 def member_profile(members, classes, campaigns, visits, horizon: str = TENURE_HORIZON,
@@ -123,9 +127,7 @@ def member_profile(members, classes, campaigns, visits, horizon: str = TENURE_HO
 def member_profile_from_cells(members, classes, campaigns, per_day, horizon: str = TENURE_HORIZON,
                               threshold: int = ROUTINE_THRESHOLD) -> DataFrame:
     """The member profile from precomputed (customer, month, weekday) visit cells."""
-    stats = member_usage_stats(monthly_from_cells(per_day))
-    flags = routine_from_cells(per_day, threshold).select("customer_id", "routine_flg")
-    usage = stats.join(flags, "customer_id", "full_outer")
+    usage = usage_from_cells(per_day, threshold)
     calc = F.coalesce(F.col("end_date"), to_date_literal(horizon))
     return (with_master_names(members, classes, campaigns).join(usage, "customer_id", "left")
             .select("customer_id", "name", "class_code", "gender", "start_date", "end_date", "campaign_id",
@@ -208,8 +210,8 @@ VISIT_CHECKS = ["null_customer", "unknown_member", "outside_membership"]
 
 def flag_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct visit rows with ``failed_checks``: the names of the enrolment checks each row fails."""
-    mem = bounded_broadcast(members.select("customer_id", F.col("start_date").alias("_s"),
-                                           F.col("end_date").alias("_e"), F.lit(True).alias("_known")))
+    mem = members.select("customer_id", F.col("start_date").alias("_s"), F.col("end_date").alias("_e"),
+                         F.lit(True).alias("_known"))
     j = dedup_visits(visits).join(mem, "customer_id", "left")
     return j.withColumn("failed_checks", F.filter(F.array(
         F.when(F.col("customer_id").isNull(), F.lit("null_customer")),
@@ -222,22 +224,17 @@ def flag_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
 def visit_log_audit(visits: DataFrame, members: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the distinct visit rows that fail a check to ``quarantine_path``; return the check counts.
 
-    The counts are collected with ``observe`` while the quarantine is
-    written, so the log is read, de-duplicated and joined once.  A row
-    counts as late when it reached the log two or more days after the visit.
+    Counts come from ordinary aggregates, so a task that runs twice never
+    counts twice.  A row counts as late when it reached the log two or more
+    days after the visit.
     """
-    raw = Observation("visit_log_rows")
-    checked = Observation("visit_log_checks")
-    flagged = flag_visits(visits.observe(raw, F.count(F.lit(1)).alias("rows")), members)
+    failing = write_table(flag_visits(visits, members).where(F.size("failed_checks") > 0)
+                          .select("log_id", "customer_id", "usedate", "recorded_at", "failed_checks"), quarantine_path)
     late = F.col("recorded_at") >= F.date_add("usedate", 2).cast("timestamp_ntz")
-    observed = flagged.observe(checked, F.count(F.lit(1)).alias("distinct_rows"), F.count_if(late).alias("late_rows"),
-                               *[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in VISIT_CHECKS])
-    write_table(observed.where(F.size("failed_checks") > 0)
-                .select("log_id", "customer_id", "usedate", "recorded_at", "failed_checks"), quarantine_path)
-    got, total = checked.get, raw.get["rows"]
-    rows = [(c, int(got[c])) for c in VISIT_CHECKS] + [("late_rows", int(got["late_rows"])),
-                                                      ("repeated_rows", int(total - got["distinct_rows"]))]
-    return visits.sparkSession.createDataFrame(rows, "check_name string, rows bigint")
+    checks = failing.agg(*[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in VISIT_CHECKS])
+    others = visits.groupBy(*visits.columns).agg(F.count(F.lit(1)).alias("_copies")).agg(
+        F.count_if(late).alias("late_rows"), F.sum(F.col("_copies") - 1).alias("repeated_rows"))
+    return check_rows(checks).unionByName(check_rows(others))
 
 
 # --------------------------------------------------------------------------- jobs
@@ -253,8 +250,8 @@ def profile_for(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_member_profile(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Job: the member profile, written (replacing the previous run's table) and read back."""
-    return write_table(profile_for(spark, tables_dir), out or output_path(spark, "member_profile", tables_dir))
+    """Job: the member profile, upserted by customer_id into the profile table; returns this run's rows."""
+    return upsert(profile_for(spark, tables_dir), out or output_path(spark, "member_profile", tables_dir), new_version())
 
 
 def run_monthly_visit_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -7,22 +7,21 @@ master.  Line revenue is quantity x item price.
 
 Plan shape: headers and lines are each shuffled once, by
 ``transaction_id``; de-duplication and the line-to-header join reuse that
-partitioning.  The item master (fixed size) and the customer master (when it
-is under the broadcast bound) are broadcast, so the hot best-selling item
-and heavy customers never concentrate rows in one task.  Monthly totals are
-combined map-side before their shuffle.
+partitioning.  Spark broadcasts the item master and, while its size in bytes
+allows, the customer master; beyond that adaptive execution splits the hot
+keys of the shuffle join.  Monthly totals are combined map-side before their
+shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_key
-from custlens.operators.joins import bounded_broadcast
-from custlens.operators.profile import describe, null_profile
+from custlens.operators.profile import check_rows, describe, null_profile
 from custlens.operators.reshape import month_range
 from custlens.session import output_path
 from custlens.sources.tables import SCHEMAS, read_shards, read_table, table_path, write_table
@@ -62,11 +61,10 @@ def enrich_lines(orders: DataFrame, lines: DataFrame, customers: DataFrame | Non
     unknown customer keeps its row with nulls.
     """
     heads = distinct_headers(orders).select("transaction_id", "payment_date", "customer_id")
-    items = bounded_broadcast(products.select("item_id", "item_name", "item_price"))
+    items = products.select("item_id", "item_name", "item_price")
     out = distinct_lines(lines).join(heads, "transaction_id", "left")
     if customers is not None:
-        areas = bounded_broadcast(customers.select("customer_id", "area").dropDuplicates(["customer_id"]),
-                                  materialize=True)
+        areas = customers.select("customer_id", "area").dropDuplicates(["customer_id"])
         out = out.join(areas, "customer_id", "left")
     else:
         out = out.withColumn("area", F.lit(None).cast("string"))
@@ -81,7 +79,7 @@ def enrich_lines(orders: DataFrame, lines: DataFrame, customers: DataFrame | Non
 def priced_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct lines that have a header and a known item, with month, item and revenue."""
     heads = distinct_headers(orders).select("transaction_id", "payment_date")
-    items = bounded_broadcast(products.select("item_id", "item_name", "item_price"))
+    items = products.select("item_id", "item_name", "item_price")
     return (distinct_lines(lines).join(heads, "transaction_id", "inner")
             .join(items, "item_id", "inner")
             .select(month_key("payment_date").alias("payment_month"), "item_name", "quantity",
@@ -99,7 +97,7 @@ def monthly_item_sales(orders, lines, products) -> DataFrame:
 def monthly_revenue(orders, lines, products) -> DataFrame:
     """Total line revenue per payment month over lines that have a header."""
     heads = distinct_headers(orders).select("transaction_id", "payment_date")
-    items = bounded_broadcast(products.select("item_id", "item_price"))
+    items = products.select("item_id", "item_price")
     rev = (distinct_lines(lines).join(heads, "transaction_id", "inner").join(items, "item_id", "left")
            .select(month_key("payment_date").alias("payment_month"),
                    (F.col("quantity") * F.col("item_price")).alias("revenue")))
@@ -142,7 +140,7 @@ def item_revenue_trend(orders, lines, products, items: Sequence[str] | None = No
 
 def sales_reconciliation(orders, lines, products) -> DataFrame:
     """Total line revenue against total header price, in one pass over both tables."""
-    items = bounded_broadcast(products.select("item_id", "item_price"))
+    items = products.select("item_id", "item_price")
     line_rev = (distinct_lines(lines).join(items, "item_id", "left")
                 .select((F.col("quantity") * F.col("item_price")).alias("l"), F.lit(None).cast("bigint").alias("h")))
     head_rev = distinct_headers(orders).select(F.lit(None).cast("bigint").alias("l"), F.col("price").alias("h"))
@@ -154,7 +152,7 @@ def sales_reconciliation(orders, lines, products) -> DataFrame:
 
 def order_price_mismatches(orders, lines, products) -> DataFrame:
     """Orders whose header and lines disagree, or that lack a header, lines or a priced line."""
-    items = bounded_broadcast(products.select("item_id", "item_price"))
+    items = products.select("item_id", "item_price")
     per_order = (distinct_lines(lines).join(items, "item_id", "left")
                  .withColumn("rev", F.col("quantity") * F.col("item_price"))
                  .groupBy("transaction_id")
@@ -205,69 +203,49 @@ def monthly_area_revenue(enriched: DataFrame) -> DataFrame:
 
 
 LINE_CHECKS = ["null_quantity", "unknown_item", "orphan_line"]
-HEADER_CHECKS = ["null_customer", "unknown_customer"]
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Distinct rows, clustered by transaction_id, with how often each occurs as ``_copies``."""
+    return rows.repartition("transaction_id").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def order_lines_audit(orders, lines, customers, products, quarantine_path: str) -> DataFrame:
     """Write the distinct lines that cannot be priced or dated to ``quarantine_path``; return check counts.
 
     Each quarantined line is listed once with the names of the checks it
-    fails.  Header checks (missing or unknown customer) and the counts of
-    rows repeated in full are collected with ``observe`` during the same
-    write, so headers and lines are each read and de-duplicated once.
+    fails, and the line checks are counted from there.  Header checks
+    (missing or unknown customer) and rows repeated in full are counted by
+    ordinary aggregates, so a task that runs twice never counts twice.
     """
-    raw_heads, raw_lines = Observation("order_header_rows"), Observation("order_line_rows")
-    head_obs, line_obs = Observation("order_header_checks"), Observation("order_line_checks")
-    items = bounded_broadcast(products.select("item_id").distinct().withColumn("_known", F.lit(True)))
-    cust = bounded_broadcast(customers.select("customer_id").distinct().withColumn("_kc", F.lit(True)),
-                             materialize=True)
-    heads = (distinct_headers(orders.observe(raw_heads, F.count(F.lit(1)).alias("rows")))
-             .join(cust, "customer_id", "left")
-             .observe(head_obs, F.count(F.lit(1)).alias("distinct_rows"),
-                      F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-                      F.count_if(F.col("customer_id").isNotNull() & F.col("_kc").isNull()).alias("unknown_customer")))
-    head_keys = heads.select("transaction_id").withColumn("_has_header", F.lit(True))
-    flagged = (distinct_lines(lines.observe(raw_lines, F.count(F.lit(1)).alias("rows")))
-               .join(head_keys, "transaction_id", "left").join(items, "item_id", "left")
+    items = products.select("item_id").distinct().withColumn("_known", F.lit(True))
+    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    headers = orders.select("transaction_id").distinct().withColumn("_has_header", F.lit(True))
+    flagged = (distinct_lines(lines).join(headers, "transaction_id", "left").join(items, "item_id", "left")
                .withColumn("failed_checks", F.filter(F.array(
                    F.when(F.col("quantity").isNull(), F.lit("null_quantity")),
                    F.when(F.col("_known").isNull(), F.lit("unknown_item")),
                    F.when(F.col("_has_header").isNull(), F.lit("orphan_line"))), lambda x: x.isNotNull()))
                .drop("_known", "_has_header"))
-    observed = flagged.observe(line_obs, F.count(F.lit(1)).alias("distinct_rows"),
-                               *[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in LINE_CHECKS])
-    write_table(observed.where(F.size("failed_checks") > 0), quarantine_path)
-    h, ln = head_obs.get, line_obs.get
-    rows = ([(c, int(ln[c])) for c in LINE_CHECKS] + [(c, int(h[c])) for c in HEADER_CHECKS] +
-            [("repeated_header_rows", int(raw_heads.get["rows"] - h["distinct_rows"])),
-             ("repeated_line_rows", int(raw_lines.get["rows"] - ln["distinct_rows"]))])
-    return orders.sparkSession.createDataFrame(rows, "check_name string, rows bigint")
-
-
-def order_preview(orders: DataFrame, n: int = 5, max_head: int = 1_000_000) -> DataFrame:
-    """The first ``n`` distinct headers by transaction id, without de-duplicating the whole table.
-
-    A per-partition top-k of transaction ids (no full sort, no shuffle of the
-    table) finds the n-th smallest distinct id; k grows only when copies
-    crowd the head, and past ``max_head`` a one-column distinct (combined
-    map-side) takes over.  Only headers at or below that id -- a filter the
-    Parquet scan can skip row groups with -- are then de-duplicated.
+    failing = write_table(flagged.where(F.size("failed_checks") > 0), quarantine_path)
+    line_checks = failing.agg(*[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in LINE_CHECKS])
+    header_checks = _with_copies(orders).join(known, "customer_id", "left").agg(
+        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
+        F.count_if(F.col("customer_id").isNotNull() & F.col("_known").isNull()).alias("unknown_customer"),
+        F.sum(F.col("_copies") - 1).alias("repeated_header_rows"))
+    repeats = _with_copies(lines).agg(F.sum(F.col("_copies") - 1).alias("repeated_line_rows"))
+    return check_rows(line_checks).unionByName(check_rows(header_checks)).unionByName(check_rows(repeats))
+
+
+def order_preview(orders: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` distinct headers by transaction id.
+
+    The ids alone are made distinct (combined before their shuffle) and the
+    first ``n`` picked; only their headers are then de-duplicated.
     """
-    tid = F.col("transaction_id")
-    ids: list = []
-    k = 4 * n
-    while k <= max_head:
-        head = [r[0] for r in orders.where(tid.isNotNull()).select(tid).orderBy(tid).limit(k).collect()]
-        ids = sorted(set(head))
-        if len(ids) >= n or len(head) < k:
-            break
-        k *= 4
-    else:
-        ids = [r[0] for r in orders.where(tid.isNotNull()).select(tid).distinct().orderBy(tid).limit(n).collect()]
-    if not ids:
-        return orders.limit(0)
-    cut = ids[min(n, len(ids)) - 1]
-    return orders.where(tid <= F.lit(cut)).dropDuplicates().orderBy(tid).limit(n)
+    first = orders.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct().orderBy("transaction_id").limit(n)
+    return (orders.join(F.broadcast(first), "transaction_id", "left_semi")  # n rows
+            .dropDuplicates().orderBy("transaction_id").limit(n))
 
 
 # --------------------------------------------------------------------------- jobs

@@ -4,8 +4,9 @@
   visits and tenure, standardised with the population deviation (a
   constant feature becomes 0).
 * k-means (k = 4, seed 0) is initialised by MLlib's k-means|| and then
-  iterated to an exact fixed point: every centroid is the mean of its
-  members and every member is nearest its own centroid.  Each iteration is
+  iterated until no member changes its cluster: every centroid is the mean of
+  its members and every member is nearest its own centroid.  A cluster that
+  runs empty starts anew at the member farthest from its centroid.  Each iteration is
   one aggregate of k x 5 sums across executors.  Clusters are numbered by
   their centroid's z_mean, ties by z_median.
 * The first two principal components come from the 5 x 5 covariance matrix
@@ -24,15 +25,15 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.functions.dates import month_key
 from custlens.plans.membership import profile_for
-from custlens.session import output_path, shared_dir
+from custlens.session import fresh_path, output_path, shared_dir
 from custlens.sources.tables import write_table
 
 RAW_FEATURES = ["mean", "median", "max", "min", "membership_period"]
 Z_FEATURES = [f"z_{c}" for c in RAW_FEATURES]
 K = 4
 SEED = 0
-MAX_REFINE = 100
 
 
 def standardize(profile: DataFrame) -> DataFrame:
@@ -50,9 +51,18 @@ def standardize(profile: DataFrame) -> DataFrame:
     return rows.select("customer_id", *cols)
 
 
+def _squares(centers: list[list[float]]) -> list:
+    return [sum((F.col(z) - F.lit(c[i])) ** 2 for i, z in enumerate(Z_FEATURES)) for c in centers]
+
+
+def _distance(centers: list[list[float]]):
+    """Column: squared distance to the nearest centre."""
+    return F.array_min(F.array(*_squares(centers)))
+
+
 def _nearest(centers: list[list[float]]):
     """Column: index of the nearest centre (ties to the lower index)."""
-    d = [sum((F.col(z) - F.lit(c[i])) ** 2 for i, z in enumerate(Z_FEATURES)) for c in centers]
+    d = _squares(centers)
     best = F.lit(0)
     best_d = d[0]
     for j in range(1, len(d)):
@@ -69,14 +79,20 @@ def kmeans_segments(z: DataFrame, k: int = K, seed: int = SEED) -> tuple[DataFra
     vec = VectorAssembler(inputCols=Z_FEATURES, outputCol="features")
     km = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features")
     centers = [list(map(float, c)) for c in km.fit(vec.transform(data)).clusterCenters()]
-    for _ in range(MAX_REFINE):
-        assigned = data.withColumn("cluster", _nearest(centers))
-        means = {r["cluster"]: [r[f"m_{z}"] for z in Z_FEATURES] for r in
-                 assigned.groupBy("cluster").agg(*[F.avg(z).alias(f"m_{z}") for z in Z_FEATURES]).collect()}
-        new = [means.get(j, centers[j]) for j in range(len(centers))]
-        if new == centers:
+    before = None
+    while True:
+        groups = (data.groupBy(_nearest(centers).alias("cluster"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("customer_id").cast("decimal(38,0)")).alias("ids"),
+                       *[F.avg(z).alias(z) for z in Z_FEATURES]).orderBy("cluster").collect())
+        members = [(r["cluster"], r["n"], r["ids"]) for r in groups]
+        if members == before:  # no member changed its cluster
             break
-        centers = new
+        centers, before = [[r[z] for z in Z_FEATURES] for r in groups], members
+        for _ in range(k - len(centers)):
+            far = data.agg(F.max_by(F.array(*Z_FEATURES), F.struct(_distance(centers), "customer_id")).alias("point"),
+                           F.max(_distance(centers)).alias("distance")).first()
+            if far["distance"]:  # else there are fewer than k distinct points
+                centers, before = [*centers, far["point"]], None
     order = sorted(range(len(centers)), key=lambda j: (centers[j][0], centers[j][1]))
     rank = {old: new for new, old in enumerate(order)}
     relabel = F.create_map(*[x for old, new in rank.items() for x in (F.lit(old), F.lit(new))])
@@ -131,7 +147,7 @@ def run_segment_feature_standardize(spark, tables_dir):
 
 
 def segments_for(spark, tables_dir):
-    profile = profile_for(spark, tables_dir)
+    profile = write_table(profile_for(spark, tables_dir), fresh_path(spark, "member-profile"))
     z = standardize(profile)
     seg, _centers = kmeans_segments(z)
     return profile, z, seg
@@ -153,6 +169,17 @@ def run_segment_retention(spark, tables_dir):
     return segment_retention(seg, profile)
 
 
+def segment_size_by_month(segments: DataFrame, members: DataFrame) -> DataFrame:
+    """Members per cluster and joining month."""
+    return (segments.join(members.select("customer_id", month_key("start_date").alias("start_month")), "customer_id")
+            .groupBy("cluster", "start_month").agg(F.count(F.lit(1)).alias("members")))
+
+
+def run_segment_size_by_month(spark, tables_dir):
+    profile, _z, seg = segments_for(spark, tables_dir)
+    return segment_size_by_month(seg, profile)
+
+
 def run_segment_pca(spark, tables_dir):
     _p, z, seg = segments_for(spark, tables_dir)
     return segment_pca(z, seg)

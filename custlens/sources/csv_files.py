@@ -62,20 +62,22 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names of one CSV file, read from its header row (one-line read)."""
+    """Column names of a CSV file, or of the first file in a folder, from the header row (one-line read)."""
     return spark.read.options(**_COMMON).option("inferSchema", "false").csv(path).columns
 
 
-def read_csv_shards(spark: SparkSession, files: Sequence[str], schema: T.StructType) -> DataFrame:
+def read_csv_shards(spark: SparkSession, shards: Sequence[str], schema: T.StructType) -> DataFrame:
     """Read CSV shards whose columns may come in different orders, binding by name.
 
-    Files are grouped by their header; each group is read with the declared
-    types in that group's column order, and the groups are appended by
-    column name.  A file whose header lacks a declared column is rejected.
+    A shard is a file, or a delivered folder of files with the same header; one
+    header is read for each shard, and a file in it that differs is rejected.
+    Shards are grouped by header; each group is read with the declared types in
+    that group's column order, and the groups are appended by column name.  A
+    shard whose header lacks a declared column is rejected.
     Extra columns are read as text and dropped.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
+    for f in shards:
         header = tuple(csv_header(spark, f))
         missing = [fld.name for fld in schema.fields if fld.name not in header]
         if missing:

@@ -60,11 +60,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    """Read several input tables at once, in the order given."""
-    return [read_table(spark, tables_dir, n) for n in names]
-
-
 def read_shards(spark: SparkSession, paths: list[str], schema) -> DataFrame:
     """Read Parquet shards with a declared schema and append them by column name."""
     frames = [spark.read.schema(schema).parquet(p) for p in paths]

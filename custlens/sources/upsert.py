@@ -11,10 +11,14 @@ rows into a new table as one version, and writers then continue there.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from custlens.session import path_exists
 
 
 def new_version() -> int:
@@ -31,7 +35,10 @@ def upsert(df: DataFrame, path: str, version: int) -> DataFrame:
 
 def read_latest(spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """The current table: for every key, the row of its highest version."""
-    allv = spark.read.parquet(path)
+    return _latest(spark.read.parquet(path), key, columns)
+
+
+def _latest(allv: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     cols = list(columns) if columns else [c for c in allv.columns if c != "_version"]
     rest = [c for c in cols if c not in key]
     latest = (allv.groupBy(*key)
@@ -40,6 +47,24 @@ def read_latest(spark: SparkSession, path: str, key: Sequence[str], columns: Seq
     return latest.select(*key, "_row.*").select(*cols) if rest else latest
 
 
+def merge(df: DataFrame, path: str, key: Sequence[str], version: int,
+          combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Upsert ``df`` after combining each value with the one its key had before ``version``.
+
+    The earlier value is null for a new key.  Later versions are not looked at,
+    so a retried batch gives the same rows.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        schema = T.StructType([*df.schema.fields, T.StructField("_version", T.LongType())])
+        before = _latest(spark.read.schema(schema).parquet(path).where(F.col("_version") < version), key, df.columns)
+        before = before.toDF(*[f"_before_{c}" for c in df.columns])
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_before_{k}")) for k in key])
+        df = df.join(before, same, "left").select(*[
+            F.col(c) if c in key else combine(F.col(c), F.col(f"_before_{c}")).alias(c) for c in df.columns])
+    return upsert(df, path, version)
+
+
 def compact(spark: SparkSession, path: str, key: Sequence[str], target: str) -> int:
     """Write the current rows of the upsert table at ``path`` to ``target`` as a single version.
 

@@ -9,8 +9,11 @@ from pyspark.sql import types as T
 
 
 def read_parquet_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A stream over the Parquet files arriving in ``source_dir`` (oldest first)."""
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files arriving in ``source_dir`` (oldest first).
+
+    A micro-batch takes all files that have arrived unless ``max_files_per_trigger`` limits it.
+    """
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -32,6 +35,7 @@ def run_until_caught_up(writer, checkpoint: str, query_name: str | None = None)
 
     Progress (offsets, state) is saved under ``checkpoint`` after each batch.
     For a continuously running job use ``trigger(processingTime=...)`` instead.
+    A row that came too late for the watermark raises an error instead of being lost.
     """
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
@@ -40,3 +44,6 @@ def run_until_caught_up(writer, checkpoint: str, query_name: str | None = None)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    late = sum(s.numRowsDroppedByWatermark for p in q.recentProgress for s in p.stateOperators)
+    if late:
+        raise RuntimeError(f"{late} rows came later than the lateness allowed; run again from the start with more")

@@ -16,9 +16,10 @@ from custlens.sources.upsert import read_latest
 from custlens.streaming.common import batch_sink, read_parquet_stream, run_until_caught_up
 
 
-def stream_clean_item_counts(spark: SparkSession, source_dir: str, table: str, checkpoint: str) -> DataFrame:
+def stream_clean_item_counts(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep purchases per (month, clean product) current; returns the latest counts."""
-    log = read_parquet_stream(spark, source_dir, SCHEMAS["purchase_log"])
+    log = read_parquet_stream(spark, source_dir, SCHEMAS["purchase_log"], max_files_per_trigger)
     counts = (log.select(month_key(parse_datetime("purchase_date")).alias("purchase_month"),
                          clean_item_name("item_name").alias("item_name"))
               .where(F.col("purchase_month").isNotNull() & F.col("item_name").isNotNull())

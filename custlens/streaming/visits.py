@@ -5,12 +5,12 @@
   log_id in the (RocksDB) state store; the file sink records which batches
   were committed, so a restart neither loses nor repeats rows.
 * ``visit_cells`` -- counts per (month, customer[, weekday]) kept current as
-  rows arrive, however late and in whatever order.  By default state keeps
-  every cell and every seen log_id (RocksDB, on disk), which is exact for
-  any arrival order.  When the feed guarantees that rows arrive at most
-  ``lateness_days`` after their visit, pass it: the watermark then runs on
-  the visit month, a month's state is dropped once no late row can reach it,
-  and copies are dropped by (log_id, month) inside that window.
+  rows arrive.  With ``lateness_days``, the longest time from a visit to its
+  row, the watermark runs on the visit month: a month's state is dropped once
+  no late row can reach it, and copies are dropped by (log_id, month) inside
+  that window.  A row that comes later still fails the job.  With None, state
+  keeps every cell and every seen log_id (RocksDB, on disk), which is exact for
+  any arrival order.
 * Monthly counts, routine flags and member profiles are upsert tables built
   from those cells by ``foreachBatch``.
 """
@@ -21,27 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_key
-from custlens.plans.membership import ROUTINE_THRESHOLD, TENURE_HORIZON, with_master_names
-from custlens.functions.dates import to_date_literal, whole_months_between
+from custlens.plans.membership import ROUTINE_THRESHOLD, TENURE_HORIZON, member_profile_from_cells
 from custlens.sources.tables import SCHEMAS
-from custlens.sources.upsert import read_latest
+from custlens.sources.upsert import merge, read_latest, upsert
 from custlens.streaming.common import batch_sink, read_parquet_stream, run_until_caught_up
 
-# Arrival bound of the card-reader feed, in days after the visit, for callers
-# that want bounded state; None keeps exact state for any arrival order.
+# Arrival bound of the card-reader feed, in days after the visit.
 LATENESS_DAYS = 45
 # The watermark runs on the first day of the visit month: a visit late by L
 # days can sit up to about two months behind the newest month seen.
 _MONTH_SLACK_DAYS = 62
 
 
-def visit_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def visit_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_parquet_stream(spark, source_dir, SCHEMAS["gym_visits"], max_files_per_trigger)
 
 
-def ingest_visits(spark: SparkSession, source_dir: str, table: str, checkpoint: str) -> DataFrame:
+def ingest_visits(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each new log_id once to the visit table; returns the table."""
-    clean = visit_stream(spark, source_dir).dropDuplicates(["log_id"])
+    clean = visit_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["log_id"])
     run_until_caught_up(clean.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
     return spark.read.schema(SCHEMAS["gym_visits"]).parquet(table)
 
@@ -60,73 +59,55 @@ def visit_cells(stream: DataFrame, by_weekday: bool, lateness_days: int | None =
 
 
 def stream_monthly_counts(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                          lateness_days: int | None = None) -> DataFrame:
+                          lateness_days: int | None = LATENESS_DAYS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the monthly usage table current; returns its latest state."""
-    cells = visit_cells(visit_stream(spark, source_dir), False, lateness_days)
+    cells = visit_cells(visit_stream(spark, source_dir, max_files_per_trigger), False, lateness_days)
     run_until_caught_up(cells.writeStream.outputMode("update").foreachBatch(batch_sink(table)), checkpoint)
     return read_latest(spark, table, ["month", "customer_id"], ["month", "customer_id", "count"])
 
 
 def stream_routine_flags(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                         threshold: int = ROUTINE_THRESHOLD, lateness_days: int | None = None) -> DataFrame:
-    """Keep routine flags current: each batch upserts its customers' largest updated weekday count.
+                         threshold: int = ROUTINE_THRESHOLD, lateness_days: int | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep routine flags current: each batch upserts its customers' largest weekday count and flag.
 
-    Counts only grow, so the flag table's value per customer is the largest
-    count any batch reported; a flag can turn from 0 to 1, never back.
+    Counts only grow, so a flag can turn from 0 to 1, never back.
     """
-    cells = visit_cells(visit_stream(spark, source_dir), True, lateness_days)
+    cells = visit_cells(visit_stream(spark, source_dir, max_files_per_trigger), True, lateness_days)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("customer_id").agg(F.max("count").alias("max_weekday_count"))
-         .write.mode("overwrite").parquet(f"{table}/_version={batch_id}"))
+        top = F.max("count")
+        merge(batch.groupBy("customer_id").agg(top.alias("max_weekday_count"), (top >= threshold).cast("int").alias("routine_flg")),
+              table, ["customer_id"], batch_id, F.greatest)
 
     run_until_caught_up(cells.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return (spark.read.parquet(table).groupBy("customer_id")
-            .agg(F.max("max_weekday_count").alias("max_weekday_count"))
-            .withColumn("routine_flg", (F.col("max_weekday_count") >= threshold).cast("int")))
-
-
-def _usage_from_cells(cells: DataFrame, threshold: int) -> DataFrame:
-    monthly = cells.groupBy("month", "customer_id").agg(F.sum("count").alias("count"))
-    stats = monthly.groupBy("customer_id").agg(
-        F.avg("count").alias("mean"), F.median("count").cast("double").alias("median"),
-        F.max("count").alias("max"), F.min("count").alias("min"))
-    flags = cells.groupBy("customer_id").agg(F.max("count").alias("max_weekday_count"))
-    return (stats.join(flags, "customer_id")
-            .withColumn("routine_flg", (F.col("max_weekday_count") >= threshold).cast("int"))
-            .drop("max_weekday_count"))
+    return read_latest(spark, table, ["customer_id"], ["customer_id", "max_weekday_count", "routine_flg"])
 
 
 def stream_member_profile(spark: SparkSession, source_dir: str, members: DataFrame, classes: DataFrame,
                           campaigns: DataFrame, table: str, checkpoint: str, horizon: str = TENURE_HORIZON,
-                          threshold: int = ROUTINE_THRESHOLD, lateness_days: int | None = None) -> DataFrame:
+                          threshold: int = ROUTINE_THRESHOLD, lateness_days: int | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the member profile current as visits arrive; returns the profile.
 
-    Each batch stores its updated (month, customer, weekday) counts, then
-    recomputes usage statistics and the routine flag for just the customers
-    it touched and upserts those profile rows.  Members without visits keep
-    null statistics.
+    The table starts with every member and null statistics.  Each batch stores
+    its updated (month, customer, weekday) counts, then recomputes and upserts
+    the profile rows of just the customers it touched.
     """
-    cells_path, usage_path = f"{table}/cells", f"{table}/usage"
-    cells = visit_cells(visit_stream(spark, source_dir), True, lateness_days)
-    cell_key = ["month", "customer_id", "weekday"]
+    cells_path, profile_path = f"{table}/cells", f"{table}/profile"
+    key = ["month", "customer_id", "weekday"]
+    cells = visit_cells(visit_stream(spark, source_dir, max_files_per_trigger), True, lateness_days)
+
+    def profile(of: DataFrame, per_day: DataFrame) -> DataFrame:
+        return member_profile_from_cells(of, classes, campaigns, per_day, horizon, threshold)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{cells_path}/_version={batch_id}")
-        touched = batch.select("customer_id").distinct()
-        current = read_latest(spark, cells_path, cell_key, cell_key + ["count"]).join(touched, "customer_id", "left_semi")
-        _usage_from_cells(current, threshold).write.mode("overwrite").parquet(f"{usage_path}/_version={batch_id}")
+        touched = upsert(batch, cells_path, batch_id).select("customer_id").distinct()
+        per_day = read_latest(spark, cells_path, key, [*key, "count"]).join(touched, "customer_id", "left_semi")
+        upsert(profile(members.join(touched, "customer_id", "left_semi"), per_day.withColumnRenamed("count", "n")),
+               profile_path, batch_id)
 
+    no_visits = spark.createDataFrame([], "month string, customer_id string, weekday int, n bigint")
+    everyone = upsert(profile(members, no_visits), profile_path, -1)
     run_until_caught_up(cells.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    usage_cols = ["customer_id", "mean", "median", "max", "min", "routine_flg"]
-    try:
-        usage = read_latest(spark, usage_path, ["customer_id"], usage_cols)
-    except Exception:  # no visit has arrived yet
-        usage = spark.createDataFrame([], "customer_id string, mean double, median double, max bigint, "
-                                          "min bigint, routine_flg int")
-    calc = F.coalesce(F.col("end_date"), to_date_literal(horizon))
-    return (with_master_names(members, classes, campaigns).join(usage, "customer_id", "left")
-            .select("customer_id", "name", "class_code", "gender", "start_date", "end_date", "campaign_id",
-                    "is_deleted", "class_name", "price", "campaign_name", "mean", "median", "max", "min",
-                    "routine_flg", calc.alias("calc_date"),
-                    whole_months_between("start_date", calc).alias("membership_period")))
+    return read_latest(spark, profile_path, ["customer_id"], everyone.columns)

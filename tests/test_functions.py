@@ -7,12 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from custlens.session import fresh_path
 from custlens.functions.dates import (SPREADSHEET_EPOCH, month_key, repair_mixed_date, shift_months,
                                       whole_months_between)
 from custlens.functions.text import clean_item_name, is_ascii_digits, remove_spaces
 from custlens.operators.profile import describe, equal_width_histogram, null_profile
-from custlens.operators.reshape import dense_cells, distinct_values, wide_pivot
+from custlens.operators.reshape import dense_cells
 from custlens.plans.cleansing import impute_prices, item_name_variant_counts, item_price_range, item_price_report
 
 
@@ -32,8 +31,14 @@ def test_remove_spaces_keeps_case_and_other_text(spark):
 
 
 def test_ascii_digits_only(spark):
-    df = spark.createDataFrame([("42782",), ("４２７８２",), ("2018/1/4",), ("",), (None,)], "s string")
-    assert [r[0] for r in df.select(is_ascii_digits("s")).collect()] == [True, False, False, False, None]
+    df = spark.createDataFrame([("42782",), ("４２７８２",), ("2018/1/4",), ("",), (None,), ("42782\n",)], "s string")
+    assert [r[0] for r in df.select(is_ascii_digits("s")).collect()] == [True, False, False, False, None, False]
+
+
+def test_long_serials_are_judged_by_their_value(spark):
+    df = spark.createDataFrame([("00043500",), ("2958463",), ("2958464",), ("99999999999999999999",), ("43500\n",)], "s string")
+    assert [r[0] for r in df.select(repair_mixed_date("s")).collect()] == [
+        dt.date(2019, 2, 6), dt.date(9999, 12, 31), None, None, None]
 
 
 def test_repair_mixed_date(spark):
@@ -151,23 +156,3 @@ def test_dense_cells_fill_zero(spark):
     got = sorted(tuple(r) for r in dense_cells(cells, keys, "k", ["201901", "201902"], "m",
                                                {"n": F.lit(0).cast("bigint")}).collect())
     assert got == [("201901", "A", 2), ("201901", "B", 0), ("201902", "A", 0), ("201902", "B", 0)]
-
-
-def test_wide_pivot_keeps_case_variants_apart(spark):
-    long = spark.createDataFrame([("201901", "商材a", 1), ("201901", "商材A", 2), ("201902", "商材A", 3)],
-                                 "m string, k string, n bigint")
-    wide = wide_pivot(long, "m", "k", "n", ["商材A", "商材a"], fill=0)
-    assert wide.columns == ["m", "商材A", "商材a (2)"]
-    path = fresh_path(spark, "wide")
-    wide.write.parquet(path)  # a stored table takes no names that differ only in case
-    assert spark.read.parquet(path).columns == wide.columns
-    assert sorted(tuple(r) for r in wide.collect()) == [("201901", 2, 1), ("201902", 3, 0)]
-
-
-def test_distinct_values_bound_is_checked_before_collecting(spark):
-    df = spark.createDataFrame([(f"c{i % 5}",) for i in range(50)] + [(None,)], "k string")
-    assert distinct_values(df, "k", 5) == [f"c{i}" for i in range(5)]
-    with pytest.raises(ValueError):
-        distinct_values(df, "k", 3)
-    with pytest.raises(ValueError):
-        wide_pivot(df.select("k", F.lit(1).alias("n")), "k", "k", "n", ["a", "b", "c"], max_columns=2)

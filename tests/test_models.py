@@ -90,3 +90,9 @@ def test_tree_recovers_planted_rule(spark):
         assert abs((preds.actual == preds[f"pred_{name}"]).mean() - got[(name, "test")]) < 1e-12
     imp = models["depth_5"].featureImportances.toArray()
     assert abs(sum(imp) - 1) < 1e-9 and imp[2] < 0.05
+
+
+def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
+    z = spark.createDataFrame([(f"m{i}", *[float(i % 2)] * 5) for i in range(9)], ["customer_id"] + Z_FEATURES)
+    seg, centres = kmeans_segments(z, 4, 0)
+    assert len(centres) == 2 and {(int(r.customer_id[1:]) % 2, r.cluster) for r in seg.collect()} == {(0, 0), (1, 1)}

@@ -6,7 +6,6 @@ import os
 
 import pytest
 
-from custlens.operators.reshape import column_names
 from custlens.plans import churn, cleansing, forecast, membership, sales
 from tests.conftest import data_root, duck_views, normalise
 
@@ -24,6 +23,7 @@ CASES = [
     (cleansing, "raw_month_item_revenue"), (cleansing, "clean_month_item_counts"),
     (cleansing, "clean_month_item_revenue"), (cleansing, "month_customer_purchase_counts"),
     (cleansing, "month_area_purchase_counts"), (cleansing, "dormant_ledger_customers"),
+    (cleansing, "ledger_customer_purchases"), (cleansing, "customer_first_purchase_month"),
     (membership, "member_profile"), (membership, "monthly_visit_counts"), (membership, "routine_flag"),
     (membership, "member_usage_stats"), (membership, "membership_tenure"), (membership, "member_attribute_counts"),
     (membership, "new_member_count"), (membership, "active_member_attribute_counts"),
@@ -90,7 +90,6 @@ def test_order_preview_skips_crowding_copies(spark):
     want = [(f"T{i:03d}", i) for i in range(5)]
     want[0] = ("T000", 1)
     assert [tuple(r) for r in sales.order_preview(df).collect()] == want
-    assert [tuple(r) for r in sales.order_preview(df, max_head=10).collect()] == want
     assert [tuple(r) for r in sales.order_preview(df, n=20).collect()] == sorted(set(map(tuple, want + [(f"T{i:03d}", i) for i in range(5, 10)])))
 
 
@@ -138,33 +137,3 @@ def test_churn_training_rows(spark, cons, folder):
     for r in stayers.itertuples():
         c1, period = allowed[(r.customer_id, r.month)]
         assert (r.count_1, r.period) == (c1, period)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_wide_customer_pivot_agrees_with_long_form(spark, cons, folder):
-    tables = os.path.join(data_root(), folder)
-    wide = cleansing.run_month_customer_purchase_pivot_wide(spark, tables).toPandas()
-    long = cons[folder].execute(cleansing.MONTH_CUSTOMER_PURCHASE_COUNTS_SQL).df()
-    cells = {(r.purchase_month, r.customer_name): r.purchases for r in long.itertuples()}
-    names = sorted({n for _, n in cells})
-    assert list(wide.columns) == ["purchase_month"] + names
-    assert sorted(wide.purchase_month) == sorted({m for m, _ in cells})
-    for row in wide.itertuples(index=False):
-        month = row[0]
-        for name, value in zip(names, row[1:]):
-            assert value == cells.get((month, name), 0)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_wide_spelling_pivot_agrees_with_long_form(spark, cons, folder):
-    tables = os.path.join(data_root(), folder)
-    wide = cleansing.run_raw_month_item_pivot_wide(spark, tables).toPandas()
-    long = cons[folder].execute(cleansing.RAW_MONTH_ITEM_COUNTS_SQL).df()
-    cells = {(r.purchase_month, r.item_name): r.purchases for r in long.itertuples()}
-    names = sorted({n for _, n in cells})
-    # Spellings differing only in case stay separate columns, later ones with a number.
-    assert list(wide.columns) == ["purchase_month"] + column_names(names, "purchase_month")
-    assert sorted(wide.purchase_month) == sorted({m for m, _ in cells})
-    for row in wide.itertuples(index=False):
-        for name, value in zip(names, row[1:]):
-            assert value == cells[(row[0], name)]

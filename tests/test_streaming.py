@@ -6,9 +6,12 @@ import datetime as dt
 import random
 import tempfile
 
+import pytest
+
 from custlens.plans.membership import member_profile, monthly_visit_counts, routine_flag
 from custlens.plans.sales import monthly_item_sales
 from custlens.sources.tables import SCHEMAS
+from custlens.sources.upsert import compact, read_latest
 from custlens.streaming.purchases import stream_clean_item_counts
 from custlens.streaming.sales import stream_monthly_item_sales
 from custlens.streaming.visits import (ingest_visits, stream_member_profile, stream_monthly_counts,
@@ -34,6 +37,26 @@ def _write_chunks(spark, rows, schema, folder, parts):
         spark.createDataFrame(rows[k * step:(k + 1) * step], schema).coalesce(1).write.mode("append").parquet(folder)
 
 
+def _compacted(spark, table, key, like):
+    """Rows of the table after compaction, in the columns of ``like``."""
+    target = f"{tempfile.mkdtemp(prefix='run-')}/compacted"
+    compact(spark, table, key, target)
+    return sorted(map(repr, read_latest(spark, target, key, like.columns).collect()))
+
+
+def test_monthly_counts_with_bounded_state(spark):
+    rows = sorted(_visits(), key=lambda r: r[3])  # in the order in which they reached the log
+    work = tempfile.mkdtemp(prefix="run-")
+    _write_chunks(spark, rows, SCHEMAS["gym_visits"], f"{work}/src", 5)
+    run = lambda: stream_monthly_counts(spark, f"{work}/src", f"{work}/m", f"{work}/ck", max_files_per_trigger=1)
+    assert sorted(map(tuple, run().collect())) == sorted(
+        map(tuple, monthly_visit_counts(spark.createDataFrame(rows, SCHEMAS["gym_visits"])).collect()))
+    late = ("L9", "GM000000000001", dt.date(2018, 4, 1), dt.datetime(2019, 1, 1))
+    _write_chunks(spark, [late], SCHEMAS["gym_visits"], f"{work}/src", 1)
+    with pytest.raises(RuntimeError, match="1 rows came later"):
+        run()
+
+
 def test_visit_streams_match_batch_after_restart(spark):
     rows = _visits()
     schema = SCHEMAS["gym_visits"]
@@ -41,15 +64,16 @@ def test_visit_streams_match_batch_after_restart(spark):
     src = f"{work}/src"
     batch = spark.createDataFrame(rows, schema)
     _write_chunks(spark, rows[:200], schema, src, 3)
-    stream_monthly_counts(spark, src, f"{work}/m", f"{work}/ck_m")
+    stream_monthly_counts(spark, src, f"{work}/m", f"{work}/ck_m", lateness_days=None, max_files_per_trigger=1)
     ingest_visits(spark, src, f"{work}/v", f"{work}/ck_v")
     _write_chunks(spark, rows[200:], schema, src, 3)
-    counts = stream_monthly_counts(spark, src, f"{work}/m", f"{work}/ck_m")
+    counts = stream_monthly_counts(spark, src, f"{work}/m", f"{work}/ck_m", lateness_days=None, max_files_per_trigger=1)
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, monthly_visit_counts(batch).collect()))
     visits = ingest_visits(spark, src, f"{work}/v", f"{work}/ck_v")
     assert visits.count() == batch.select("log_id").distinct().count() == visits.select("log_id").distinct().count()
-    flags = stream_routine_flags(spark, src, f"{work}/f", f"{work}/ck_f", threshold=2)
+    flags = stream_routine_flags(spark, src, f"{work}/f", f"{work}/ck_f", threshold=2, max_files_per_trigger=1)
     assert sorted(map(tuple, flags.collect())) == sorted(map(tuple, routine_flag(batch, 2).collect()))
+    assert _compacted(spark, f"{work}/f", ["customer_id"], flags) == sorted(map(repr, flags.collect()))
 
 
 def test_member_profile_stream_matches_batch(spark):
@@ -61,9 +85,10 @@ def test_member_profile_stream_matches_batch(spark):
         SCHEMAS["gym_members"])
     classes = spark.createDataFrame([("K1", "終日", 100)], SCHEMAS["gym_classes"])
     campaigns = spark.createDataFrame([("P1", "標準")], SCHEMAS["gym_campaigns"])
-    got = stream_member_profile(spark, f"{work}/src", members, classes, campaigns, f"{work}/p", f"{work}/ck")
+    got = stream_member_profile(spark, f"{work}/src", members, classes, campaigns, f"{work}/p", f"{work}/ck", max_files_per_trigger=1)
     exp = member_profile(members, classes, campaigns, spark.createDataFrame(rows, SCHEMAS["gym_visits"]))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, exp.collect()))
+    assert _compacted(spark, f"{work}/p/profile", ["customer_id"], got) == sorted(map(repr, got.collect()))
 
 
 def test_sales_stream_lines_before_headers(spark):
@@ -75,14 +100,17 @@ def test_sales_stream_lines_before_headers(spark):
     work = tempfile.mkdtemp(prefix="run-")
     _write_chunks(spark, lines[:4], SCHEMAS["shop_order_lines"], f"{work}/l", 2)
     _write_chunks(spark, heads[:1], SCHEMAS["shop_orders"], f"{work}/o", 1)
-    stream_monthly_item_sales(spark, f"{work}/o", f"{work}/l", products, f"{work}/t", f"{work}/ck")
+    stream_monthly_item_sales(spark, f"{work}/o", f"{work}/l", products, f"{work}/t", f"{work}/ck",
+                                    max_files_per_trigger=1)
     _write_chunks(spark, heads[1:], SCHEMAS["shop_orders"], f"{work}/o", 1)
     _write_chunks(spark, lines[4:], SCHEMAS["shop_order_lines"], f"{work}/l", 1)
-    got = stream_monthly_item_sales(spark, f"{work}/o", f"{work}/l", products, f"{work}/t", f"{work}/ck")
+    got = stream_monthly_item_sales(spark, f"{work}/o", f"{work}/l", products, f"{work}/t", f"{work}/ck",
+                                    max_files_per_trigger=1)
     exp = monthly_item_sales(spark.createDataFrame(heads, SCHEMAS["shop_orders"]),
                              spark.createDataFrame(lines, SCHEMAS["shop_order_lines"]), products)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
     assert ("201903", "mouse", 0, 0) in [tuple(r) for r in got.collect()]
+    assert _compacted(spark, f"{work}/t", ["payment_month", "item_name"], got) == sorted(map(repr, got.collect()))
 
 
 def test_clean_item_counts_stream(spark):
@@ -95,15 +123,14 @@ def test_clean_item_counts_stream(spark):
 
 
 def test_monthly_stream_continues_on_a_compacted_table(spark):
-    from custlens.sources.upsert import compact
     rows = _visits()
     schema = SCHEMAS["gym_visits"]
     work = tempfile.mkdtemp(prefix="run-")
     src = f"{work}/src"
     _write_chunks(spark, rows[:200], schema, src, 3)
-    stream_monthly_counts(spark, src, f"{work}/m", f"{work}/ck")
+    stream_monthly_counts(spark, src, f"{work}/m", f"{work}/ck", lateness_days=None)
     compact(spark, f"{work}/m", ["month", "customer_id"], f"{work}/m2")
     _write_chunks(spark, rows[200:], schema, src, 3)
-    counts = stream_monthly_counts(spark, src, f"{work}/m2", f"{work}/ck")
+    counts = stream_monthly_counts(spark, src, f"{work}/m2", f"{work}/ck", lateness_days=None)
     batch = spark.createDataFrame(rows, schema)
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, monthly_visit_counts(batch).collect()))
