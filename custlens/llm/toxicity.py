@@ -119,22 +119,20 @@ def _fit(words: list[str], labels: np.ndarray, landmarks: list[str]) -> Toxicity
     parts = [(p, *subsequences(w)) for p, w in by_length(landmarks)]
     used = np.unique(np.concatenate([found.ravel() for _, found, _ in parts]))
     column[used] = np.arange(len(used))
-    marks = np.zeros((len(landmarks), len(used) + 1), np.float32)  # the last column takes what no landmark has
+    table = np.zeros((len(used) + 1, len(landmarks)), np.float32)  # the last row takes what no landmark has
     for places, found, weights in parts:
         for k in range(found.shape[1]):
-            np.add.at(marks, (places, column[found[:, k]]), weights[k])
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
-    root = (vectors / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    basis = (root @ marks).astype(np.float32)
-    basis[:, -1] = 0
-    table = np.ascontiguousarray(basis.T)
+            np.add.at(table, (column[found[:, k]], places), weights[k])
+    values, vectors = np.linalg.eigh((table.T @ table).astype(np.float64))
+    root = ((vectors / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T).astype(np.float32)
     rows = np.ones((len(words), len(landmarks) + 1), np.float32)
     for places, group in by_length(words, 50):
         found, weights = subsequences(group)
-        rows[places, :-1] = np.einsum("wsl,s->wl", table[column[found]], weights) if found.size else 0
+        alike = np.stack([weights @ table[column[f]] for f in found])  # the kernel with each landmark
+        rows[places, :-1] = alike @ root
     fitted = fit_hinge([(slice(None), row) for row in rows], labels, rows.shape[1], balanced_cost(labels, 30.0), epochs=12)
     weights = np.zeros(1 << BITS, np.float32)
-    weights[used] = (fitted[:-1] @ basis)[:-1]
+    weights[used] = (table @ (root @ fitted[:-1]))[:-1]
     return ToxicityModel(weights, float(fitted[-1]))
 
 
@@ -153,11 +151,13 @@ def train(sample: DataFrame, landmarks: int = 360, rounds: int = 6, words_per_te
             yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), batch.column("label").cast(pa.int32()),
                                    pa.array(words, pa.list_(pa.string()))], ["doc_id", "label", "words"])
 
-    rows = sorted(sample.select("doc_id", "label", "text").mapInArrow(extract, "doc_id long, label int, words array<string>").collect())
+    found = sample.select("doc_id", "label", "text").mapInArrow(extract, "doc_id long, label int, words array<string>").toArrow().sort_by("doc_id")
+    shared: dict[str, str] = {}  # one object per distinct word
+    rows = [(label.as_py(), [shared.setdefault(w, w) for w in words.as_py()]) for label, words in zip(found["label"], found["words"])]
     fitted = [r for i, r in enumerate(rows) if i % 5]
-    clean = sorted({w for r in fitted if not r["label"] for w in r["words"]})
+    clean = sorted({w for label, words in fitted if not label for w in words})
     known = set(clean)
-    suspects = [s for r in fitted if r["label"] and (s := [w for w in r["words"] if w not in known])]
+    suspects = [s for label, words in fitted if label and (s := [w for w in words if w not in known])]
     if not clean or not suspects:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), -1.0 if clean or not rows else 1.0)
     rng = np.random.default_rng(0)
@@ -176,8 +176,8 @@ def train(sample: DataFrame, landmarks: int = 360, rounds: int = 6, words_per_te
         toxic = draw(toxic, 4000)
         hard = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:2000]]
     later = [r for i, r in enumerate(rows) if i % 5 == 0]
-    margins = np.array([model.margins(r["words"]).max() if r["words"] else model.bias for r in later])
-    positive = np.array([bool(r["label"]) for r in later])
+    margins = np.array([model.margins(words).max() if words else model.bias for _, words in later])
+    positive = np.array([bool(label) for label, _ in later])
     model.slope, model.shift = fit_calibration(margins, positive, share_weights(positive, usual_share))
     return model
 
