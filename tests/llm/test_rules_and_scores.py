@@ -84,3 +84,9 @@ def test_classifiers_on_texts_not_seen(make_docs):
     got = {r.doc_id: r.score for r in quality_classifier.score_quality(shouted.where("doc_id >= 300"), model).collect()}
     assert sum((got[i] >= 0.3) == marks[i] for i in range(300, 400)) >= 97
     assert re.fullmatch(r"0|1|0\.\d+", str(round(model.scores([quality_classifier.features(None)])[0], 3)).rstrip("0").rstrip("."))
+
+
+def test_toxicity_learns_from_three_thousand_texts_a_class(spark, monkeypatch):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    monkeypatch.setattr(toxicity, "train", lambda sample: {r.label: r["count"] for r in sample.groupBy("label").count().collect()})
+    assert toxicity.toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))) == {0: 3000, 1: 3000}
