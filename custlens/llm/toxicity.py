@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custlens.llm.common import read
+from custlens.llm.common import read, written
 from custlens.llm.linear import (balanced_cost, fit_calibration, fit_hinge, fold, probability, share_weights,
                                    training_sample)
 
@@ -141,7 +141,8 @@ def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, words_per_te
     """Fit on ``doc_id``, ``text`` and ``label`` of a bounded sample; a fifth of it sets the calibration.
 
     Of each sampled text up to ``words_per_text`` distinct words, drawn at random, reach
-    the driver.  ``usual_share`` is the share of toxic texts that scores reckon with.
+    the driver.  The calibration takes the worst of all words, as scores do.
+    ``usual_share`` is the share of toxic texts that scores reckon with.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,9 +152,11 @@ def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, words_per_te
             yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), batch.column("label").cast(pa.int32()),
                                    pa.array(words, pa.list_(pa.string()))], ["doc_id", "label", "words"])
 
-    found = sample.select("doc_id", "label", "text").mapInArrow(extract, "doc_id long, label int, words array<string>").toArrow().sort_by("doc_id")
+    sample = written(sample.select("doc_id", "label", "text"), "toxicity-sample")
+    found = sample.mapInArrow(extract, "doc_id long, label int, words array<string>").toArrow().sort_by("doc_id")
     shared: dict[str, str] = {}  # one object per distinct word
     rows = [(label.as_py(), [shared.setdefault(w, w) for w in words.as_py()]) for label, words in zip(found["label"], found["words"])]
+    later = found["doc_id"].to_pylist()[::5]
     fitted = [r for i, r in enumerate(rows) if i % 5]
     clean = sorted({w for label, words in fitted if not label for w in words})
     known = set(clean)
@@ -175,13 +178,20 @@ def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, words_per_te
             toxic += [words[i] for i in order[:6] if found[i] > 0 or i == order[0]]
         toxic = draw(toxic, 8000)
         hard = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:3000]]
-    later = [r for i, r in enumerate(rows) if i % 5 == 0]
-    margins = np.array([model.margins(words).max() if words else model.bias for _, words in later])
-    positive = np.array([bool(label) for label, _ in later])
+    seen = text_margins(sample.where(F.col("doc_id").isin(later)), model).collect()  # two numbers per text
+    margins, positive = np.array([r.margin for r in seen]), np.array([bool(r.label) for r in seen])
     model.slope, model.shift = fit_calibration(margins, positive, share_weights(positive, usual_share))
     return model
 
 
+def text_margins(sample: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``label`` and ``margin`` of every whole ``text``, in order of ``doc_id``."""
+    @F.pandas_udf(T.DoubleType())
+    def of_text(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.text_margin(text) for text in texts], dtype="float64")
+    return sample.select("doc_id", "label", of_text("text").alias("margin")).orderBy("doc_id").select("label", "margin")
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:
     """All rows and columns of ``docs`` plus ``score`` (0 to 1, higher is more toxic) of every whole ``text``.
 

@@ -90,3 +90,14 @@ def test_toxicity_learns_from_three_thousand_texts_a_class(spark, monkeypatch):
     docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
     monkeypatch.setattr(toxicity, "train", lambda sample: {r.label: r["count"] for r in sample.groupBy("label").count().collect()})
     assert toxicity.toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))) == {0: 3000, 1: 3000}
+
+
+def test_toxicity_calibration_sees_whole_texts(make_docs, monkeypatch):
+    # Insults made up for the test.
+    texts = [" ".join(f"{w}{(i * k) % 17}" for k, w in enumerate(["river", "stone", "garden", "window", "paper", "yellow"]))
+             + (" blarghead" if i % 2 else "") for i in range(50)]
+    seen = []
+    monkeypatch.setattr(toxicity, "fit_calibration", lambda margins, positive, weight: seen.extend(margins) or (1.0, 0.0))
+    docs = make_docs(list(enumerate(texts))).withColumn("label", (F.col("doc_id") % 2).cast("int"))
+    model = toxicity.train(docs, landmarks=30, words_per_text=3)
+    assert seen == [model.text_margin(t) for t in texts[::5]]
