@@ -54,21 +54,24 @@ def fillings(counts: np.ndarray, room: int, keep: int, max_steps: int = 400) ->
     found: dict[tuple[int, ...], int] = {}  # with the waste of each
     steps = 0
 
-    def fill(rest: int, top: int, chosen: tuple[int, ...]) -> bool:
+    def fill(rest: int, top: int, chosen: dict[int, int]) -> bool:
+        """Go on with pieces up to ``top``, equal ones together, so the depth is at most the root of twice the room."""
         nonlocal steps
-        piece, extended = fits[min(rest, top)], False
+        piece = fits[min(rest, top)]
         while piece:
-            if chosen.count(piece) < counts[piece]:
+            for times in range(min(int(counts[piece]), rest // piece), 0, -1):
                 steps += 1
-                extended = True
-                if fill(rest - piece, piece, (*chosen, piece)) or steps > max_steps:
+                if fill(rest - times * piece, piece - 1, {**chosen, piece: times}) or steps > max_steps:
                     return True
             piece = fits[piece - 1]
-        if not extended and chosen.count(fits[rest]) >= counts[fits[rest]]:
-            found[chosen] = rest
+        more = fits[rest]
+        while more and chosen.get(more, 0) >= counts[more]:
+            more = fits[more - 1]
+        if not more:
+            found[tuple(n for n, times in chosen.items() for _ in range(times))] = rest
         return rest == 0
 
-    fill(room, room, ())
+    fill(room, room, {})
     return sorted(found, key=lambda c: (found[c], len(c)))[:keep] or [()]
 
 

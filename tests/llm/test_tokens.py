@@ -74,6 +74,19 @@ def test_packing_reaches_the_bound():
     assert pack_lengths(np.zeros(11, int), 10) == []
 
 
+def test_packing_takes_thousands_of_equal_pieces(spark, make_docs, vocabulary):
+    counts = np.zeros(2049, int)
+    counts[[1, 2, 700, 1500]] = 5000, 3000, 3, 2
+    patterns = pack_lengths(counts, 2048)
+    used = sum(times * np.bincount(lengths, minlength=2049) for times, lengths in patterns)
+    assert (used == counts).all() and sum(t for t, _ in patterns) == least_sequences(counts, 2048)
+    docs = make_docs([(1, "one word")]).select("doc_id", "text").unionByName(
+        spark.range(2, 5002).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("text")))
+    rows = pack_documents(docs, vocabulary("byte_bpe_50k.json")).collect()
+    assert len(rows) == 5001 and len({r.sequence_id for r in rows}) == 3
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 5001
+
+
 def test_empty_table(spark, make_docs, vocabulary):
     none = make_docs([(1, "a")]).where(F.lit(False))
     manifest = write_token_files(none, fresh_path(spark, "ids"), vocabulary("word_bpe_49k.json"), 1, False)
