@@ -82,7 +82,7 @@ def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int = 3000) -> li
     sequence while its pieces last.  A branch ends when its sequences and the
     bound for what is left reach the best solution so far.  The first descent
     takes the best fit each time, so there is a solution whenever the search
-    stops: at the lower bound, or after ``max_nodes`` steps.
+    stops: at the lower bound, or ``max_nodes`` steps after the first solution.
     """
     left = np.array(counts, dtype=np.int64)
     if not left.any():
@@ -114,7 +114,7 @@ def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int = 3000) -> li
             if path:
                 take(path.pop(), -1)
             continue
-        nodes += 1
+        nodes += best is not None
         take(pattern, 1)
         if not left.any():
             if best is None or used < best_used:

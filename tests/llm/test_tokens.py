@@ -74,6 +74,11 @@ def test_packing_reaches_the_bound():
     assert pack_lengths(np.zeros(11, int), 10) == []
 
 
+def test_packing_searches_on_after_the_first_solution():
+    counts = np.bincount([3, 5, 5, 5, 6, 7, 12, 12, 18, 20, 23, 24, 27, 29], minlength=41)
+    assert sum(t for t, _ in pack_lengths(counts, 40, max_nodes=6)) == least_sequences(counts, 40) == 5
+
+
 def test_packing_takes_thousands_of_equal_pieces(spark, make_docs, vocabulary):
     counts = np.zeros(2049, int)
     counts[[1, 2, 700, 1500]] = 5000, 3000, 3, 2
