@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm.common import read, written
+from custlens.llm.common import read, uniform, written
 from custlens.llm.components import connected_components
 
 BLOCK = 1000  # vectors of a list, or queries to it, that meet in one task
+LISTS = 1 << 12  # most lists for vectors of one length; a list's number is length * LISTS + its place
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -99,14 +100,23 @@ def close_pairs(index: VectorIndex, group: int, queries: np.ndarray, members: np
     return linked
 
 
-def _group_links(index: VectorIndex, cosine: float, rows: pd.DataFrame) -> pd.DataFrame:
+def sample_sizes(counts: dict[int, int], total: int) -> dict[int, int]:
+    """How many vectors of each length to sample: all of rare lengths, equal shares of ``total`` for others."""
+    sizes = {}
+    for i, length in enumerate(sorted(counts, key=lambda n: (counts[n], n))):
+        sizes[length] = min(counts[length], (total - sum(sizes.values())) // (len(counts) - i))
+    return sizes
+
+
+def _group_links(indexes: dict[int, VectorIndex], cosine: float, rows: pd.DataFrame) -> pd.DataFrame:
     """Per vector with links in this block: a vector of its component, and how many rows it links to."""
     asks = rows[rows["asks"]]
     has = rows[~rows["asks"]]
     if not len(asks) or not len(has):
         return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
     q_id, m_id = asks["id"].to_numpy(), has["id"].to_numpy()
-    linked = close_pairs(index, int(rows["list"].iloc[0]), unit_rows(np.stack(asks["vector"])), unit_rows(np.stack(has["vector"])),
+    length, group = divmod(int(rows["list"].iloc[0]), LISTS)
+    linked = close_pairs(indexes[length], group, unit_rows(np.stack(asks["vector"])), unit_rows(np.stack(has["vector"])),
                          np.stack([np.frombuffer(c, np.uint8) for c in has["codes"]]), has["error"].to_numpy(), cosine)
     linked &= q_id[:, None] != m_id
     n = linked @ has["copies"].to_numpy()
@@ -123,15 +133,15 @@ def _group_links(index: VectorIndex, cosine: float, rows: pd.DataFrame) -> pd.Da
                          "n": np.concatenate([n[q_any], np.zeros(m_any.sum(), np.int64)])})
 
 
-def similar_vectors(vectors: DataFrame, cosine: float = 0.95, reach: float = 0.2, sample_rows: int = 20_000,
-                    max_lists: int = 4096) -> DataFrame:
+def similar_vectors(vectors: DataFrame, cosine: float = 0.95, reach: float = 0.2, sample_rows: int = 20_000) -> DataFrame:
     """Link the rows of ``vectors`` (``vec_id``, ``embedding``) that have at least this cosine.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (least ``vec_id`` reachable) and ``kept`` (true for that one).
-    Vectors that are null or zero, hold null or non-finite numbers, or are not as
-    long as the longest, link with nothing.  Equal vectors are compared once.  The index is
-    fitted on up to ``sample_rows`` vectors and holds all; ``reach`` says how far
+    Vectors that are null or zero, or hold null or non-finite numbers, link with
+    nothing, and others only with vectors of their length.  Equal vectors are compared
+    once.  Each length has its index, which holds all its vectors; together they are
+    fitted on about ``sample_rows`` vectors.   ``reach`` says how far
     beyond its list's border a vector looks (the distance at cosine 0.95 is 0.32,
     hardly ever all of it towards one border).
     """
@@ -141,25 +151,32 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, reach: float = 0.2
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     classes = written(rows.where(sound).groupBy(F.col("embedding").alias("vector"))
                       .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
-    length, n = classes.agg(F.max(F.size("vector")), F.count("*")).first()
-    classes = classes.where(F.size("vector") == (length or 0))
-    sample = classes.orderBy(F.xxhash64("id")).limit(sample_rows).select("vector").collect()
+    size = F.size("vector")
+    counts = {r.length: r["count"] for r in classes.groupBy(size.alias("length")).count().collect()}  # one row per length
     own = rows.where(sound).join(classes.select("id", F.col("vector").alias("embedding"), "copies"), "embedding").select("vec_id", "id", "copies")
-    if not sample:
+    if not counts:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    index = VectorIndex.fit(unit_rows(np.array([r[0] for r in sample])), lists=min(max_lists, int(n ** 0.5) + 1))
+    share = F.create_map(*[F.lit(x) for length, n in sample_sizes(counts, sample_rows).items() for x in (length, n / counts[length])])
+    samples = {length: [] for length in counts}
+    for (vector,) in classes.where(uniform("id") < F.element_at(share, size)).select("vector").collect():
+        samples[len(vector)].append(vector)
+    indexes = {length: VectorIndex.fit(unit_rows(np.array(found or [[1.0] * length])), lists=min(LISTS, int(counts[length] ** 0.5) + 1))
+               for length, found in samples.items()}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                points = unit_rows(batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1))
+            lengths = batch.column("vector").value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                part, index = batch.filter(pa.array(lengths == length)), indexes[length]
+                points = unit_rows(part.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1))
                 group, codes, errors = index.encode(points)
-                yield pa.record_batch([*batch.columns, pa.array(group, pa.int32()), pa.array([c.tobytes() for c in codes], pa.binary()),
-                                       pa.array(errors), pa.array(index.probes(points, group, reach), pa.list_(pa.int32()))],
-                                      [*batch.schema.names, "list", "codes", "error", "probes"])
+                probes = [length * LISTS + near for near in index.probes(points, group, reach)]
+                yield pa.record_batch([*part.columns, pa.array(length * LISTS + group, pa.int64()), pa.array([c.tobytes() for c in codes], pa.binary()),
+                                       pa.array(errors), pa.array(probes, pa.list_(pa.int64()))],
+                                      [*part.schema.names, "list", "codes", "error", "probes"])
 
     coded = written(classes.select("id", F.col("vector").cast("array<float>"), "copies").mapInArrow(
-        encode, "id long, vector array<float>, copies long, list int, codes binary, error double, probes array<int>"), "coded-vectors")
+        encode, "id long, vector array<float>, copies long, list long, codes binary, error double, probes array<long>"), "coded-vectors")
     asking = coded.withColumn("list", F.explode("probes"))
     blocks = lambda df, name: df.groupBy("list").agg((F.floor((F.count("*") - 1) / BLOCK) + 1).cast("int").alias(name))
     sizes = written(blocks(coded, "held").join(blocks(asking, "asked"), "list"), "list-sizes")  # one row per list
@@ -170,7 +187,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, reach: float = 0.2
     asks = (asking.withColumn("codes", F.lit(None).cast("binary")).join(sizes, "list")
             .select(*shared, F.lit(True).alias("asks"), every("held").alias("i"), block("asked").alias("j")))
     found = written(has.unionByName(asks).groupBy("list", "i", "j").applyInPandas(
-        lambda rows: _group_links(index, cosine, rows), "a long, b long, n long"), "vector-links")
+        lambda rows: _group_links(indexes, cosine, rows), "a long, b long, n long"), "vector-links")
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("_links"))
     groups = connected_components(found.select("a", "b"))
     named = own.join(links, "id", "left").join(groups, "id", "left").select(

@@ -67,6 +67,19 @@ def test_vectors_match_all_pairs(spark):
     assert all((r.component_id, r.n_links) == (root[i], links[i] if i < 301 else 0) for i, r in got.items()) and len(got) == 306
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for start, length in [(0, 8), (100, 9), (200, 12)]:
+        base = rng.normal(size=(20, length))
+        rows += [(start + i, base[i % 20].tolist() if i < 20 else (base[i % 20] + 0.01).tolist()) for i in range(40)]
+    rows.append((300, rng.normal(size=13).tolist()))
+    got = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    for i, v in rows:
+        near = [j for j, w in rows if len(v) == len(w) and np.dot(v, w) >= 0.95 * np.linalg.norm(v) * np.linalg.norm(w)]
+        assert got[i].n_links == len(near) - 1 and (i == 300 or got[i].n_links > 0)
+
+
 def test_empty_tables(spark, make_docs):
     assert near_duplicates(make_docs([(1, "a")]).where(F.lit(False))).count() == 0
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
