@@ -120,6 +120,9 @@ def _group_links(indexes: dict[int, VectorIndex], cosine: float, rows: pd.DataFr
                          np.stack([np.frombuffer(c, np.uint8) for c in has["codes"]]), has["error"].to_numpy(), cosine)
     linked &= q_id[:, None] != m_id
     n = linked @ has["copies"].to_numpy()
+    homes, home = np.unique(asks["home"].to_numpy(), return_inverse=True)
+    answers = np.stack([np.isin(homes, probes) for probes in has["probes"]])  # members that look into a query's list too
+    m_n = (linked & ~answers[:, home].T).T @ asks["copies"].to_numpy()
     top = np.iinfo(np.int64).max
     q_root, m_root = q_id.copy(), m_id.copy()
     while True:  # spread the least id along links
@@ -130,10 +133,10 @@ def _group_links(indexes: dict[int, VectorIndex], cosine: float, rows: pd.DataFr
         q_root, m_root = q_new, m_new
     q_any, m_any = linked.any(axis=1), linked.any(axis=0)
     return pd.DataFrame({"a": np.concatenate([q_id[q_any], m_id[m_any]]), "b": np.concatenate([q_root[q_any], m_root[m_any]]),
-                         "n": np.concatenate([n[q_any], np.zeros(m_any.sum(), np.int64)])})
+                         "n": np.concatenate([n[q_any], m_n[m_any]])})
 
 
-def similar_vectors(vectors: DataFrame, cosine: float = 0.95, reach: float = 0.2, sample_rows: int = 20_000) -> DataFrame:
+def similar_vectors(vectors: DataFrame, cosine: float = 0.95, sample_rows: int = 20_000) -> DataFrame:
     """Link the rows of ``vectors`` (``vec_id``, ``embedding``) that have at least this cosine.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly),
@@ -141,10 +144,11 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, reach: float = 0.2
     Vectors that are null or zero, or hold null or non-finite numbers, link with
     nothing, and others only with vectors of their length.  Equal vectors are compared
     once.  Each length has its index, which holds all its vectors; together they are
-    fitted on about ``sample_rows`` vectors.   ``reach`` says how far
-    beyond its list's border a vector looks (the distance at cosine 0.95 is 0.32,
-    hardly ever all of it towards one border).
+    fitted on about ``sample_rows`` vectors.  Of two linked vectors in different lists,
+    one is at most half their distance from the border, so each looks that far and a
+    link that only one end finds counts for both.
     """
+    reach = max(0.0, 2 - 2 * cosine) ** 0.5 / 2 + 1e-6
     numbers = F.col("embedding").cast("array<double>")
     sound = (F.size("embedding") > 0) & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(sound & F.exists(numbers, lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
@@ -177,14 +181,14 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, reach: float = 0.2
 
     coded = written(classes.select("id", F.col("vector").cast("array<float>"), "copies").mapInArrow(
         encode, "id long, vector array<float>, copies long, list long, codes binary, error double, probes array<long>"), "coded-vectors")
-    asking = coded.withColumn("list", F.explode("probes"))
+    asking = coded.withColumn("home", F.col("list")).withColumn("list", F.explode("probes"))
     blocks = lambda df, name: df.groupBy("list").agg((F.floor((F.count("*") - 1) / BLOCK) + 1).cast("int").alias(name))
     sizes = written(blocks(coded, "held").join(blocks(asking, "asked"), "list"), "list-sizes")  # one row per list
-    shared = ["id", "vector", "copies", "list", "codes", "error"]
+    shared = ["id", "vector", "copies", "list", "codes", "error", "probes", "home"]
     block = lambda n: F.pmod(F.hash("id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    has = coded.join(sizes, "list").select(*shared, F.lit(False).alias("asks"), block("held").alias("i"), every("asked").alias("j"))
-    asks = (asking.withColumn("codes", F.lit(None).cast("binary")).join(sizes, "list")
+    has = coded.withColumn("home", F.col("list")).join(sizes, "list").select(*shared, F.lit(False).alias("asks"), block("held").alias("i"), every("asked").alias("j"))
+    asks = (asking.withColumns({"codes": F.lit(None).cast("binary"), "probes": F.lit(None).cast("array<long>")}).join(sizes, "list")
             .select(*shared, F.lit(True).alias("asks"), every("held").alias("i"), block("asked").alias("j")))
     found = written(has.unionByName(asks).groupBy("list", "i", "j").applyInPandas(
         lambda rows: _group_links(indexes, cosine, rows), "a long, b long, n long"), "vector-links")

@@ -58,7 +58,7 @@ def test_vectors_match_all_pairs(spark):
     base = rng.normal(size=(60, 16))
     rows = [(i, (base[i % 60] + 0.08 * (i // 60) * rng.normal(size=16)).astype("float32").tolist()) for i in range(300)]
     rows += [(300, rows[0][1]), (301, None), (302, [0.0] * 16), (303, [float("nan")] * 16), (304, [None] * 16), (305, [])]
-    got = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), reach=0.32).collect()}
+    got = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
     x = np.array([v for _, v in rows[:301]], float)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     close = np.triu(x @ x.T >= 0.95, 1)
@@ -80,6 +80,14 @@ def test_vectors_of_every_length_are_linked(spark):
         assert got[i].n_links == len(near) - 1 and (i == 300 or got[i].n_links > 0)
 
 
+def test_distant_links_are_counted_at_both_ends(spark):
+    x = np.random.default_rng(7).normal(size=(300, 3))
+    got = similar_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>"), cosine=0.8).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.8).sum(axis=1) - 1
+    assert all(r.n_links == links[r.vec_id] for r in got) and len(got) == 300
+
+
 def test_empty_tables(spark, make_docs):
     assert near_duplicates(make_docs([(1, "a")]).where(F.lit(False))).count() == 0
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
