@@ -25,7 +25,10 @@ from custlens.llm.expressions import let, matches, running
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+# A run in one encoding; where it mixes both kinds of base64, as keys in paths do, what lies between slashes.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{20,}+|[A-Za-z0-9_-]{20,}+)(?![A-Za-z0-9+/_-])={0,2}"
+             r"|(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+={0,2}")
+PART = r"[A-Za-z0-9+]{20,}={0,2}"  # what lies between slashes, dashes and underscores
 KINDS = ["assign", "access", "hex", "random"]
 
 #: Alphabets by encoding, from small to large; a run belongs to the first that has all its characters.
@@ -66,13 +69,17 @@ def randomness(value: Column, alphabet: str) -> Column:
         few_runs = ((n - 1) / 2 - changes) / (F.sqrt(n - 1) / 2)
         products = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - middle) * (p["b"] - middle))
         correlated = products / (F.sqrt(n - 1) * ((size * size - 1) / 12))
-        return upper_tail((uneven + few_runs + correlated) / 3 ** 0.5)
+        # Letters of one case are a long word rather than a key; how unlikely a draw without digits is tells them apart.
+        digits = sum(map(str.isdigit, alphabet)) / size
+        word = F.lit(size < 64) & ~value.rlike("[0-9]")
+        missing = F.when(word, F.sqrt(n * digits / (1 - digits))).otherwise(0.0)
+        return upper_tail((uneven + few_runs + correlated + missing) / F.when(word, 2.0).otherwise(3 ** 0.5))
 
     return let(codes, battery)
 
 
 def candidate_keys(text: Column) -> Column:
-    """Long runs that mix letters and digits, with their length class and p-value."""
+    """Long runs with letters, and their long parts, with their length class and p-value."""
     def tested(m: Column) -> Column:
         body = F.rtrim(m["value"], F.lit("="))
         p = F.coalesce(*[F.when(F.translate(body, a, "") == "", randomness(body, a))
@@ -80,8 +87,8 @@ def candidate_keys(text: Column) -> Column:
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), p.alias("p"),
                         F.least(F.lit(8), F.floor(F.log2(F.char_length(body).cast("double")) * 2 - 8))
                         .cast("int").alias("length_class"))
-    mixed = F.filter(matches(text, CANDIDATE), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
-    return F.transform(mixed, tested)
+    runs = F.array_distinct(F.concat(matches(text, CANDIDATE), matches(text, PART)))
+    return F.transform(F.filter(runs, lambda m: m["value"].rlike("[A-Za-z]")), tested)
 
 
 def rejection_levels(keys: DataFrame, rate: float) -> DataFrame:
@@ -125,7 +132,9 @@ def find_secrets(docs: DataFrame, columns: list[str] | None = None, rate: float
     known = F.concat(*[spans(c, k) for k, c in enumerate(["_assign", "_access", "_hex"])])
     random = F.filter("_keys", lambda m: (m["p"] > F.element_at(level, m["length_class"])) & ~F.exists(
         "_known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
-    return (scanned.withColumn("_known", known).withColumn("_keys", random)
+    whole = F.filter("_keys", lambda m: ~F.exists("_keys", lambda k: (  # no parts of another key
+        k["start"] <= m["start"]) & (m["end"] <= k["end"]) & (m["end"] - m["start"] < k["end"] - k["start"])))
+    return (scanned.withColumn("_known", known).withColumn("_keys", random).withColumn("_keys", whole)
             .select(*columns, F.array_sort(F.concat("_known", spans("_keys", 3))).alias("secrets")))
 
 

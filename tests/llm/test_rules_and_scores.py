@@ -36,6 +36,15 @@ def test_secrets_and_their_places(make_docs, odd_texts):
     assert all(clean[i] == t for i, t in odd_texts) and redacted.columns == docs.columns
 
 
+def test_keys_in_paths_and_keys_without_digits(make_docs):
+    # Made-up keys for the test.
+    letters, url_key = "qZxKfWmLrBpVTbYwcHNsJGhdRaEu", "xK9-Q2mLr7Zp0V_T4wYc8NsJ6hGd3RaE"
+    texts = [f"reset-password/{RANDOM_KEY}", f"see a_b/{url_key}/c", f"then {letters}.",
+             "an internationalization of getElementsByTagNameAndClass in some-long/path_of/ordinary-words_in_a_row"] + ["aaaaaaaaaaaaaaaaaaaaaaaaaa"] * 20
+    found = {r.doc_id: [texts[r.doc_id][s.start: s.end] for s in r.secrets] for r in find_secrets(make_docs(list(enumerate(texts)))).collect()}
+    assert [found[i] for i in range(4)] == [[RANDOM_KEY], [url_key], [letters], []]
+
+
 def test_rule_counts(make_docs, odd_texts):
     docs = make_docs([*odd_texts, (60, "a b c d e x a b c d e\n$ #\n$ #\n"), (61, "the cat sat on the mat and looked at the small dog")])
     rows = {r[0]: r[1:] for r in apply_rules(docs.select("doc_id", "text")).select(
