@@ -10,10 +10,11 @@ branches, says nothing that the longer phrase doesn't, and is merged into it.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import compress
 from operator import and_, gt
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,39 +29,43 @@ _CLEANED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\f\r\t",
 _EDGES_PER_BATCH = 400_000
 
 
-def word_edges(docs: DataFrame) -> DataFrame:
-    """The weighted edges of ``text`` per ``lang``: ``node`` (two words), ``next`` and ``weight``.
+def word_edges(docs: DataFrame, buckets: int = 4096) -> DataFrame:
+    """The weighted edges of ``text`` per ``lang``, those of one node always in the same ``bucket``.
 
-    At the end of a piece ``next`` is empty.  A piece's last word comes once more as
-    ``next`` of an empty node, so every word of a text begins exactly one row.  Equal
-    edges are added up before they leave a task, but may come from several tasks.
+    An edge is the run of three words that starts at a word, or a shorter one where
+    the piece of text ends, so every word begins exactly one run.  A row holds many:
+    ``runs``, one a line, that all occurred ``weight`` times.  Equal edges are added up
+    before they leave a task, but may come from several tasks.
     """
-    def batch(lang: str, edges: Counter, tails: Counter) -> pa.RecordBatch:
-        nodes = [a + b" " + b for a, b, _ in edges] + [b""] * len(tails)
-        following = [b"" if c == _BREAK else c for _, _, c in edges] + list(tails)
+    def batch(lang: str, edges: Counter, ends: Counter) -> pa.RecordBatch:
+        rows = defaultdict(list)
+        for (a, b, c), n in edges.items():
+            rows[crc32(b, crc32(a)) % buckets, n].append(b"%b %b" % (a, b) if c == _BREAK else b"%b %b %b" % (a, b, c))
+        for a, n in ends.items():
+            rows[crc32(a) % buckets, n].append(a)
+        bucket, weight = zip(*rows) if rows else ((), ())
         return pa.record_batch(
-            [pa.repeat(pa.scalar(lang), len(nodes)), pa.array(nodes, pa.binary()).cast(pa.string()),
-             pa.array(following, pa.binary()).cast(pa.string()),
-             pa.array([*edges.values(), *tails.values()], pa.int64())], ["lang", "node", "next", "weight"])
+            [pa.repeat(pa.scalar(lang), len(rows)), pa.array(bucket, pa.int32()), pa.array(weight, pa.int64()),
+             pa.array(map(b"\n".join, rows.values()), pa.binary()).cast(pa.string())], ["lang", "bucket", "weight", "runs"])
 
     def edges_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, tuple[Counter, Counter]] = {}
         for rows in batches:
             for text, lang in zip(rows.column("text").cast(pa.binary()), rows.column("lang").to_pylist()):
-                edges, tails = found.setdefault(lang, (Counter(), Counter()))
+                edges, ends = found.setdefault(lang, (Counter(), Counter()))
                 cleaned = (text.as_py() or b"").translate(_CLEANED).replace(_BREAK, b" . ")
                 words = [*cleaned.split(), _BREAK, _BREAK]
                 is_word = list(map(_BREAK.__ne__, words))
                 edges.update(compress(zip(words, words[1:], words[2:]), map(and_, is_word, is_word[1:])))
-                tails.update(compress(words, map(gt, is_word, is_word[1:])))
+                ends.update(compress(words, map(gt, is_word, is_word[1:])))
                 if len(edges) > _EDGES_PER_BATCH:
-                    yield batch(lang, edges, tails)
+                    yield batch(lang, edges, ends)
                     del found[lang]
-        for lang, (edges, tails) in found.items():
-            yield batch(lang, edges, tails)
+        for lang, (edges, ends) in found.items():
+            yield batch(lang, edges, ends)
 
     return (docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-            .mapInArrow(edges_of, "lang string, node string, next string, weight long"))
+            .mapInArrow(edges_of, "lang string, bucket int, weight long, runs string"))
 
 
 def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
@@ -68,20 +73,21 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
 
     Columns ``lang``, ``phrase``, ``size`` (words in it) and ``n``.  The row with
     size 0 holds the number of all words of a language.  The edges are shuffled
-    once, by node; every count is read from there.
+    once, by node, and every count is read from there: a pair occurs as often as the
+    runs that start with it, and so does a word.
     """
-    edges = word_edges(docs).repartition("lang", "node")
-    ends, weight = F.col("next") == "", F.col("weight")
-    triples = (edges.where((F.col("node") != "") & ~ends).groupBy("lang", "node", "next").agg(F.sum(weight).alias("n"))
-               .select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(3).alias("size"), "n"))
-    flow, ending = (F.coalesce(F.sum(F.when(rows, weight)), F.lit(0)) for rows in (~ends, ends))
-    pairs = (edges.where("node != ''").groupBy("lang", "node").agg((flow + ending).alias("n"))
-             .select("lang", F.col("node").alias("phrase"), F.lit(2).alias("size"), "n"))
-    first = F.when(F.col("node") == "", F.col("next")).otherwise(F.substring_index("node", " ", 1))
-    words = (edges.groupBy("lang", first.alias("phrase")).agg(F.sum(weight).alias("n"))
-             .select("lang", "phrase", F.lit(1).alias("size"), "n"))
+    runs = (word_edges(docs).repartition("bucket")
+            .select("lang", "bucket", "weight", F.explode(F.split("runs", "\n")).alias("run"))
+            .withColumn("words", F.size(F.split("run", " "))))
+
+    def starting(size: int, *spread: str) -> DataFrame:
+        return (runs.where(F.col("words") >= size).groupBy("lang", *spread, F.substring_index("run", " ", size).alias("phrase"))
+                .agg(F.sum("weight").alias("n")).select("lang", "phrase", F.lit(size).alias("size"), "n"))
+
+    words = starting(1)
     every = words.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit("").alias("phrase"), F.lit(0).alias("size"), "n")
-    return triples.unionByName(pairs).unionByName(words).where(F.col("n") >= min_count).unionByName(every)
+    return (starting(3, "bucket").unionByName(starting(2, "bucket")).unionByName(words)
+            .where(F.col("n") >= min_count).unionByName(every))
 
 
 def mine_phrases(docs: DataFrame, min_count: int = 10, merge_percent: int = 50, top: int = 2000) -> DataFrame:
