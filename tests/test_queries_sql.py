@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from custlens.plans import churn, cleansing, forecast, membership, sales
+from custlens.plans import baskets, churn, cleansing, forecast, history, membership, sales
 from tests.conftest import data_root, duck_views, normalise
 
 CASES = [
@@ -33,6 +33,7 @@ CASES = [
     (membership, "churn_rate_by_attribute"),
     (forecast, "visit_lag_features"), (forecast, "visit_forecast_training_set"),
     (churn, "previous_month_visits"), (churn, "leaver_exit_months"),
+    (history, "member_month_history"), (history, "joining_cohort_retention"), (baskets, "items_bought_together"),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
