@@ -1,18 +1,18 @@
 """Cross-tabs in long form: dense month grids.
 
 A dense grid (every month times every key, zero where empty) is built by
-exploding a short, calendar-bounded list of months onto the distinct keys,
-then left-joining the cell totals: no cross join, and the only values that
-reach the driver are the months.
+exploding a short, calendar-bounded list of months onto each key's cells: no
+join, and the only values that reach the driver are the months.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custlens.session import fresh_path
+from custlens.sources.tables import write_table
+
 
 def distinct_values(df: DataFrame, col: str) -> list:
     """Sorted distinct non-null values of a column with few of them, such as months (driver-side list)."""
@@ -29,22 +29,18 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
-def month_grid(keys: DataFrame, key_col: str, months: Sequence[str], month_col: str) -> DataFrame:
-    """Every distinct non-null ``key_col`` value paired with every month in ``months``."""
-    arr = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<string>")
-    return (keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
-            .select(F.explode(arr).alias(month_col), key_col))
-
-
-def dense_cells(cells: DataFrame, keys: DataFrame, key_col: str, months: Sequence[str],
-                month_col: str, value_cols: dict[str, Column | None]) -> DataFrame:
-    """Left-join cell totals onto the full month x key grid.
+def dense_cells(rows: DataFrame, key: str, value: Column, name: str, month: str = "purchase_month") -> DataFrame:
+    """``value`` aggregated per month and ``key``, as ``name``, with 0 where a month has no such row.
 
-    ``value_cols`` maps each value column to the fill for an empty cell
-    (None keeps it null).
+    Every month and every key of ``rows`` is present, also those that only occur in
+    rows without the other one.  The rows are aggregated once, and months, keys and
+    cells all come from that small table.
     """
-    grid = month_grid(keys, key_col, months, month_col)
-    joined = grid.join(cells, [month_col, key_col], "left")
-    return joined.select(month_col, key_col, *[
-        (F.coalesce(F.col(c), fill) if fill is not None else F.col(c)).alias(c)
-        for c, fill in value_cols.items()])
+    cells = write_table(rows.groupBy(month, key).agg(value.alias("_value")), fresh_path(rows.sparkSession, "month-cells"))
+    months = distinct_values(cells, month)
+    every = F.array(*map(F.lit, months)) if months else F.array().cast("array<string>")
+    filled = F.when(F.col(month).isNotNull() & F.col("_value").isNotNull(), F.struct(month, "_value"))
+    held = (cells.where(F.col(key).isNotNull()).groupBy(key)  # at most one cell a month
+            .agg(F.map_from_entries(F.collect_list(filled)).alias("_cells")))
+    return (held.select(key, "_cells", F.explode(every).alias(month))
+            .select(month, key, F.coalesce(F.element_at("_cells", F.col(month)), F.lit(0)).cast("bigint").alias(name)))

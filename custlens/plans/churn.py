@@ -32,7 +32,8 @@ from custlens.functions.dates import month_key, month_start, shift_months, to_da
 from custlens.operators.lags import calendar_lags, number_months
 from custlens.operators.sampling import one_per_group, smallest_n_flag, split_test_rows
 from custlens.plans.forecast import last_six_counts
-from custlens.plans.membership import member_profile, monthly_visit_counts
+from custlens.plans.membership import (load_members, member_profile, member_profile_from_cells, monthly_visit_counts,
+                                       weekday_visit_counts)
 from custlens.session import fresh_path, output_path, path_exists
 from custlens.sources.tables import read_table, write_table
 
@@ -305,8 +306,10 @@ def run_churn_scoring(spark: SparkSession, tables_dir: str, model_dir: str | Non
     else:
         models, _acc, feats, levels = fitted_trees(spark, tables_dir)
         model = models["depth_5"]
-    members, classes, campaigns, visits, monthly = _inputs(spark, tables_dir)
-    profile = member_profile(members, classes, campaigns, visits)
+    members, classes, campaigns, visits = load_members(spark, tables_dir)
+    per_day = write_table(weekday_visit_counts(visits), fresh_path(spark, "weekday-visits"))
+    monthly = per_day.groupBy("month", "customer_id").agg(F.sum("n").alias("count"))
+    profile = member_profile_from_cells(members, classes, campaigns, per_day)
     return churn_scoring(model, feats, levels, profile, monthly)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import SERIAL_EPOCH, month_key, parse_datetime, repair_mixed_date
 from custlens.functions.text import clean_item_name, is_ascii_digits, remove_spaces
 from custlens.operators.profile import null_flags
-from custlens.operators.reshape import dense_cells, distinct_values
+from custlens.operators.reshape import dense_cells
 from custlens.session import fresh_path, output_path, shared_dir
 from custlens.sources.csv_files import read_csv, write_csv
 from custlens.sources.tables import read_table, write_table
@@ -94,28 +94,14 @@ def purchase_month_col(c: str = "purchase_date"):
     return month_key(parse_datetime(c))
 
 
-def raw_month_item_cells(log: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per (month, raw name) row counts and revenue, plus every month present."""
-    with_month = log.withColumn("purchase_month", purchase_month_col())
-    months = distinct_values(with_month, "purchase_month")
-    cells = (with_month.where(F.col("item_name").isNotNull() & F.col("purchase_month").isNotNull())
-             .groupBy("purchase_month", "item_name")
-             .agg(F.count(F.lit(1)).alias("purchases"), F.sum("item_price").alias("revenue")))
-    return cells, months
-
-
 def raw_month_item_counts(log: DataFrame) -> DataFrame:
     """Purchases per month and product spelling as typed, zero cells included."""
-    cells, months = raw_month_item_cells(log)
-    return dense_cells(cells, log, "item_name", months, "purchase_month",
-                       {"purchases": F.lit(0).cast("bigint")})
+    return dense_cells(log.withColumn("purchase_month", purchase_month_col()), "item_name", F.count(F.lit(1)), "purchases")
 
 
 def raw_month_item_revenue(log: DataFrame) -> DataFrame:
     """Raw revenue per month and product spelling, zero cells included."""
-    cells, months = raw_month_item_cells(log)
-    return dense_cells(cells, log, "item_name", months, "purchase_month",
-                       {"revenue": F.lit(0).cast("bigint")})
+    return dense_cells(log.withColumn("purchase_month", purchase_month_col()), "item_name", F.sum("item_price"), "revenue")
 
 
 # --------------------------------------------------------------------------- ledger
@@ -173,26 +159,16 @@ def cleanse_purchases(log: DataFrame, ledger: DataFrame, epoch: str = SERIAL_EPO
         "customer_name", "name_kana", "area", "email", "registered")
 
 
-def clean_cells(clean: DataFrame, key: str):
-    months = distinct_values(clean, "purchase_month")
-    cells = (clean.where(F.col(key).isNotNull()).groupBy("purchase_month", key)
-             .agg(F.count(F.lit(1)).alias("purchases"), F.sum("item_price").alias("revenue")))
-    return cells, months
-
-
 def clean_month_item_counts(clean: DataFrame) -> DataFrame:
-    cells, months = clean_cells(clean, "item_name")
-    return dense_cells(cells, clean, "item_name", months, "purchase_month", {"purchases": F.lit(0).cast("bigint")})
+    return dense_cells(clean, "item_name", F.count(F.lit(1)), "purchases")
 
 
 def clean_month_item_revenue(clean: DataFrame) -> DataFrame:
-    cells, months = clean_cells(clean, "item_name")
-    return dense_cells(cells, clean, "item_name", months, "purchase_month", {"revenue": F.lit(0).cast("bigint")})
+    return dense_cells(clean, "item_name", F.sum("item_price"), "revenue")
 
 
 def month_area_purchase_counts(clean: DataFrame) -> DataFrame:
-    cells, months = clean_cells(clean, "area")
-    return dense_cells(cells, clean, "area", months, "purchase_month", {"purchases": F.lit(0).cast("bigint")})
+    return dense_cells(clean, "area", F.count(F.lit(1)), "purchases")
 
 
 def month_customer_purchase_counts(clean: DataFrame) -> DataFrame:

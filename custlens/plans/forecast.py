@@ -89,7 +89,7 @@ def last_six_counts(monthly: DataFrame) -> tuple[DataFrame, str]:
     """Per customer, counts in the six month positions before the month after the last one.
 
     Returns the frame (customer_id, count_0..count_5; count_0 the latest) and
-    the target month's first day as ISO text.
+    the target month's first day as ISO text.  ``monthly`` should be a written table.
     """
     months = month_list(monthly)
     numbered = number_months(monthly)
@@ -158,7 +158,7 @@ def run_visit_forecast_scoring(spark: SparkSession, tables_dir: str, model_dir:
         model = LinearRegressionModel.load(path)
     else:
         model, _report, _split = fitted_forecast(spark, tables_dir)
-    monthly = monthly_visit_counts(read_table(spark, tables_dir, "gym_visits"))
+    monthly = write_table(monthly_visit_counts(read_table(spark, tables_dir, "gym_visits")), fresh_path(spark, "monthly-visits"))
     return forecast_scoring(model, monthly, read_table(spark, tables_dir, "gym_members"))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import month_key, to_date_literal, whole_months_between
 from custlens.operators.profile import check_rows, describe, describe_by, equal_width_histogram, null_profile
 from custlens.operators.reshape import month_range
-from custlens.session import output_path
+from custlens.session import fresh_path, output_path
 from custlens.sources.tables import read_table, write_table
 from custlens.sources.upsert import new_version, upsert
 
@@ -209,10 +209,10 @@ VISIT_CHECKS = ["null_customer", "unknown_member", "outside_membership"]
 
 
 def flag_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
-    """Distinct visit rows with ``failed_checks``: the names of the enrolment checks each row fails."""
+    """Distinct visit rows with ``copies`` and ``failed_checks``: the names of the enrolment checks each row fails."""
     mem = members.select("customer_id", F.col("start_date").alias("_s"), F.col("end_date").alias("_e"),
                          F.lit(True).alias("_known"))
-    j = dedup_visits(visits).join(mem, "customer_id", "left")
+    j = visits.groupBy(*visits.columns).agg(F.count(F.lit(1)).alias("copies")).join(mem, "customer_id", "left")
     return j.withColumn("failed_checks", F.filter(F.array(
         F.when(F.col("customer_id").isNull(), F.lit("null_customer")),
         F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_member")),
@@ -224,17 +224,20 @@ def flag_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
 def visit_log_audit(visits: DataFrame, members: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the distinct visit rows that fail a check to ``quarantine_path``; return the check counts.
 
-    Counts come from ordinary aggregates, so a task that runs twice never
-    counts twice.  A row counts as late when it reached the log two or more
-    days after the visit.
+    The log is read and shuffled once.  Rows with anything to report -- a failed
+    check, copies, or arrival two or more days after the visit -- are written, and
+    every count comes from those few, so a task that runs twice never counts twice.
     """
-    failing = write_table(flag_visits(visits, members).where(F.size("failed_checks") > 0)
-                          .select("log_id", "customer_id", "usedate", "recorded_at", "failed_checks"), quarantine_path)
     late = F.col("recorded_at") >= F.date_add("usedate", 2).cast("timestamp_ntz")
-    checks = failing.agg(*[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in VISIT_CHECKS])
-    others = visits.groupBy(*visits.columns).agg(F.count(F.lit(1)).alias("_copies")).agg(
-        F.count_if(late).alias("late_rows"), F.sum(F.col("_copies") - 1).alias("repeated_rows"))
-    return check_rows(checks).unionByName(check_rows(others))
+    failed = F.size("failed_checks") > 0
+    flagged = flag_visits(visits, members).withColumn("late", F.coalesce(late, F.lit(False)))
+    noted = write_table(flagged.where(failed | F.col("late") | (F.col("copies") > 1)).select(
+        "log_id", "customer_id", "usedate", "recorded_at", "failed_checks", "copies", "late"),
+        fresh_path(visits.sparkSession, "noted-visits"))
+    write_table(noted.where(failed).drop("copies", "late"), quarantine_path)
+    return check_rows(noted.agg(
+        *[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in VISIT_CHECKS],
+        F.count_if("late").alias("late_rows"), F.sum(F.col("copies") - 1).alias("repeated_rows")))
 
 
 # --------------------------------------------------------------------------- jobs

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import month_key
 from custlens.operators.profile import check_rows, describe, null_profile
 from custlens.operators.reshape import month_range
-from custlens.session import output_path
+from custlens.session import fresh_path, output_path
 from custlens.sources.tables import SCHEMAS, read_shards, read_table, table_path, write_table
 
 SALES_MONTHS = ["201902", "201903", "201904", "201905", "201906", "201907"]
@@ -213,28 +213,30 @@ def _with_copies(rows: DataFrame) -> DataFrame:
 def order_lines_audit(orders, lines, customers, products, quarantine_path: str) -> DataFrame:
     """Write the distinct lines that cannot be priced or dated to ``quarantine_path``; return check counts.
 
-    Each quarantined line is listed once with the names of the checks it
-    fails, and the line checks are counted from there.  Header checks
-    (missing or unknown customer) and rows repeated in full are counted by
-    ordinary aggregates, so a task that runs twice never counts twice.
+    The lines are shuffled once.  Those with a failed check or with copies are
+    written, and every line count comes from those few; header checks (missing or
+    unknown customer, copies) come from one aggregate of the headers.  A task that
+    runs twice never counts twice.
     """
     items = products.select("item_id").distinct().withColumn("_known", F.lit(True))
     known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     headers = orders.select("transaction_id").distinct().withColumn("_has_header", F.lit(True))
-    flagged = (distinct_lines(lines).join(headers, "transaction_id", "left").join(items, "item_id", "left")
+    flagged = (_with_copies(lines).join(headers, "transaction_id", "left").join(items, "item_id", "left")
                .withColumn("failed_checks", F.filter(F.array(
                    F.when(F.col("quantity").isNull(), F.lit("null_quantity")),
                    F.when(F.col("_known").isNull(), F.lit("unknown_item")),
                    F.when(F.col("_has_header").isNull(), F.lit("orphan_line"))), lambda x: x.isNotNull()))
                .drop("_known", "_has_header"))
-    failing = write_table(flagged.where(F.size("failed_checks") > 0), quarantine_path)
-    line_checks = failing.agg(*[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in LINE_CHECKS])
+    failed = F.size("failed_checks") > 0
+    noted = write_table(flagged.where(failed | (F.col("_copies") > 1)), fresh_path(lines.sparkSession, "noted-lines"))
+    write_table(noted.where(failed).drop("_copies"), quarantine_path)
+    line_checks = noted.agg(*[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in LINE_CHECKS],
+                            F.sum(F.col("_copies") - 1).alias("repeated_line_rows"))
     header_checks = _with_copies(orders).join(known, "customer_id", "left").agg(
         F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
         F.count_if(F.col("customer_id").isNotNull() & F.col("_known").isNull()).alias("unknown_customer"),
         F.sum(F.col("_copies") - 1).alias("repeated_header_rows"))
-    repeats = _with_copies(lines).agg(F.sum(F.col("_copies") - 1).alias("repeated_line_rows"))
-    return check_rows(line_checks).unionByName(check_rows(header_checks)).unionByName(check_rows(repeats))
+    return check_rows(line_checks).unionByName(check_rows(header_checks))
 
 
 def order_preview(orders: DataFrame, n: int = 5) -> DataFrame:

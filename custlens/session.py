@@ -89,3 +89,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark reads."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, on any file system that Spark writes."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(hadoop_path, True).close()

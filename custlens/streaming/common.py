@@ -1,11 +1,16 @@
-"""Stream sources, triggers and the per-batch upsert sink."""
+"""Stream sources, triggers, the per-batch upsert sink and the watch over rows that come too late."""
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
+
+from custlens.session import mark, path_exists
 
 
 def read_parquet_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -30,20 +35,66 @@ def batch_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+class LateRows(StreamingQueryListener):
+    """Counts the rows that any batch of a stream drops as too late, and leaves a mark at the first."""
+
+    def __init__(self, spark: SparkSession, mark_path: str):
+        self._spark, self._mark_path = spark, mark_path
+        self.dropped = Counter()  # by run
+        self._ended: set[str] = set()
+        self._change = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        late = sum(s.numRowsDroppedByWatermark for s in event.progress.stateOperators)
+        run = str(event.progress.runId)
+        if late and not self.dropped[run]:
+            mark(self._spark, self._mark_path)
+        self.dropped[run] += late
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def total(self, run: str, seconds: float = 60) -> int:
+        """Rows dropped in the run, once all its events are in."""
+        with self._change:
+            if not self._change.wait_for(lambda: run in self._ended, seconds):
+                raise RuntimeError("the stream's last progress reports did not arrive")
+        return self.dropped[run]
+
+
 def run_until_caught_up(writer, checkpoint: str, query_name: str | None = None) -> None:
     """Start a stream that processes everything available now, in micro-batches, and stops.
 
     Progress (offsets, state) is saved under ``checkpoint`` after each batch.
     For a continuously running job use ``trigger(processingTime=...)`` instead.
-    A row that came too late for the watermark raises an error instead of being lost.
+
+    A row that came too late for the watermark, in any batch, raises an error
+    instead of being lost.  By then its batch is committed, so a mark beside the
+    checkpoint makes every later run fail too, until the table is built anew with a
+    new checkpoint.
     """
+    spark = SparkSession.active()
+    incomplete = f"{checkpoint.rstrip('/')}-incomplete"
+    if path_exists(spark, incomplete):
+        raise RuntimeError("rows were lost because they came too late; build the table anew with a new checkpoint and more lateness")
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         w = w.queryName(query_name)
-    q = w.start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    late = sum(s.numRowsDroppedByWatermark for p in q.recentProgress for s in p.stateOperators)
+    watch = LateRows(spark, incomplete)
+    spark.streams.addListener(watch)
+    try:
+        q = w.start()
+        q.awaitTermination()
+        late = watch.total(str(q.runId))
+    finally:
+        spark.streams.removeListener(watch)
     if late:
         raise RuntimeError(f"{late} rows came later than the lateness allowed; run again from the start with more")

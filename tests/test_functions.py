@@ -151,8 +151,10 @@ def test_null_profile_types_and_counts(spark):
 
 
 def test_dense_cells_fill_zero(spark):
-    cells = spark.createDataFrame([("201901", "A", 2)], "m string, k string, n bigint")
-    keys = spark.createDataFrame([("A",), ("B",), (None,)], "k string")
-    got = sorted(tuple(r) for r in dense_cells(cells, keys, "k", ["201901", "201902"], "m",
-                                               {"n": F.lit(0).cast("bigint")}).collect())
-    assert got == [("201901", "A", 2), ("201901", "B", 0), ("201902", "A", 0), ("201902", "B", 0)]
+    rows = spark.createDataFrame([("201901", "A", 2), ("201901", "A", 3), ("201901", "B", None), (None, "C", 4), ("201902", None, 5)],
+                                 "m string, k string, n bigint")
+    got = {name: sorted(tuple(r) for r in dense_cells(rows, "k", value, name, "m").collect())
+           for name, value in (("rows", F.count(F.lit(1))), ("total", F.sum("n")))}
+    assert got["rows"] == [("201901", "A", 2), ("201901", "B", 1), ("201901", "C", 0)] + [("201902", k, 0) for k in "ABC"]
+    assert got["total"] == [("201901", "A", 5), ("201901", "B", 0), ("201901", "C", 0)] + [("201902", k, 0) for k in "ABC"]
+    assert dense_cells(rows.where("false"), "k", F.sum("n"), "total", "m").count() == 0

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
 
 from custlens.plans import churn, forecast, segments
+from custlens.sources.tables import read_table
 from tests.conftest import data_root
 
 
@@ -32,6 +35,25 @@ def test_churn_scores_are_those_of_the_saved_tree(spark, tables, tmp_path):
     assert scores.customer_id.is_unique and scores.probability.between(0, 1).all()
     assert (scores.prediction == (scores.probability > 0.5)).all()
 
+    # Each member's features put together from the input tables, in the saved order.
+    visits = read_table(spark, tables, "gym_visits").distinct().toPandas().dropna(subset="customer_id")
+    visits["day"] = pd.to_datetime(visits.usedate)
+    visits["month"] = visits.day.dt.strftime("%Y%m")
+    last = visits[visits.month == visits.month.max()].groupby("customer_id").size()
+    top = visits.groupby(["customer_id", "month", visits.day.dt.weekday]).size().groupby("customer_id").max()
+    members = read_table(spark, tables, "gym_members").toPandas().set_index("customer_id")
+    names = {"class_name": read_table(spark, tables, "gym_classes").toPandas().set_index("class_code").class_name,
+             "campaign_name": read_table(spark, tables, "gym_campaigns").toPandas().set_index("campaign_id").campaign_name}
+    for row in scores.itertuples():
+        m = members.loc[row.customer_id]
+        has = {f"class_name_{names['class_name'].get(m.class_code)}", f"campaign_name_{names['campaign_name'].get(m.campaign_id)}",
+               f"gender_{m.gender}"}
+        start = m.start_date
+        known = {"count_1": last[row.customer_id], "routine_flg": top[row.customer_id] >= 4,
+                 "period": (2019 - start.year) * 12 + 4 - start.month - (start.day > 1)}
+        x = Vectors.dense([float(known[f]) if f in known else float(f in has) for f in features])
+        assert abs(model.predictProbability(x)[1] - row.probability) < 1e-12
+
 
 def test_indicators_match_the_category(spark):
     rows = spark.createDataFrame([("a", "x", "p", "F"), ("b", None, "q", "M")],

@@ -55,6 +55,27 @@ def test_monthly_counts_with_bounded_state(spark):
     _write_chunks(spark, [late], SCHEMAS["gym_visits"], f"{work}/src", 1)
     with pytest.raises(RuntimeError, match="1 rows came later"):
         run()
+    with pytest.raises(RuntimeError, match="build the table anew"):
+        run()
+
+
+def test_late_rows_are_reported_from_any_batch(spark):
+    def day(i, d):
+        return (f"L{i}", "GM000000000001", d, dt.datetime(2019, 1, 1))
+
+    work = tempfile.mkdtemp(prefix="run-")
+    # The fourth batch holds the late row; its report is gone when the stream ends.
+    days = [dt.date(2019, 1, 1), dt.date(2019, 1, 2), dt.date(2019, 1, 3), dt.date(2018, 1, 1), *(dt.date(2019, 2, i) for i in range(1, 5))]
+    for row in map(day, range(8), days):
+        _write_chunks(spark, [row], SCHEMAS["gym_visits"], f"{work}/src", 1)
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, 2)
+    try:
+        with pytest.raises(RuntimeError, match="1 rows came later"):
+            stream_monthly_counts(spark, f"{work}/src", f"{work}/m", f"{work}/ck", max_files_per_trigger=1)
+    finally:
+        spark.conf.set(kept, before)
 
 
 def test_visit_streams_match_batch_after_restart(spark):
