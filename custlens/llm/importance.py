@@ -109,7 +109,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: in
     gains = bucket_gains(bucket_totals(docs, buckets), bucket_totals(target, buckets))
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(draw, 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
-    scored = (weigh(docs, gains).withColumn("score", F.col("weight") + F.floor(-1000 * F.ln(-F.ln(uniform))))
+    weighed = written(weigh(docs, gains), "importance-weights")  # the sort reads its rows twice
+    scored = (weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.ln(-F.ln(uniform))))
               .withColumn("_fit", F.col("n_words") >= min_words))
 
     # Sorted over many tasks; a row's place is its number within its task plus the rows of the tasks before.

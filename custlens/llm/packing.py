@@ -8,6 +8,7 @@ Pieces then take the patterns' places by their rank among pieces of equal length
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -41,18 +42,18 @@ def least_sequences(counts: np.ndarray, capacity: int) -> int:
     return int(max(-(-tokens[-1] // capacity), large + extra.max()))
 
 
-def fillings(counts: np.ndarray, room: int, keep: int, max_steps: int = 400) -> list[tuple[int, ...]]:
+def fillings(counts: np.ndarray, room: int, keep: int | None, max_steps: int | None = 400) -> list[tuple[int, ...]]:
     """Up to ``keep`` ways to fill ``room`` with available pieces, least waste first.
 
     A filling to which another piece could be added is dominated and left out,
-    and one that leaves no waste dominates all others.
+    and the search ends at one that leaves no waste.  None for ``keep`` and ``max_steps`` gives every undominated filling.
     """
-    if room and counts[room]:
+    if room and counts[room] and keep is not None:
         return [(room,)]
     present = np.where(counts[: room + 1] > 0, np.arange(room + 1), 0)
     fits = np.maximum.accumulate(present).tolist()  # the longest piece of at most this length
     found: dict[tuple[int, ...], int] = {}  # with the waste of each
-    steps = 0
+    steps, limit = 0, math.inf if max_steps is None else max_steps
 
     def fill(rest: int, top: int, chosen: dict[int, int]) -> bool:
         """Go on with pieces up to ``top``, equal ones together, so the depth is at most the root of twice the room."""
@@ -61,7 +62,7 @@ def fillings(counts: np.ndarray, room: int, keep: int, max_steps: int = 400) ->
         while piece:
             for times in range(min(int(counts[piece]), rest // piece), 0, -1):
                 steps += 1
-                if fill(rest - times * piece, piece - 1, {**chosen, piece: times}) or steps > max_steps:
+                if fill(rest - times * piece, piece - 1, {**chosen, piece: times}) or steps > limit:
                     return True
             piece = fits[piece - 1]
         more = fits[rest]
@@ -69,13 +70,14 @@ def fillings(counts: np.ndarray, room: int, keep: int, max_steps: int = 400) ->
             more = fits[more - 1]
         if not more:
             found[tuple(n for n, times in chosen.items() for _ in range(times))] = rest
-        return rest == 0
+        return rest == 0 and keep is not None
 
     fill(room, room, {})
     return sorted(found, key=lambda c: (found[c], len(c)))[:keep] or [()]
 
 
-def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int = 3000) -> list[Pattern]:
+def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int | None = 3000, keep: int | None = 3,
+                 max_steps: int | None = 400) -> list[Pattern]:
     """Patterns that hold all pieces, by bin completion with branch and bound.
 
     Each step completes the sequence of the longest piece left, and repeats that
@@ -83,6 +85,9 @@ def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int = 3000) -> li
     bound for what is left reach the best solution so far.  The first descent
     takes the best fit each time, so there is a solution whenever the search
     stops: at the lower bound, or ``max_nodes`` steps after the first solution.
+    ``keep`` and ``max_steps`` bound the fillings tried for a sequence.  With None for
+    all three the search is complete: it takes exponential time, and no packing
+    needs fewer sequences.
     """
     left = np.array(counts, dtype=np.int64)
     if not left.any():
@@ -94,11 +99,12 @@ def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int = 3000) -> li
     def choices() -> Iterator[Pattern]:
         longest = int(np.flatnonzero(left)[-1])
         left[longest] -= 1
-        options = fillings(left, capacity - longest, keep=3)
+        options = fillings(left, capacity - longest, keep, max_steps)
         left[longest] += 1
         for option in options:
             pieces = (longest, *option)
-            yield min(int(left[n]) // k for n, k in Counter(pieces).items()), pieces
+            most = min(int(left[n]) // k for n, k in Counter(pieces).items())
+            yield from ((times, pieces) for times in ([most] if keep else range(most, 0, -1)))
 
     def take(pattern: Pattern, sign: int) -> None:
         nonlocal used
@@ -125,23 +131,24 @@ def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int = 3000) -> li
         else:
             path.append(pattern)
             open_nodes.append(choices())
-        if best is not None and (best_used <= goal or nodes > max_nodes):
+        if best is not None and (best_used <= goal or (max_nodes is not None and nodes > max_nodes)):
             break
     return best
 
 
-def pack(pieces: DataFrame, capacity: int, key: list[str]) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, key: list[str], **search: int | None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece; the other columns stay.
 
     ``length`` (1 to ``capacity``) is a piece's size and ``key`` names columns that
     tell pieces apart.  Repeated rows are packed each.  Sequences have no gaps.
     ``pieces`` should be a written table; at most ``capacity`` counts are gathered.
+    ``search`` holds the bounds of ``pack_lengths``.
     """
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # one row per distinct length
         counts[length] = n
     places, sequence, taken = [], 0, Counter()
-    for times, lengths in pack_lengths(counts, capacity):
+    for times, lengths in pack_lengths(counts, capacity, **search):
         offset = 0
         for n in lengths:
             places.append((n, taken[n], sequence, offset))
@@ -200,10 +207,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
         encode, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
-    """Tokenize documents and place their pieces, ids included, in packed sequences."""
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = 2048,
+                   **search: int | None) -> DataFrame:
+    """Tokenize documents and place their pieces, ids included, in packed sequences; ``search`` as in ``pack``."""
     pieces = written(token_pieces(docs, tokenizer_path, end_id, capacity), "token-pieces", "zstd")
-    return pack(pieces, capacity, ["doc_id", "piece", "ids_crc32"])
+    return pack(pieces, capacity, ["doc_id", "piece", "ids_crc32"], **search)
 
 
 def run_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,6 +104,23 @@ def documents_in(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
             yield doc_id, np.concatenate(parts)
 
 
+def sequence_at(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and mask of one sequence of a file (from 0), read from its place without those before it.
+
+    All batches but a file's last hold as many sequences as the first.  On a local
+    file system the arrays are views of the mapped file, not copies.
+    """
+    system, name = fs.FileSystem.from_uri(path)
+    source = pa.memory_map(name) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(name)
+    reader = pa.ipc.open_file(source)
+    batch_number, row = divmod(number, reader.get_batch(0).num_rows)
+    if number < 0 or batch_number >= reader.num_record_batches or row >= reader.get_batch(batch_number).num_rows:
+        raise IndexError(f"{path} has no sequence {number}")
+    batch = reader.get_batch(batch_number)
+    tokens, mask = (batch.column(c)[row].values for c in ("tokens", "mask"))
+    return tokens.to_numpy(), mask.to_numpy(zero_copy_only=False)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                       keeps_spaces: bool, length: int = 2048) -> DataFrame:
     """Encode every whole text, append ``end_id`` and write the ids in ascending ``doc_id`` order.

@@ -6,12 +6,13 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from custlens.llm.packing import least_sequences, pack_documents, pack_lengths
 from custlens.llm.token_counts import PieceTrie, count_tokens
-from custlens.llm.token_files import read_token_files, write_token_files
+from custlens.llm.token_files import SequenceWriter, read_token_files, sequence_at, write_token_files
 from custlens.session import fresh_path
 
 
@@ -74,6 +75,52 @@ def test_packing_reaches_the_bound():
     assert pack_lengths(np.zeros(11, int), 10) == []
 
 
+def test_any_sequence_is_read_from_its_place(tmp_path):
+    path, ids = str(tmp_path / "ids.arrow"), np.arange(1, 72, dtype="<u4")
+    writer = SequenceWriter(path, length=8, wide=True, sequences_per_batch=3)
+    writer.append(1, ids[:50])
+    writer.append(2, ids[50:])
+    writer.close()
+    for i in (8, 0, 5, 3):
+        tokens, mask = sequence_at(path, i)
+        assert tokens[mask].tolist() == ids[8 * i: 8 * i + 8].tolist() and len(tokens) == 8
+        assert not tokens.flags.owndata  # a view of the file
+    for i in (9, 400, -1):
+        with pytest.raises(IndexError):
+            sequence_at(path, i)
+
+
+def fewest(pieces, capacity):
+    """The fewest sequences that hold all pieces, by trying every place for each."""
+    best = len(pieces)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(pieces):
+            best = len(rooms)
+            return
+        for room in set(rooms):
+            if pieces[i] <= room:
+                rest = list(rooms)
+                rest.remove(room)
+                place(i + 1, [*rest, room - pieces[i]])
+        place(i + 1, [*rooms, capacity - pieces[i]])
+
+    place(0, [])
+    return best
+
+
+def test_a_full_search_needs_the_fewest_sequences():
+    rng = np.random.default_rng(8)
+    for _ in range(60):
+        pieces = sorted(rng.integers(2, 14, 9).tolist(), reverse=True)
+        found = pack_lengths(np.bincount(pieces, minlength=21), 20, max_nodes=None, keep=None, max_steps=None)
+        assert sum(times for times, _ in found) == fewest(pieces, 20)
+        assert sorted((n for times, lengths in found for n in lengths * times), reverse=True) == pieces
+
+
 def test_packing_searches_on_after_the_first_solution():
     counts = np.bincount([3, 5, 5, 5, 6, 7, 12, 12, 18, 20, 23, 24, 27, 29], minlength=41)
     assert sum(t for t, _ in pack_lengths(counts, 40, max_nodes=6)) == least_sequences(counts, 40) == 5
