@@ -5,6 +5,7 @@
 * ``churn_out_of_time_test`` -- a tree trained on earlier months ranks the members of
   later ones by their risk of leaving.
 * ``joining_cohort_retention`` -- members enrolled and visiting per month since joining.
+* ``overdue_members`` -- current members whose present break is longer than any before.
 
 Scale: the visit log is read once, into one row per customer and month, so the shared
 pass with a tenth of all visits becomes a few rows.  Windows hold one customer's months.
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import month_key, month_start, to_date_literal, whole_months_between
 from custlens.operators.lags import month_list
 from custlens.operators.sampling import smallest_n_flag
-from custlens.plans.membership import (MONTHLY_VISIT_COUNTS_SQL, ROUTINE_THRESHOLD, monthly_visit_counts, tenure_sql,
-                                       weekday_visit_counts)
+from custlens.plans.membership import (ACTIVE_AS_OF, MONTHLY_VISIT_COUNTS_SQL, ROUTINE_THRESHOLD, monthly_visit_counts,
+                                       tenure_sql, weekday_visit_counts)
 from custlens.session import fresh_path, output_path
 from custlens.sources.tables import read_table, write_table
 
@@ -140,6 +141,27 @@ def joining_cohort_retention(members: DataFrame, monthly: DataFrame, first: str
                     (F.col("enrolled") / F.col("members")).alias("retention")))
 
 
+# --------------------------------------------------------------------------- breaks
+def overdue_members(members: DataFrame, visits: DataFrame, snapshot: str = ACTIVE_AS_OF) -> DataFrame:
+    """Current members who have stayed away longer than ever before, up to ``snapshot``.
+
+    A break is the time between two visit days in a row.  Visits become one row per
+    member and day before the window, so it holds no more rows than the log has days.
+    """
+    current = members.where((F.col("is_deleted") == 0) & F.col("end_date").isNull()).select("customer_id")
+    day = to_date_literal(snapshot)
+    days = visits.where(F.col("usedate") <= day).select("customer_id", "usedate").distinct()
+    before = F.lag("usedate").over(Window.partitionBy("customer_id").orderBy("usedate"))
+    breaks = days.withColumn("_break", F.datediff("usedate", before))
+    return (breaks.groupBy("customer_id")
+            .agg(F.max("usedate").alias("last_visit"), F.median("_break").cast("double").alias("usual_break"),
+                 F.max("_break").alias("longest_break"))
+            .withColumn("current_break", F.datediff(day, F.col("last_visit")))
+            .where(F.col("current_break") > F.col("longest_break"))
+            .join(current, "customer_id", "left_semi")
+            .select("customer_id", "last_visit", "current_break", "usual_break", "longest_break"))
+
+
 # --------------------------------------------------------------------------- jobs
 def run_member_month_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Job: the member-month table, written."""
@@ -160,6 +182,10 @@ def run_joining_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFr
                                     monthly_visit_counts(read_table(spark, tables_dir, "gym_visits")))
 
 
+def run_overdue_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overdue_members(read_table(spark, tables_dir, "gym_members"), read_table(spark, tables_dir, "gym_visits"))
+
+
 # --------------------------------------------------------------------------- SQL
 MEMBER_MONTH_HISTORY_SQL = f"""
 WITH c AS ({MONTHLY_VISIT_COUNTS_SQL}),
@@ -193,3 +219,12 @@ SELECT strftime(sm, '%Y%m') AS start_month, strftime(ms, '%Y%m') AS month,
        COUNT(*) FILTER (WHERE end_date IS NULL OR end_date >= last_day(ms)) / COUNT(*) AS retention
 FROM j JOIN m ON ms >= sm GROUP BY sm, ms
 """
+
+OVERDUE_MEMBERS_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_id, usedate FROM gym_visits WHERE usedate <= DATE '{ACTIVE_AS_OF}'),
+b AS (SELECT *, usedate - LAG(usedate) OVER (PARTITION BY customer_id ORDER BY usedate) AS gap FROM d)
+SELECT customer_id, MAX(usedate) AS last_visit, CAST(DATE '{ACTIVE_AS_OF}' - MAX(usedate) AS INTEGER) AS current_break,
+       CAST(MEDIAN(gap) AS DOUBLE) AS usual_break, CAST(MAX(gap) AS INTEGER) AS longest_break
+FROM b WHERE customer_id IN (SELECT customer_id FROM gym_members WHERE is_deleted = 0 AND end_date IS NULL)
+GROUP BY customer_id HAVING DATE '{ACTIVE_AS_OF}' - MAX(usedate) > MAX(gap)
+"""

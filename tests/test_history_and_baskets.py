@@ -74,6 +74,16 @@ def test_cohorts_keep_empty_months_and_never_grow(spark):
                    ("201812", "201903", 3, 2, 1, 1, 0.5), ("201902", "201902", 0, 1, 1, 0, 1.0), ("201902", "201903", 1, 1, 0, 0, 0.0)]
 
 
+def test_a_visit_on_the_snapshot_day_ends_a_break(spark):
+    day = dt.date
+    members = spark.createDataFrame([("a", 0, None), ("b", 0, None), ("c", 1, None), ("once", 0, None)],
+                                    "customer_id string, is_deleted int, end_date date")
+    rows = [(c, d) for c in "abc" for d in (day(2019, 1, 1), day(2019, 1, 1), day(2019, 1, 5), day(2019, 1, 7))]
+    rows += [("b", day(2019, 3, 31)), ("a", day(2019, 4, 2)), ("once", day(2019, 1, 1)), (None, day(2019, 1, 1))]
+    got = history.overdue_members(members, spark.createDataFrame(rows, "customer_id string, usedate date")).collect()
+    assert [tuple(r) for r in got] == [("a", day(2019, 1, 7), 83, 3.0, 4)]
+
+
 def test_item_pairs_equal_direct_counts_with_one_very_large_order(spark):
     rng = random.Random(6)
     items = [f"I{i:03d}" for i in range(400)]

@@ -34,6 +34,7 @@ CASES = [
     (forecast, "visit_lag_features"), (forecast, "visit_forecast_training_set"),
     (churn, "previous_month_visits"), (churn, "leaver_exit_months"),
     (history, "member_month_history"), (history, "joining_cohort_retention"), (baskets, "items_bought_together"),
+    (history, "overdue_members"),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
