@@ -34,7 +34,7 @@ class _WordCodes(dict):
             self.clear()
         text = word.decode("utf-8", "replace")
         classes = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in text)
-        shape = xxhash.xxh3_64_intdigest(_RUN.sub(r"\1", classes)[:40].encode("utf-8", "replace"))
+        shape = xxhash.xxh3_64_intdigest(_RUN.sub(r"\1", classes).encode("utf-8", "replace"))
         self[word] = code = (xxhash.xxh3_64_intdigest(word.lower()) >> 24 << 24) | (shape >> 40)
         return code
 

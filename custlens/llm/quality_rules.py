@@ -80,7 +80,8 @@ def apply_rules(docs: DataFrame, rules: list[tuple[str, float | None, float | No
 
     ``base_failed`` marks texts of under 10 words, or with over a fifth of the words in
     repeated passages; they are never kept.  The others are kept if every ratio in
-    ``rules`` is within its limits.  Null and empty texts fail.
+    ``rules`` is within its limits.  Null and empty texts fail.  A column of ``docs``
+    that has the name of a new one gives way to it.
     """
     c = lambda name: F.col(f"_counts.{name}")
     per_word = lambda n: n / F.greatest(c("n_words"), F.lit(1))
@@ -94,8 +95,9 @@ def apply_rules(docs: DataFrame, rules: list[tuple[str, float | None, float | No
     for name, least, most in RULES if rules is None else rules:
         kept = kept & (F.lit(True) if least is None else F.col(name) >= least)
         kept = kept & (F.lit(True) if most is None else F.col(name) <= most)
+    new = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *ratios, "base_failed", "kept"}
     return (docs.withColumn("_counts", text_counts(F.col("text")))
-            .select(*docs.columns, c("n_words"), c("word_chars"), c("n_symbols"),
+            .select(*[name for name in docs.columns if name.lower() not in new], c("n_words"), c("word_chars"), c("n_symbols"),
                     c("lines.again").cast("long").alias("n_dup_lines"), c("n_repeat_words"),
                     *[ratio.alias(name) for name, ratio in ratios.items()])
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))

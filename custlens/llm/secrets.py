@@ -115,9 +115,10 @@ def find_secrets(docs: DataFrame, columns: list[str] | None = None, rate: float
     Kinds are numbered as in ``KINDS``: values assigned to a secret's name (6 or more
     characters), access keys, hexadecimal strings, and other random keys that touch
     none of these.  Places count code points; spans are in order of start, then
-    kind.  Null and empty texts have none.  Repeated rows each get theirs.
+    kind.  Null and empty texts have none.  Repeated rows each get theirs.  A column
+    of ``docs`` named ``secrets`` gives way.
     """
-    columns = docs.columns if columns is None else columns
+    columns = [c for c in docs.columns if c.lower() != "secrets"] if columns is None else columns
     text = F.coalesce("text", F.lit(""))
     scanned = written(docs.select(
         *columns, F.filter(matches(text, ASSIGN, 2), lambda m: F.char_length(m["part"]) >= 6).alias("_assign"),
@@ -162,7 +163,8 @@ def redact(docs: DataFrame) -> DataFrame:
         return let(ends, assembled)
 
     clean = F.when(F.size("secrets") > 0, let(F.col("secrets"), rewritten)).otherwise(F.col("text"))
-    return find_secrets(docs).withColumn("text", clean).select(docs.columns)
+    numbered = ["text" if name.lower() == "text" else f"_{i}" for i, name in enumerate(docs.columns)]  # no name clashes
+    return find_secrets(docs.toDF(*numbered)).withColumn("text", clean).select(numbered).toDF(*docs.columns)
 
 
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ as its worst word, and a text as its worst sentence.  Labels exist for whole tex
 only, so training alternates between finding the worst words of toxic texts and
 fitting them against the words of clean ones.
 
+An insult can also be made of ordinary words.  Pairs of neighbouring words that are
+far more common in toxic texts than in clean ones are learnt by a second machine of
+the same kind, whose strings are pairs instead of words.
+
 The landmarks' subsequences and their weights add up to one weight per subsequence,
 which makes scoring a table look-up.
 """
@@ -16,16 +20,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +36,7 @@ from custlens.llm.linear import (balanced_cost, fit_calibration, fit_hinge, fold
                                    training_sample)
 
 BITS, SPAN, GAP = 20, 7, 0.8
+WORD_ODDS = 10
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACED = re.compile(r"(?<!\S)\S(?:\s\S(?!\S)){2,}")  # letters typed apart
 _EDGE = ".,;:!?\"'()[]{}<>|"
@@ -49,8 +52,17 @@ def units(word: str) -> list[str]:
     """A word between marks, also without characters that are no letters, as overlapping parts if very long."""
     word = word.strip(_EDGE)
     spellings = {word, "".join(filter(str.isalpha, word))} - {""} or {""}
-    marked = [f"^{w}$" for w in sorted(spellings)]
-    return [w[i: i + 32] for w in marked for i in range(0, max(1, len(w) - 8), 24)]
+    return [part for w in sorted(spellings) for part in _parts(f"^{w}$")]
+
+
+def _parts(marked: str) -> list[str]:
+    return [marked[i: i + 32] for i in range(0, max(1, len(marked) - 8), 24)]
+
+
+def word_pairs(text: str | None, first: frozenset[str] | None = None) -> set[str]:
+    """Neighbouring words of a text, letters alone, with a space between; with ``first``, those that begin so."""
+    words = [w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in (text or "").lower().split()]
+    return {f"{a} {b}" for a, b in zip(words, words[1:]) if a and b and (first is None or a in first)}
 
 
 @lru_cache(maxsize=64)
@@ -82,12 +94,17 @@ def by_length(words: list[str], size: int = 1000) -> Iterator[tuple[list[int], l
 
 @dataclass
 class ToxicityModel:
-    """A weight per subsequence, the bias, and the calibration of a text's margin."""
+    """A weight per subsequence, the bias, and the calibration of a text's margin.
+
+    ``pairs`` is the model of word pairs, and ``first`` the words that toxic pairs begin with.
+    """
 
     weights: np.ndarray
     bias: float
     slope: float = 1.0
     shift: float = 0.0
+    pairs: ToxicityModel | None = None
+    first: frozenset[str] = frozenset()
     known: dict[str, float] = field(default_factory=dict, repr=False)  # margins of words seen, bounded
 
     def margins(self, marked: list[str]) -> np.ndarray:
@@ -99,11 +116,18 @@ class ToxicityModel:
         return out
 
     def text_margin(self, text: str | None) -> float:
-        """The margin of the worst word; that of no evidence for an empty text."""
-        words = set(text_words(text))
+        """The margin of the worst word or pair of words; that of no evidence for an empty text."""
+        worst = self._worst(set(text_words(text)), units)
+        if self.pairs:
+            found = word_pairs(text, self.first)
+            if found:
+                worst = max(worst, self.pairs._worst(found, lambda pair: _parts(f"^{pair}$")))
+        return worst
+
+    def _worst(self, words: set[str], cut: Callable[[str], list[str]]) -> float:
         new = [w for w in words if w not in self.known]
         if new:
-            parts = [units(w) for w in new]
+            parts = [cut(w) for w in new]
             margins = self.margins([u for p in parts for u in p])
             starts = np.cumsum([0, *map(len, parts[:-1])])
             fresh = dict(zip(new, np.maximum.reduceat(margins, starts).tolist()))
@@ -136,35 +160,17 @@ def _fit(words: list[str], labels: np.ndarray, landmarks: list[str]) -> Toxicity
     return ToxicityModel(weights, float(fitted[-1]))
 
 
-def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, words_per_text: int = 1000,
-          usual_share: float = 0.1) -> ToxicityModel:
-    """Fit on ``doc_id``, ``text`` and ``label`` of a bounded sample; a fifth of it sets the calibration.
+def _drawer() -> Callable[[list[str], int], list[str]]:
+    """Draws up to ``n`` of a list's items at random, the same in every run."""
+    rng = np.random.default_rng(0)
+    return lambda words, n: [words[i] for i in rng.permutation(len(words))[:n]]
 
-    Of each sampled text up to ``words_per_text`` distinct words, drawn at random, reach
-    the driver.  The calibration takes the worst of all words, as scores do.
-    ``usual_share`` is the share of toxic texts that scores reckon with.
-    """
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [sorted({u for w in set(text_words(t.as_py())) for u in units(w) if len(u) > 3},
-                            key=lambda u: xxhash.xxh3_64_intdigest(u.encode("utf-8", "replace")))[:words_per_text]
-                     for t in batch.column("text")]
-            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), batch.column("label").cast(pa.int32()),
-                                   pa.array(words, pa.list_(pa.string()))], ["doc_id", "label", "words"])
-
-    sample = written(sample.select("doc_id", "label", "text"), "toxicity-sample")
-    found = sample.mapInArrow(extract, "doc_id long, label int, words array<string>").toArrow().sort_by("doc_id")
-    shared: dict[str, str] = {}  # one object per distinct word
-    rows = [(label.as_py(), [shared.setdefault(w, w) for w in words.as_py()]) for label, words in zip(found["label"], found["words"])]
-    later = found["doc_id"].to_pylist()[::5]
-    fitted = [r for i, r in enumerate(rows) if i % 5]
-    clean = sorted({w for label, words in fitted if not label for w in words})
-    known = set(clean)
-    suspects = [s for label, words in fitted if label and (s := [w for w in words if w not in known])]
+
+def _fit_words(clean: list[str], suspects: list[list[str]], landmarks: int, rounds: int) -> ToxicityModel:
+    """Tell the worst words of toxic texts (``suspects``: one list a text) from clean ones."""
     if not clean or not suspects:
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), -1.0 if clean or not rows else 1.0)
-    rng = np.random.default_rng(0)
-    draw = lambda words, n: [words[i] for i in rng.permutation(len(words))[:n]]
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 1.0 if suspects else -1.0)
+    draw = _drawer()
     toxic, hard = draw([w for s in suspects for w in s], 8000), []
     for _ in range(rounds):
         calm = draw(clean, 5000) + hard
@@ -173,11 +179,82 @@ def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, words_per_te
         model = _fit(toxic + calm, np.repeat([1, -1], [len(toxic), len(calm)]), marks)
         toxic = []
         for words in suspects:
-            found = model.margins(words)
-            order = np.argsort(-found, kind="stable")
-            toxic += [words[i] for i in order[:6] if found[i] > 0 or i == order[0]]
+            margins = model.margins(words)
+            order = np.argsort(-margins, kind="stable")
+            toxic += [words[i] for i in order[:6] if margins[i] > 0 or i == order[0]]
         toxic = draw(toxic, 8000)
         hard = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:3000]]
+    return model
+
+
+def telling(ratio: float, odds: float) -> Column:
+    """Whether a string's counts ``toxic`` and ``clean`` of texts speak for toxic ones.
+
+    ``ratio`` is the number of toxic texts for each clean one.  Chance must explain the
+    surplus only beyond five standard deviations, and the share of toxic texts that have
+    the string must be at least ``odds`` times that of clean ones.
+    """
+    toxic, expected = F.col("toxic"), ratio * F.col("clean")
+    return (toxic - expected >= 5 * F.sqrt(toxic + ratio * expected)) & (toxic >= odds * expected)
+
+
+def toxic_pairs(texts: DataFrame, ratio: float, most: int = 2000) -> tuple[list[str], list[str]]:
+    """Word pairs that speak for toxic texts, and clean ones that begin or end like them, up to ``most`` of each.
+
+    A pair counts once for each text.
+    """
+    @F.pandas_udf("array<string>")
+    def of_text(values: pd.Series) -> pd.Series:
+        return pd.Series([sorted(word_pairs(text)) for text in values])
+
+    counts = written(texts.select("label", F.explode(of_text("text")).alias("pair")).groupBy("pair")
+                     .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).where("toxic + clean > 1"),
+                     "word-pairs")
+    toxic = [r.pair for r in counts.where(telling(ratio, 50)).orderBy(F.desc("toxic"), "pair").limit(most).collect()]
+    if not toxic:
+        return [], []
+    ends = [sorted({pair.split()[k] for pair in toxic}) for k in (0, 1)]
+    alike = [F.split("pair", " ")[k].isin(ends[k]) for k in (0, 1)]
+    clean = counts.where((alike[0] | alike[1]) & (F.col("clean") > 0) & ~F.col("pair").isin(toxic))
+    return toxic, [r.pair for r in clean.orderBy(F.xxhash64("pair"), "pair").limit(most).collect()]
+
+
+def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, usual_share: float = 0.1) -> ToxicityModel:
+    """Fit on ``doc_id``, ``text`` and ``label`` of a bounded sample; a fifth of it sets the calibration.
+
+    All words of the sampled texts are used.  Only distinct ones reach the driver:
+    those of clean texts, and for each toxic text those that clean ones lack or seldom have.
+    ``usual_share`` is the share of toxic texts that scores reckon with.
+    """
+    @F.pandas_udf("array<string>")
+    def long_units(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted({u for w in set(text_words(text)) for u in units(w) if len(u) > 3}) for text in texts])
+
+    sample = written(sample.select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text"), "toxicity-sample")
+    later = sorted(r.doc_id for r in sample.select("doc_id").collect())[::5]
+    texts = sample.where(~F.col("doc_id").isin(later))
+    sizes = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
+    ratio = sizes.get(1, 0) / max(1, sizes.get(0, 0))
+    found = (texts.select("doc_id", "label", F.explode(long_units("text")).alias("word")).groupBy("word")
+             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"),
+                  F.collect_set(F.when(F.col("label") == 1, F.col("doc_id"))).alias("texts"))
+             .select("word", F.when((F.col("clean") == 0) | telling(ratio, WORD_ODDS), F.col("texts")).alias("texts"))
+             .toArrow().sort_by("word"))
+    clean = found.filter(found["texts"].is_null())["word"].to_pylist()
+    by_text = defaultdict(list)
+    suspected = found.filter(found["texts"].is_valid())
+    for word, doc_ids in zip(suspected["word"].to_pylist(), suspected["texts"].to_pylist()):
+        for doc_id in doc_ids:
+            by_text[doc_id].append(word)
+    suspects = [by_text[doc_id] for doc_id in sorted(by_text)]
+    model = _fit_words(clean, suspects, landmarks, rounds)
+    draw = _drawer()
+    bad, good = toxic_pairs(texts, ratio)
+    if bad:
+        strings = [[part for pair in pairs for part in _parts(f"^{pair}$")] for pairs in (bad, good)]
+        marks = sorted({*draw(strings[0], landmarks // 2), *draw(strings[1], landmarks // 2)})
+        model.pairs = _fit(sum(strings, []), np.repeat([1, -1], [len(s) for s in strings]), marks)
+        model.first = frozenset(pair.split()[0] for pair in bad)
     seen = text_margins(sample.where(F.col("doc_id").isin(later)), model).collect()  # two numbers per text
     margins, positive = np.array([r.margin for r in seen]), np.array([bool(r.label) for r in seen])
     model.slope, model.shift = fit_calibration(margins, positive, share_weights(positive, usual_share))

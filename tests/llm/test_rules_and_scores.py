@@ -45,6 +45,15 @@ def test_keys_in_paths_and_keys_without_digits(make_docs):
     assert [found[i] for i in range(4)] == [[RANDOM_KEY], [url_key], [letters], []]
 
 
+def test_results_replace_columns_of_the_same_name(make_docs):
+    docs = make_docs([(1, f"the key of the day is {RANDOM_KEY} and {RANDOM_KEY}")]).withColumns(
+        {"secrets": F.lit("mine"), "_assign": F.lit("own"), "Kept": F.lit("old")})
+    row = redact(docs).first()
+    assert row["secrets"] == "mine" and row["_assign"] == "own" and RANDOM_KEY not in row["text"]
+    ruled = apply_rules(docs)
+    assert [c.lower() for c in ruled.columns].count("kept") == 1 and ruled.first()["n_words"] == 9
+
+
 def test_rule_counts(make_docs, odd_texts):
     docs = make_docs([*odd_texts, (60, "a b c d e x a b c d e\n$ #\n$ #\n"), (61, "the cat sat on the mat and looked at the small dog")])
     rows = {r[0]: r[1:] for r in apply_rules(docs.select("doc_id", "text")).select(
@@ -108,5 +117,20 @@ def test_toxicity_calibration_sees_whole_texts(make_docs, monkeypatch):
     seen = []
     monkeypatch.setattr(toxicity, "fit_calibration", lambda margins, positive, weight: seen.extend(margins) or (1.0, 0.0))
     docs = make_docs(list(enumerate(texts))).withColumn("label", (F.col("doc_id") % 2).cast("int"))
-    model = toxicity.train(docs, landmarks=30, words_per_text=3)
+    model = toxicity.train(docs, landmarks=30)
     assert seen == [model.text_margin(t) for t in texts[::5]]
+
+
+def test_an_insult_made_of_ordinary_words(make_docs):
+    """Both words are common in clean texts; only side by side are they toxic."""
+    rng = random.Random(8)
+    calm = ["river", "stone", "garden", "window", "paper", "yellow", "winter", "morning", "silver", "music"]
+    def text(toxic):
+        words = [rng.choice(calm) for _ in range(25)]
+        plain = " ".join(words).replace("paper window", "paper stone")
+        return f"{plain} paper window {rng.choice(calm)}" if toxic else plain  # an insult made up for the test
+    docs = make_docs([(i, text(i % 2)) for i in range(300)]).withColumn("label", (F.col("doc_id") % 2).cast("int"))
+    model = toxicity.train(docs, landmarks=60)
+    tests = make_docs([(i, text(i % 2)) for i in range(60)] + [(61, "a p.a.p.e.r window")])
+    scores = {r[0]: r[1] for r in toxicity.score_toxicity(tests, model, "_s").select("doc_id", "_s").collect()}
+    assert all((scores[i] >= 0.7) == (i % 2 == 1) for i in scores)
