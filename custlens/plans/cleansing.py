@@ -195,6 +195,29 @@ def ledger_customer_purchases(log: DataFrame, clean_ledger: DataFrame) -> DataFr
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("purchases", "revenue")])
 
 
+def purchase_name_audit(log: DataFrame, clean_ledger: DataFrame) -> DataFrame:
+    """Purchases and revenue by how surely the typed name tells the ledger customer.
+
+    ``joined_*`` count a purchase once for each ledger entry of its name, as the clean
+    purchase table does.  Both sides are counted per name before they meet, so neither a
+    frequent name nor the purchases without one gather in a task.
+    """
+    bought = (impute_prices(log).groupBy("customer_name")
+              .agg(F.count(F.lit(1)).alias("purchases"), F.sum("item_price").alias("revenue")))
+    entries = (clean_ledger.where(F.col("customer_name").isNotNull()).groupBy("customer_name")
+               .agg(F.count(F.lit(1)).alias("entries")))
+    match = (F.when(F.col("customer_name").isNull(), "no_name").when(F.col("entries").isNull(), "unknown")
+             .when(F.col("entries") == 1, "unique").otherwise("shared"))
+    copies = F.coalesce("entries", F.lit(1))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    found = bought.join(entries, "customer_name", "left").select(match.alias("name_match"), copies.alias("copies"), "purchases", "revenue")
+    kinds = log.sparkSession.createDataFrame([(k,) for k in ("no_name", "unknown", "unique", "shared")], "name_match string")
+    return kinds.join(found, "name_match", "left").groupBy("name_match").agg(
+        total("purchases").alias("purchases"), total("revenue").alias("revenue"),
+        total(F.col("purchases") * F.col("copies")).alias("joined_purchases"),
+        total(F.col("revenue") * F.col("copies")).alias("joined_revenue"))
+
+
 def sorted_by_item(imputed: DataFrame) -> DataFrame:
     """Rows ordered by clean product name (nulls last) with a 1-based position.
 
@@ -254,6 +277,12 @@ def run_customer_ledger_cleanse(spark: SparkSession, tables_dir: str, out: str |
                        out or output_path(spark, "clean_ledger", tables_dir))
 
 
+def run_purchase_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report: how surely typed names identify ledger customers."""
+    log, ledger = _load(spark, tables_dir)
+    return purchase_name_audit(log, cleanse_ledger(ledger))
+
+
 def run_item_name_normalization(spark, tables_dir):
     return item_name_normalization(read_table(spark, tables_dir, "purchase_log"))
 
@@ -487,3 +516,14 @@ SELECT strftime(strptime(purchase_date, '%Y-%m-%d %H:%M:%S'), '%Y%m') AS purchas
        {_CLEAN_NAME.format(c='item_name')} AS item_name, COUNT(*) AS purchases
 FROM purchase_log WHERE item_name IS NOT NULL AND purchase_date IS NOT NULL GROUP BY 1, 2
 """
+
+PURCHASE_NAME_AUDIT_SQL = f"""
+WITH i AS ({PURCHASE_PRICE_IMPUTATION_SQL}), led AS ({CUSTOMER_LEDGER_CLEANSE_SQL}),
+m AS (SELECT i.*, (SELECT COUNT(*) FROM led WHERE led.customer_name = i.customer_name) AS entries FROM i),
+k AS (SELECT *, CASE WHEN customer_name IS NULL THEN 'no_name' WHEN entries = 0 THEN 'unknown'
+                     WHEN entries = 1 THEN 'unique' ELSE 'shared' END AS name_match FROM m)
+SELECT a.name_match, COUNT(k.name_match) AS purchases, CAST(COALESCE(SUM(item_price), 0) AS BIGINT) AS revenue,
+       CAST(COALESCE(SUM(GREATEST(entries, 1)), 0) AS BIGINT) AS joined_purchases,
+       CAST(COALESCE(SUM(item_price * GREATEST(entries, 1)), 0) AS BIGINT) AS joined_revenue
+FROM (VALUES ('no_name'), ('unknown'), ('unique'), ('shared')) a(name_match) LEFT JOIN k USING (name_match) GROUP BY 1
+"""

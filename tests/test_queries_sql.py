@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from custlens.plans import baskets, churn, cleansing, forecast, history, membership, sales
+from custlens.plans import baskets, churn, cleansing, customers, enrolment, forecast, history, membership, sales
 from tests.conftest import data_root, duck_views, normalise
 
 CASES = [
@@ -34,7 +34,8 @@ CASES = [
     (forecast, "visit_lag_features"), (forecast, "visit_forecast_training_set"),
     (churn, "previous_month_visits"), (churn, "leaver_exit_months"),
     (history, "member_month_history"), (history, "joining_cohort_retention"), (baskets, "items_bought_together"),
-    (history, "overdue_members"),
+    (history, "overdue_members"), (customers, "shop_customer_value"), (enrolment, "monthly_fee_revenue"),
+    (enrolment, "membership_survival"), (cleansing, "purchase_name_audit"),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
