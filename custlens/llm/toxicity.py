@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import combinations
@@ -79,7 +79,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     places, weights = _places(len(words[0]))
     codes = np.array(words, dtype=f"U{len(words[0])}").view(np.uint32).reshape(len(words), -1).astype(np.uint64)
     total = sum(codes[:, places[:, k]] * _FACTORS[k] for k in range(4))
-    return (total >> np.uint64(64 - BITS)).astype(np.int64), weights
+    return (total >> np.uint64(64 - BITS)).astype(np.int64, order="C"), weights
 
 
 def by_length(words: list[str], size: int = 1000) -> Iterator[tuple[list[int], list[str]]]:
@@ -112,19 +112,23 @@ class ToxicityModel:
         out = np.empty(len(marked))
         for places, words in by_length(marked):
             found, weights = subsequences(words)
-            out[places] = self.weights[found] @ weights + self.bias
+            out[places] = (self.weights[found] * weights).sum(axis=1) + self.bias  # the same in any company, unlike ``@``
         return out
 
-    def text_margin(self, text: str | None) -> float:
-        """The margin of the worst word or pair of words; that of no evidence for an empty text."""
-        worst = self._worst(set(text_words(text)), units)
+    def text_margins(self, texts: Iterable[str | None]) -> np.ndarray:
+        """For each text the margin of its worst word or pair of words; that of no evidence for an empty text."""
+        return np.array([margin for some in _together(texts) for margin in self._some_margins(some)], dtype=float)
+
+    def _some_margins(self, texts: list[str | None]) -> list[float]:
+        worst = self._worst([set(text_words(text)) for text in texts], units)
         if self.pairs:
-            found = word_pairs(text, self.first)
-            if found:
-                worst = max(worst, self.pairs._worst(found, lambda pair: _parts(f"^{pair}$")))
+            found = [word_pairs(text, self.first) for text in texts]
+            paired = self.pairs._worst(found, lambda pair: _parts(f"^{pair}$"))
+            worst = [max(w, p) if pairs else w for w, p, pairs in zip(worst, paired, found)]
         return worst
 
-    def _worst(self, words: set[str], cut: Callable[[str], list[str]]) -> float:
+    def _worst(self, texts: list[set[str]], cut: Callable[[str], list[str]]) -> list[float]:
+        words = set().union(*texts)
         new = [w for w in words if w not in self.known]
         if new:
             parts = [cut(w) for w in new]
@@ -134,7 +138,20 @@ class ToxicityModel:
             if len(self.known) + len(fresh) > 500_000:
                 self.known = {w: self.known[w] for w in words if w in self.known}
             self.known.update(fresh)
-        return max((self.known[w] for w in words), default=self.bias)
+        return [max(map(self.known.__getitem__, text), default=self.bias) for text in texts]
+
+
+def _together(texts: Iterable[str | None], characters: int = 300_000) -> Iterator[list[str | None]]:
+    """The texts in order, in lists that end once they hold so many characters."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text or "")
+        if size >= characters:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
 def _fit(words: list[str], labels: np.ndarray, landmarks: list[str]) -> ToxicityModel:
@@ -198,10 +215,10 @@ def telling(ratio: float, odds: float) -> Column:
     return (toxic - expected >= 5 * F.sqrt(toxic + ratio * expected)) & (toxic >= odds * expected)
 
 
-def toxic_pairs(texts: DataFrame, ratio: float, most: int = 2000) -> tuple[list[str], list[str]]:
+def toxic_pairs(texts: DataFrame, ratio: float, words: ToxicityModel, most: int = 2000) -> tuple[list[str], list[str]]:
     """Word pairs that speak for toxic texts, and clean ones that begin or end like them, up to ``most`` of each.
 
-    A pair counts once for each text.
+    A pair counts once for each text.  Pairs with a word that ``words`` finds toxic by itself are left out.
     """
     @F.pandas_udf("array<string>")
     def of_text(values: pd.Series) -> pd.Series:
@@ -211,6 +228,7 @@ def toxic_pairs(texts: DataFrame, ratio: float, most: int = 2000) -> tuple[list[
                      .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).where("toxic + clean > 1"),
                      "word-pairs")
     toxic = [r.pair for r in counts.where(telling(ratio, 50)).orderBy(F.desc("toxic"), "pair").limit(most).collect()]
+    toxic = [pair for pair, margin in zip(toxic, words.text_margins(toxic)) if margin <= 0]
     if not toxic:
         return [], []
     ends = [sorted({pair.split()[k] for pair in toxic}) for k in (0, 1)]
@@ -249,7 +267,7 @@ def train(sample: DataFrame, landmarks: int = 500, rounds: int = 6, usual_share:
     suspects = [by_text[doc_id] for doc_id in sorted(by_text)]
     model = _fit_words(clean, suspects, landmarks, rounds)
     draw = _drawer()
-    bad, good = toxic_pairs(texts, ratio)
+    bad, good = toxic_pairs(texts, ratio, model)
     if bad:
         strings = [[part for pair in pairs for part in _parts(f"^{pair}$")] for pairs in (bad, good)]
         marks = sorted({*draw(strings[0], landmarks // 2), *draw(strings[1], landmarks // 2)})
@@ -265,7 +283,7 @@ def text_margins(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     """``label`` and ``margin`` of every whole ``text``, in order of ``doc_id``."""
     @F.pandas_udf(T.DoubleType())
     def of_text(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.text_margin(text) for text in texts], dtype="float64")
+        return pd.Series(model.text_margins(texts))
     return sample.select("doc_id", "label", of_text("text").alias("margin")).orderBy("doc_id").select("label", "margin")
 
 
@@ -276,8 +294,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score")
     """
     @F.pandas_udf(T.DoubleType())
     def of_text(texts: pd.Series) -> pd.Series:
-        margins = np.array([model.text_margin(text) for text in texts])
-        return pd.Series(probability(margins, model.slope, model.shift))
+        return pd.Series(probability(model.text_margins(texts), model.slope, model.shift))
     return docs.withColumn(score, of_text("text"))
 
 

@@ -118,7 +118,7 @@ def test_toxicity_calibration_sees_whole_texts(make_docs, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_calibration", lambda margins, positive, weight: seen.extend(margins) or (1.0, 0.0))
     docs = make_docs(list(enumerate(texts))).withColumn("label", (F.col("doc_id") % 2).cast("int"))
     model = toxicity.train(docs, landmarks=30)
-    assert seen == [model.text_margin(t) for t in texts[::5]]
+    assert seen == model.text_margins(texts[::5]).tolist() == [model.text_margins([t])[0] for t in texts[::5]]
 
 
 def test_an_insult_made_of_ordinary_words(make_docs):
