@@ -129,9 +129,16 @@ def run_visit_forecast_training_set(spark: SparkSession, tables_dir: str, out: s
     return write_table(res, out or output_path(spark, "visit_forecast_training_set", tables_dir))
 
 
-def fitted_forecast(spark: SparkSession, tables_dir: str):
-    """The forecast fitted on a training set that this run builds in its own folder."""
-    return fit_forecast(run_visit_forecast_training_set(spark, tables_dir, fresh_path(spark, "visit-forecast-training-set")))
+def written_monthly_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts in a folder of this run: the visit log is read and de-duplicated once, however often they are used."""
+    return write_table(monthly_visit_counts(read_table(spark, tables_dir, "gym_visits")), fresh_path(spark, "monthly-visits"))
+
+
+def fitted_forecast(spark: SparkSession, tables_dir: str, monthly: DataFrame | None = None):
+    """The forecast fitted on a training set that this run builds in its own folder, from ``monthly`` if given."""
+    lags = visit_lag_features(written_monthly_visits(spark, tables_dir) if monthly is None else monthly)
+    training = forecast_training_set(lags, read_table(spark, tables_dir, "gym_members"))
+    return fit_forecast(write_table(training, fresh_path(spark, "visit-forecast-training-set")))
 
 
 def model_path(spark: SparkSession, tables_dir: str) -> str:
@@ -154,11 +161,11 @@ def run_visit_forecast_residuals(spark: SparkSession, tables_dir: str) -> DataFr
 def run_visit_forecast_scoring(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Job: score current recent joiners with the saved model (with a newly fitted one if none is saved)."""
     path = model_dir or model_path(spark, tables_dir)
+    monthly = written_monthly_visits(spark, tables_dir)
     if path_exists(spark, f"{path}/metadata/_SUCCESS"):
         model = LinearRegressionModel.load(path)
     else:
-        model, _report, _split = fitted_forecast(spark, tables_dir)
-    monthly = write_table(monthly_visit_counts(read_table(spark, tables_dir, "gym_visits")), fresh_path(spark, "monthly-visits"))
+        model, _report, _split = fitted_forecast(spark, tables_dir, monthly)
     return forecast_scoring(model, monthly, read_table(spark, tables_dir, "gym_members"))
 
 

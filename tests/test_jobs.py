@@ -95,3 +95,11 @@ def test_segment_reports_cover_the_members(spark, tables):
     assert joined.groupby("cluster").members.sum().to_dict() == sizes
     points = segments.segment_pca(z, seg).toPandas()
     assert len(points) == n and abs(points.pc1.mean()) < 1e-9 and points.pc1.var() >= points.pc2.var()
+
+
+def test_forecast_scoring_counts_the_visits_once(spark, tables, tmp_path, monkeypatch):
+    calls = []
+    counts = forecast.monthly_visit_counts
+    monkeypatch.setattr(forecast, "monthly_visit_counts", lambda visits: calls.append(1) or counts(visits))
+    assert forecast.run_visit_forecast_scoring(spark, tables, str(tmp_path / "no-model")).count() > 0
+    assert len(calls) == 1
