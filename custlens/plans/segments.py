@@ -101,7 +101,8 @@ def kmeans_segments(z: DataFrame, k: int = K, seed: int = SEED) -> tuple[DataFra
     shared_dir(z.sparkSession)
     out = data.select("customer_id", relabel[_nearest(centers)].cast("int").alias("cluster")).checkpoint(eager=True)
     data.unpersist()
-    return out, [centers[j] for j in order]
+    # The table has a row per member: joins sort and merge it, so that no side passes through the driver.
+    return out.hint("merge"), [centers[j] for j in order]
 
 
 def segment_profiles(segments: DataFrame, profile: DataFrame) -> DataFrame:

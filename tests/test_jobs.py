@@ -103,3 +103,14 @@ def test_forecast_scoring_counts_the_visits_once(spark, tables, tmp_path, monkey
     monkeypatch.setattr(forecast, "monthly_visit_counts", lambda visits: calls.append(1) or counts(visits))
     assert forecast.run_visit_forecast_scoring(spark, tables, str(tmp_path / "no-model")).count() > 0
     assert len(calls) == 1
+
+
+
+def test_segment_joins_send_no_member_table_through_the_driver(spark, capsys):
+    rows = [(f"m{i}", *(float(i % 7 * j) for j in range(1, 6))) for i in range(40)]
+    z = spark.createDataFrame(rows, ["customer_id", *segments.Z_FEATURES])
+    points = segments.segment_pca(z, segments.kmeans_segments(z)[0])
+    assert points.count() == 40
+    points.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
