@@ -30,13 +30,17 @@ _COMMON = {
 }
 
 
+# A file with quoted line breaks is read by one task, so a task that writes more rows than this starts another file.
+ROWS_PER_FILE = 250_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a folder of UTF-8 CSV parts, each with a header row.
+    """Write ``df`` as a folder of UTF-8 CSV parts of at most ``ROWS_PER_FILE`` rows, each with a header row.
 
     Null is written as an empty field and an empty string as ``""``, so the
     two stay distinct on the way back.
     """
-    df.write.mode(mode).options(**_COMMON).csv(path)
+    df.write.mode(mode).options(**_COMMON).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 # Spark's reader compares each unquoted value with ``nullValue`` (default: the

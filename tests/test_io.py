@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import types as T
 
 from custlens.plans.cleansing import CLEAN_SALES_SCHEMA
+from custlens.sources import csv_files
 from custlens.sources.csv_files import read_csv, read_csv_shards, write_csv
 from custlens.sources.workbooks import read_workbooks, workbook_rows
 
@@ -99,3 +100,11 @@ def test_workbook_cells_as_text(spark):
     df = read_workbooks(spark, d, ["registered", "name"])
     assert df.count() == 6
     assert sorted(tuple(r) for r in df.distinct().collect()) == [("2019-01-01", " 佐藤　花子"), ("42782", "山田太郎")]
+
+
+def test_csv_files_stay_small_however_much_a_task_writes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    df = spark.range(35).selectExpr("id", "concat('a\n', id) AS text").coalesce(1)
+    write_csv(df, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 4
+    assert sorted(read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
