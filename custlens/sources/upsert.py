@@ -60,7 +60,8 @@ def merge(df: DataFrame, path: str, key: Sequence[str], version: int,
         before = _latest(spark.read.schema(schema).parquet(path).where(F.col("_version") < version), key, df.columns)
         before = before.toDF(*[f"_before_{c}" for c in df.columns])
         same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_before_{k}")) for k in key])
-        df = df.join(before, same, "left").select(*[
+        # Both sides grow with the number of keys: sorted and merged, neither passes through the driver.
+        df = df.join(before.hint("merge"), same, "left").select(*[
             F.col(c) if c in key else combine(F.col(c), F.col(f"_before_{c}")).alias(c) for c in df.columns])
     return upsert(df, path, version)
 

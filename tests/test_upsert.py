@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
+from custlens.sources import upsert as table
 from custlens.sources.upsert import compact, read_latest, upsert
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_latest_version_wins_and_compaction_preserves_it(spark):
@@ -27,3 +30,14 @@ def test_latest_version_wins_and_compaction_preserves_it(spark):
     upsert(spark.createDataFrame([("c", 4)], schema), target, 4)
     assert _rows(read_latest(spark, target, ["k"], ["k", "v"])) == [("a", 3), ("b", 2), ("c", 4)]
     assert _rows(read_latest(spark, path, ["k"], ["k", "v"])) == want
+
+
+def test_merge_sends_no_side_through_the_driver(spark, monkeypatch, capsys):
+    path, schema = f"{tempfile.mkdtemp(prefix='run-')}/table", "k string, v bigint"
+    table.merge(spark.createDataFrame([("a", 1), (None, 1)], schema), path, ["k"], 0, F.greatest)
+    monkeypatch.setattr(table, "upsert", lambda df, path, version: df)
+    merged = table.merge(spark.createDataFrame([("a", 0), (None, 3), ("b", 2)], schema), path, ["k"], 1, F.greatest)
+    assert set(_rows(merged)) == {("a", 1), (None, 3), ("b", 2)}
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
