@@ -1,16 +1,26 @@
-"""Stream sources, triggers, the per-batch upsert sink and the watch over rows that come too late."""
+"""Stream sources, triggers, the per-batch upsert sink, where state is kept, and the watch over rows that come too late."""
 
 from __future__ import annotations
 
 import threading
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
 
-from custlens.session import mark, path_exists
+from custlens.session import RECOMMENDED_CONF, mark, path_exists
+
+# State grows with the stream, so it is kept on the executors' disks, whatever the session's own store is.
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Unless the session sets them: all stores of an executor share one memory limit, and
+# writes do without the extra lookup that only serves to report the number of keys.
+_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_parquet_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -70,6 +80,21 @@ class LateRows(StreamingQueryListener):
         return self.dropped[run]
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk; the session's settings are put back afterwards."""
+    new = {k: v for k, v in _STORE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+    before = spark.conf.get(_STORE)
+    for k, v in {**new, _STORE: RECOMMENDED_CONF[_STORE]}.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STORE, before)
+        for k in new:
+            spark.conf.unset(k)
+
+
 def run_until_caught_up(writer, checkpoint: str, query_name: str | None = None) -> None:
     """Start a stream that processes everything available now, in micro-batches, and stops.
 
@@ -91,7 +116,8 @@ def run_until_caught_up(writer, checkpoint: str, query_name: str | None = None)
     watch = LateRows(spark, incomplete)
     spark.streams.addListener(watch)
     try:
-        q = w.start()
+        with state_on_disk(spark):
+            q = w.start()
         q.awaitTermination()
         late = watch.total(str(q.runId))
     finally:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -155,3 +156,21 @@ def test_monthly_stream_continues_on_a_compacted_table(spark):
     counts = stream_monthly_counts(spark, src, f"{work}/m2", f"{work}/ck", lateness_days=None)
     batch = spark.createDataFrame(rows, schema)
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, monthly_visit_counts(batch).collect()))
+
+
+def test_state_is_kept_on_disk_whatever_the_session_uses(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before, in_memory = spark.conf.get(store), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    _write_chunks(spark, [("T1", 100, dt.datetime(2019, 2, 3), "C1", "s1")], SCHEMAS["shop_orders"], f"{work}/o", 1)
+    _write_chunks(spark, [(1, "T1", "I1", 2, "d1")], SCHEMAS["shop_order_lines"], f"{work}/l", 1)
+    products = spark.createDataFrame([("I1", "pc", 10)], SCHEMAS["shop_products"])
+    spark.conf.set(store, in_memory)
+    try:
+        got = stream_monthly_item_sales(spark, f"{work}/o", f"{work}/l", products, f"{work}/t", f"{work}/ck")
+        assert spark.conf.get(store) == in_memory
+    finally:
+        spark.conf.set(store, before)
+    assert [tuple(r) for r in got.collect()] == [("201902", "pc", 20, 2)]
+    state = list(Path(f"{work}/ck/state").rglob("*"))
+    assert any(p.suffix == ".zip" for p in state) and not any(p.suffix == ".delta" for p in state)
