@@ -11,9 +11,10 @@ import zipfile
 import pytest
 from pyspark.sql import types as T
 
-from custlens.plans.cleansing import CLEAN_SALES_SCHEMA
+from custlens.plans.cleansing import CLEAN_SALES_SCHEMA, cleanse_purchases, export_clean_purchases
 from custlens.sources import csv_files
 from custlens.sources.csv_files import read_csv, read_csv_shards, write_csv
+from custlens.sources.tables import SCHEMAS
 from custlens.sources.workbooks import read_workbooks, workbook_rows
 
 
@@ -108,3 +109,13 @@ def test_csv_files_stay_small_however_much_a_task_writes(spark, monkeypatch, tmp
     write_csv(df, str(tmp_path / "out"))
     assert len(list((tmp_path / "out").glob("*.csv"))) == 4
     assert sorted(read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
+
+
+def test_clean_purchases_are_exported_in_small_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    log = spark.createDataFrame([("2019-01-02 03:04:05", "pc", i, "n") for i in range(25)], SCHEMAS["purchase_log"])
+    ledger = spark.createDataFrame([("n", "k", "a", "e", "2018-01-01")], SCHEMAS["customer_ledger"])
+    back = export_clean_purchases(cleanse_purchases(log.coalesce(1), ledger), str(tmp_path / "out"))
+    assert sorted(r.item_price for r in back.collect()) == list(range(25))
+    files = list((tmp_path / "out").glob("*.csv"))
+    assert max(spark.read.option("header", True).csv(str(f)).count() for f in files) <= 10
