@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from custlens.sources import csv_files
 from custlens.sources.csv_files import write_csv
 from custlens.sources.inferred_csv import load_inferred_tables
 
@@ -24,3 +25,12 @@ def test_types_and_values(spark, tmp_path):
     assert loaded == [(-2**63, 2.0**63, -7, -0.5, "1e5", None, "　空白　", "2019-03-02", "1"),
                       (None, 0.0, 0, 3.0, "2", None, None, None, "2"),
                       (2**63 - 1, 2.0**63, 7, 1.5, "1", None, ' a "b", c \r\n d\n', "2019-03-01", "１２")]
+
+
+def test_a_table_in_many_small_files_is_typed_as_a_whole(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).selectExpr("CAST(id AS string) AS n", "IF(id = 34, 'x', '1') AS last").coalesce(1)
+    write_csv(rows, str(tmp_path / "in"))
+    assert len(list((tmp_path / "in").glob("*.csv"))) == 4
+    report = load_inferred_tables(spark, {"t": [str(tmp_path / "in")]}, str(tmp_path / "out"))
+    assert [tuple(r) for r in report.collect()] == [("t", "n", "bigint", 35, 0), ("t", "last", "string", 35, 0)]
