@@ -47,6 +47,16 @@ def _latest(allv: DataFrame, key: Sequence[str], columns: Sequence[str] | None =
     return latest.select(*key, "_row.*").select(*cols) if rest else latest
 
 
+def summed(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For every key, the sum of each other column over the given versions."""
+    return versions.groupBy(*key).agg(*[F.sum(c).alias(c) for c in versions.columns if c not in [*key, "_version"]])
+
+
+def read_sums(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+    """The current table if each version holds what it adds to the earlier ones."""
+    return summed(spark.read.parquet(path), key)
+
+
 def merge(df: DataFrame, path: str, key: Sequence[str], version: int,
           combine: Callable[[Column, Column], Column]) -> DataFrame:
     """Upsert ``df`` after combining each value with the one its key had before ``version``.
@@ -66,9 +76,11 @@ def merge(df: DataFrame, path: str, key: Sequence[str], version: int,
     return upsert(df, path, version)
 
 
-def compact(spark: SparkSession, path: str, key: Sequence[str], target: str) -> int:
+def compact(spark: SparkSession, path: str, key: Sequence[str], target: str,
+            read: Callable[[SparkSession, str, Sequence[str]], DataFrame] = read_latest) -> int:
     """Write the current rows of the upsert table at ``path`` to ``target`` as a single version.
 
+    ``read`` finds the current rows: ``read_sums`` for a table whose versions add up.
     The version number is the highest one in ``path``, so any batch written
     to ``target`` afterwards with a higher version (a later stream batch id
     or ``new_version()``) still supersedes it.  ``path`` is left untouched.
@@ -76,6 +88,6 @@ def compact(spark: SparkSession, path: str, key: Sequence[str], target: str) ->
     """
     allv = spark.read.parquet(path)
     version = allv.agg(F.max("_version")).first()[0]
-    current = read_latest(spark, path, key)
+    current = read(spark, path, key)
     current.write.mode("overwrite").parquet(f"{target}/_version={version}")
     return int(version)

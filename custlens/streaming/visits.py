@@ -11,8 +11,9 @@
   that window.  A row that comes later still fails the job.  With None, state
   keeps every cell and every seen log_id (RocksDB, on disk), which is exact for
   any arrival order.
-* Monthly counts, routine flags and member profiles are upsert tables built
-  from those cells by ``foreachBatch``.
+* Monthly counts and routine flags are upsert tables built from those cells by
+  ``foreachBatch``.  Member profiles keep the cells in a table of their own, to
+  which each batch adds its new visits, so their state is the seen log_ids alone.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import month_key
 from custlens.plans.membership import ROUTINE_THRESHOLD, TENURE_HORIZON, member_profile_from_cells
 from custlens.sources.tables import SCHEMAS
-from custlens.sources.upsert import merge, read_latest, upsert
+from custlens.sources.upsert import merge, read_latest, summed, upsert
 from custlens.streaming.common import batch_sink, read_parquet_stream, run_until_caught_up
 
 # Arrival bound of the card-reader feed, in days after the visit.
@@ -45,13 +46,18 @@ def ingest_visits(spark: SparkSession, source_dir: str, table: str, checkpoint:
     return spark.read.schema(SCHEMAS["gym_visits"]).parquet(table)
 
 
-def visit_cells(stream: DataFrame, by_weekday: bool, lateness_days: int | None = None) -> DataFrame:
-    """Running distinct-visit counts per (month, customer[, weekday]), late rows included."""
+def new_visits(stream: DataFrame, lateness_days: int | None = None) -> DataFrame:
+    """Each visit of a known customer once, when its first row arrives; ``month_ts`` is the start of its month."""
     v = (stream.where(F.col("customer_id").isNotNull())
-         .withColumn("month_ts", F.to_timestamp(F.trunc("usedate", "month"))))
+         .select("log_id", "customer_id", "usedate", F.to_timestamp(F.trunc("usedate", "month")).alias("month_ts")))
     if lateness_days is not None:
         v = v.withWatermark("month_ts", f"{lateness_days + _MONTH_SLACK_DAYS} days")
-    v = v.dropDuplicates(["log_id", "month_ts"])
+    return v.dropDuplicates(["log_id", "month_ts"])
+
+
+def visit_cells(stream: DataFrame, by_weekday: bool, lateness_days: int | None = None) -> DataFrame:
+    """Running distinct-visit counts per (month, customer[, weekday]), late rows included."""
+    v = new_visits(stream, lateness_days)
     keys = [F.col("month_ts"), month_key("usedate").alias("month"), F.col("customer_id")]
     if by_weekday:
         keys.append(F.weekday("usedate").alias("weekday"))
@@ -91,23 +97,27 @@ def stream_member_profile(spark: SparkSession, source_dir: str, members: DataFra
     """Keep the member profile current as visits arrive; returns the profile.
 
     The table starts with every member and null statistics.  Each batch stores
-    its updated (month, customer, weekday) counts, then recomputes and upserts
-    the profile rows of just the customers it touched.
+    how many visits it adds per (month, customer, weekday), then recomputes and
+    upserts the profile rows of just the customers it touched.  State holds the
+    seen log_ids only; the counts are the sums of what the batches added.
     """
-    cells_path, profile_path = f"{table}/cells", f"{table}/profile"
+    added_path, profile_path = f"{table}/added", f"{table}/profile"
     key = ["month", "customer_id", "weekday"]
-    cells = visit_cells(visit_stream(spark, source_dir, max_files_per_trigger), True, lateness_days)
+    visits = new_visits(visit_stream(spark, source_dir, max_files_per_trigger), lateness_days)
 
     def profile(of: DataFrame, per_day: DataFrame) -> DataFrame:
         return member_profile_from_cells(of, classes, campaigns, per_day, horizon, threshold)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = upsert(batch, cells_path, batch_id).select("customer_id").distinct()
-        per_day = read_latest(spark, cells_path, key, [*key, "count"]).join(touched, "customer_id", "left_semi")
-        upsert(profile(members.join(touched, "customer_id", "left_semi"), per_day.withColumnRenamed("count", "n")),
+        added = (batch.groupBy(month_key("usedate").alias("month"), "customer_id", F.weekday("usedate").alias("weekday"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+        touched = upsert(added, added_path, batch_id).select("customer_id").distinct()
+        # Joined before they are summed: one shuffle by customer then serves the sums and the statistics.
+        so_far = spark.read.parquet(added_path).where(F.col("_version") <= batch_id).join(touched, "customer_id", "left_semi")
+        upsert(profile(members.join(touched, "customer_id", "left_semi"), summed(so_far, key)),
                profile_path, batch_id)
 
     no_visits = spark.createDataFrame([], "month string, customer_id string, weekday int, n bigint")
     everyone = upsert(profile(members, no_visits), profile_path, -1)
-    run_until_caught_up(cells.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    run_until_caught_up(visits.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
     return read_latest(spark, profile_path, ["customer_id"], everyone.columns)

@@ -12,7 +12,7 @@ import pytest
 from custlens.plans.membership import member_profile, monthly_visit_counts, routine_flag
 from custlens.plans.sales import monthly_item_sales
 from custlens.sources.tables import SCHEMAS
-from custlens.sources.upsert import compact, read_latest
+from custlens.sources.upsert import compact, read_latest, read_sums
 from custlens.streaming.purchases import stream_clean_item_counts
 from custlens.streaming.sales import stream_monthly_item_sales
 from custlens.streaming.visits import (ingest_visits, stream_member_profile, stream_monthly_counts,
@@ -113,6 +113,28 @@ def test_member_profile_stream_matches_batch(spark):
     assert _compacted(spark, f"{work}/p/profile", ["customer_id"], got) == sorted(map(repr, got.collect()))
 
 
+def test_member_profile_stream_keeps_only_seen_visits_as_state(spark):
+    rows = _visits()
+    work = tempfile.mkdtemp(prefix="run-")
+    members = spark.createDataFrame(
+        [(f"GM{i:012d}", f"n{i}", "K1", "F", dt.date(2017, 1, 1), None, "P1", 0) for i in range(14)], SCHEMAS["gym_members"])
+    classes = spark.createDataFrame([("K1", "終日", 100)], SCHEMAS["gym_classes"])
+    campaigns = spark.createDataFrame([("P1", "標準")], SCHEMAS["gym_campaigns"])
+
+    def run(table):
+        return stream_member_profile(spark, f"{work}/src", members, classes, campaigns, table, f"{work}/ck",
+                                     threshold=2, max_files_per_trigger=1)
+
+    _write_chunks(spark, rows[:200], SCHEMAS["gym_visits"], f"{work}/src", 2)
+    run(f"{work}/p")
+    assert [p.name for p in Path(f"{work}/ck/state").iterdir()] == ["0"]  # one store: no running counts beside it
+    compact(spark, f"{work}/p/added", ["month", "customer_id", "weekday"], f"{work}/p2/added", read_sums)
+    compact(spark, f"{work}/p/profile", ["customer_id"], f"{work}/p2/profile")
+    _write_chunks(spark, rows[200:] + rows[:20], SCHEMAS["gym_visits"], f"{work}/src", 2)  # some come again after the restart
+    exp = member_profile(members, classes, campaigns, spark.createDataFrame(rows, SCHEMAS["gym_visits"]), threshold=2)
+    assert sorted(map(repr, run(f"{work}/p2").collect())) == sorted(map(repr, exp.collect()))
+
+
 def test_sales_stream_lines_before_headers(spark):
     ts = dt.datetime(2019, 2, 3, 4, 5, 6)
     heads = [("T1", 100, ts, "C1", "s1"), ("T2", 50, ts.replace(month=3), None, "s1"), ("T1", 100, ts, "C1", "s1")]
