@@ -16,10 +16,12 @@ from custlens.session import RECOMMENDED_CONF, mark, path_exists
 # State grows with the stream, so it is kept on the executors' disks, whatever the session's own store is.
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 # Unless the session sets them: all stores of an executor share one memory limit, and
-# writes do without the extra lookup that only serves to report the number of keys.
+# writes do without the extra lookup that only serves to report the number of keys, and
+# no batch without rows follows just to clear old state: the next one with rows does that.
 _STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

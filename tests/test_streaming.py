@@ -60,6 +60,16 @@ def test_monthly_counts_with_bounded_state(spark):
         run()
 
 
+def test_a_run_has_no_batch_without_rows(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    for month in (1, 9):  # so far apart that the second file lets the state of the first go
+        _write_chunks(spark, [(f"L{month}", "GM000000000001", dt.date(2018, month, 1), dt.datetime(2018, month, 1))],
+                      SCHEMAS["gym_visits"], f"{work}/src", 1)
+        got = stream_monthly_counts(spark, f"{work}/src", f"{work}/m", f"{work}/ck")
+    assert sorted(map(tuple, got.collect())) == [("201801", "GM000000000001", 1), ("201809", "GM000000000001", 1)]
+    assert sorted(p.name for p in Path(f"{work}/ck/commits").iterdir() if p.name.isdigit()) == ["0", "1"]
+
+
 def test_late_rows_are_reported_from_any_batch(spark):
     def day(i, d):
         return (f"L{i}", "GM000000000001", d, dt.datetime(2019, 1, 1))
