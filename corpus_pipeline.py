@@ -21,9 +21,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: flo
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles; repeated rows once."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"]))
+    """One document of each group that shares four fifths of its five-word shingles; repeated rows once.
+
+    The ids to keep are written first, so Spark knows their size and sends texts through
+    a shuffle only if the ids are many.  Only rows whose id occurs again are compared.
+    """
+    ids = written(near_duplicates.near_duplicates(docs).groupBy(F.col("doc_id").alias("_id"))
+                  .agg(F.max("kept").alias("_kept"), (F.count("*") > 1).alias("_again")).where("_kept").drop("_kept"),
+                  "kept-documents", "none")
+    once, again = (docs.join(ids.where(rows), F.col("doc_id").eqNullSafe(F.col("_id"))).select(docs.columns)
+                   for rows in ("not _again", "_again"))
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     it lies before.  Documents without words have nothing to give and go.
     """
     sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    times = (mixing.mix(sizes, [1, 2, 3]).where("taken > 0")
-             .groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0"))
+    times = written(mixing.mix(sizes, [1, 2, 3]).where("taken > 0")
+                    .groupBy(F.col("doc_id").alias("_id"))
+                    .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0"),
+                    "document-times", "none")
     return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(docs.columns))
 

@@ -27,13 +27,15 @@ BANDS, ROWS = 24, 6
 #: deviations below what a pair at the lowest threshold (0.8) is expected to have.
 LEAST_EQUAL = 84
 FILTER_BITS = 1 << 27
+#: Word hashes that a Python worker remembers; more save little time, and cost memory in every worker.
+MOST_WORDS = 50_000
 
 
 class _WordHashes(dict):
     """64-bit hashes of words; starts anew when it is full."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) >= MOST_WORDS:
             self.clear()
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h
